@@ -1,0 +1,75 @@
+"""Joins of a large, skewed fact side to a keyed dimension side.
+
+Forecast feeds are heavily skewed: a single item code can carry a large share
+of all rows.  A plain shuffle join sends every row of that code to one task.
+Where the job allows, quantities are summed to the output grain *before* the
+join (see :mod:`demandflow.operators.pricing`), which removes the skew at the
+map side.  Where every fact row must survive the join, :func:`skew_join`
+spreads each hot key over several tasks:
+
+* the hot keys and their row counts are estimated from a sample of the fact
+  side (a bounded table: at most ``1 / hot_share`` keys can pass the cut);
+* each fact row of a hot key gets a salt in ``[0, splits)``;
+* each dimension row of a hot key is repeated once per salt.
+
+Every fact row still meets every dimension row of its key exactly once, so the
+result is the plain join's result; only the work is spread.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_FRACTION = 0.01
+# A key is hot when it holds at least this share of the sampled rows.
+HOT_SHARE = 0.002
+# Rows of a hot key handled per salt, measured in sampled rows.
+SAMPLED_ROWS_PER_SPLIT = 2000
+
+
+def hot_keys(fact: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, hot_share: float = HOT_SHARE,
+             sampled_rows_per_split: int = SAMPLED_ROWS_PER_SPLIT, seed: int = 17) -> DataFrame:
+    """Keys that hold at least ``hot_share`` of a sample, with a split count each.
+
+    The result has at most ``1 / hot_share`` rows, which bounds what is
+    broadcast; a missed hot key only costs balance, never correctness.
+    """
+    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.count()
+    if total == 0:
+        return counts.where(F.lit(False)).select(key, F.lit(1).alias("_splits"))
+    threshold = max(1, math.ceil(total * hot_share))
+    return counts.where(F.col("_n") >= threshold).select(
+        key, F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(sampled_rows_per_split))).cast("int").alias("_splits")
+    )
+
+
+def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join ``fact`` to ``dim`` on ``key`` with hot keys salted.
+
+    ``how`` is ``inner`` or ``left`` (every fact row kept).  The output has the
+    fact columns followed by the other dimension columns, as ``join(on=key)``.
+    """
+    if hot is None:
+        hot = hot_keys(fact, key)
+    hot = F.broadcast(hot)
+    salted_fact = (
+        fact.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.monotonically_increasing_id(), F.col("_splits")).cast("int")
+            ),
+        )
+        .drop("_splits")
+    )
+    salted_dim = (
+        dim.join(hot, key, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
+        .drop("_splits")
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
