@@ -48,12 +48,22 @@ def hot_keys(fact: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, hot_s
     )
 
 
-def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on ``key`` with hot keys salted.
+# Dimension sides up to this many rows are broadcast instead of salted.
+BROADCAST_ROWS = 500_000
 
-    ``how`` is ``inner`` or ``left`` (every fact row kept).  The output has the
-    fact columns followed by the other dimension columns, as ``join(on=key)``.
+
+def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None,
+              broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Equi-join ``fact`` to ``dim`` on ``key`` without a task per hot key.
+
+    A dimension side of at most ``broadcast_rows`` rows (counted first) is
+    broadcast, so the fact side is never shuffled; a larger one is joined with
+    hot keys salted.  ``how`` is ``inner`` or ``left`` (every fact row kept).
+    The output has the fact columns followed by the other dimension columns,
+    as ``join(on=key)``.
     """
+    if hot is None and broadcast_rows > 0 and dim.count() <= broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
     if hot is None:
         hot = hot_keys(fact, key)
     hot = F.broadcast(hot)

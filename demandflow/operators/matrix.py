@@ -5,9 +5,10 @@ on SKU.  Here one scan of the forecast feed computes every period at once:
 
 1. keep rows inside the horizon (the bound is on ``start_ts`` itself, so it
    is pushed into the Parquet scan) and with a non-null code;
-2. sum cases per code and period with one conditional sum per period, the
-   closed-bounds rule counting a row at midnight on an inner boundary in both
-   neighbouring periods (map-side partial aggregation folds hot codes);
+2. sum cases per code, month and boundary flag (one sum per row; map-side
+   partial aggregation folds hot codes), then spread those sums over the
+   periods, the closed-bounds rule counting a row at midnight on an inner
+   boundary in both neighbouring periods;
 3. pair item rows with their networks (the text match runs once per item, not
    per forecast row) and join them to the per-code sums;
 4. multiply by the case weight and total per network and code.
@@ -36,9 +37,45 @@ def horizon_rows(forecast: DataFrame, start: dt.date = P.REPORT_START, months: i
     )
 
 
+def month_case_sums(forecast: DataFrame, start: dt.date = P.REPORT_START, months: int = P.REPORT_MONTHS,
+                    bounds: str = P.CLOSED) -> DataFrame:
+    """Summed cases per code, month index ``p`` and boundary flag ``b`` inside the horizon.
+
+    This is the only step that touches every forecast row, so it does one sum
+    per row; ``b`` marks rows at exactly midnight on the first of the month,
+    which closed bounds also count in the previous period.
+    """
+    rows = horizon_rows(forecast, start, months, bounds)
+    ts = F.col("start_ts")
+    return rows.groupBy(
+        "sku", P.month_index(ts, start).alias("p"), P.at_month_start(ts).alias("b")
+    ).agg(F.sum("qty").alias("qty"))
+
+
+def _periods_of(p, b, months: int, bounds: str):
+    both = F.array(p - 1, p) if bounds == P.CLOSED else F.array(p)
+    return F.filter(F.when(b, both).otherwise(F.array(p)), lambda n: (n >= 1) & (n <= months))
+
+
 def period_case_sums(forecast: DataFrame, start: dt.date = P.REPORT_START, months: int = P.REPORT_MONTHS,
                      bounds: str = P.CLOSED) -> DataFrame:
     """One row per code with any row in the horizon: ``q_1 .. q_<months>`` summed cases."""
+    base = month_case_sums(forecast, start, months, bounds)
+    p, b = F.col("p"), F.col("b")
+    sums = []
+    for n in range(1, months + 1):
+        member = (p == n) | (b & (p == n + 1)) if bounds == P.CLOSED else (p == n)
+        sums.append(F.sum(F.when(member, F.col("qty"))).alias(f"q_{n}"))
+    return base.groupBy("sku").agg(*sums)
+
+
+def period_case_sums_single_pass(forecast: DataFrame, start: dt.date = P.REPORT_START,
+                                 months: int = P.REPORT_MONTHS, bounds: str = P.CLOSED) -> DataFrame:
+    """The same result as :func:`period_case_sums` in one aggregation.
+
+    Streams use this form: a streaming query keeps one stateful aggregation,
+    keyed by code, instead of two chained ones.
+    """
     rows = horizon_rows(forecast, start, months, bounds)
     ts = F.col("start_ts")
     sums = [
@@ -51,9 +88,9 @@ def period_case_sums(forecast: DataFrame, start: dt.date = P.REPORT_START, month
 def period_case_sums_long(forecast: DataFrame, start: dt.date = P.REPORT_START, months: int = P.REPORT_MONTHS,
                           bounds: str = P.CLOSED) -> DataFrame:
     """One row per code and period holding a row: ``sku, period, qty`` (summed cases)."""
-    rows = horizon_rows(forecast, start, months, bounds)
+    base = month_case_sums(forecast, start, months, bounds)
     return (
-        rows.select("sku", "qty", F.explode(P.period_list(F.col("start_ts"), start, months, bounds)).alias("period"))
+        base.select("sku", "qty", F.explode(_periods_of(F.col("p"), F.col("b"), months, bounds)).alias("period"))
         .groupBy("sku", "period")
         .agg(F.sum("qty").alias("qty"))
     )
@@ -113,9 +150,14 @@ def merge_period_frames(frames: list[DataFrame], key: str = "sku") -> DataFrame:
     """Full outer merge of single-period frames ``(key, month_n)`` on ``key``.
 
     Kept for parity with the original report, which widened its monthly
-    results this way; the single-pass matrix above is the fast form.
+    results this way; the single-pass matrix above is the fast form.  Frames
+    are merged pairwise in a balanced tree, so the plan is log2(n) joins deep
+    instead of n.
     """
-    merged = frames[0]
-    for frame in frames[1:]:
-        merged = merged.join(frame, key, "full_outer")
-    return merged
+    level = list(frames)
+    while len(level) > 1:
+        nxt = [level[i].join(level[i + 1], key, "full_outer") for i in range(0, len(level) - 1, 2)]
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]

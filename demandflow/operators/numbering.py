@@ -8,8 +8,9 @@ a running sum turns them into offsets; each bucket then numbers its own rows
 and adds its offset.  Equal sort keys always share a bucket, so ``rank`` works
 the same way.
 
-The bucketed rows are written once to the shared work area so the counts and
-the numbering read the same buckets.
+The input is first written to the shared work area, so the range sampling,
+the bucketing, the counts and the numbering all read the same rows and the
+upstream plan runs only once; the bucketed rows are written there too.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ def number_rows(
     if stage_dir is None:
         stage_dir = new_run_dir(spark, "numbering")
     part_cols = [F.col(c) for c in partition_by]
+    df = materialize(df, f"{stage_dir}/input")
     ranged = df.repartitionByRange(buckets, *[c.asc_nulls_last() for c in part_cols], *order_by).withColumn(
         "_bucket", F.spark_partition_id()
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandflow import schemas
-from demandflow.session import materialize
 
 # Target number of report lines per part file.
 LINES_PER_FILE = 1_000_000
@@ -69,14 +68,21 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
     label that gets a report, including those without rows.  Returns label ->
     report path.
     """
+    spark = matrix.sparkSession
     lines = report_lines(matrix, labels, months)
-    staged = materialize(lines.repartition("network"), f"{stage_dir}/report_lines")
+    # Staged by label, so each report's write reads only its own partition.
+    staged_path = f"{stage_dir}/report_lines"
+    lines.write.mode("overwrite").partitionBy("network").parquet(staged_path)
+    staged = spark.read.schema(lines.schema).parquet(staged_path)
     sizes = {r["network"]: r["n"] for r in staged.groupBy("network").agg(F.count(F.lit(1)).alias("n")).collect()}
     paths = {}
     for label in labels:
         rows = staged.where(F.col("network") == F.lit(label))
         parts = 1 if single_file else max(1, math.ceil(sizes.get(label, 1) / LINES_PER_FILE))
-        ordered = rows.repartitionByRange(parts, "row_index").sortWithinPartitions("row_index")
+        if parts == 1:
+            ordered = rows.coalesce(1).sortWithinPartitions("row_index")
+        else:
+            ordered = rows.repartitionByRange(parts, "row_index").sortWithinPartitions("row_index")
         path = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
         ordered.select("line").write.mode("overwrite").text(path)
         paths[label] = path

@@ -12,13 +12,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables whose scans feed heavy aggregations.
+FACT_TABLES = frozenset({"fcst_export", "fcst_import"})
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema.
 
     The schema is given, not inferred, so the scan prunes columns and pushes
     filters without a footer-sampling pass and a type drift fails loudly.
+    A fact table is spread over the cluster's cores when it arrives in fewer
+    read splits than that (see :func:`spread`).
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer splits.
+
+    A feed stored as a few large row groups is read by a few tasks, which
+    would then also do all of the per-row work.  A large input already has
+    more splits than cores and is returned unchanged, so it is never
+    shuffled for this.  Filters and column pruning still reach the scan.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

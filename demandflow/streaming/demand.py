@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.functions import periods as P
-from demandflow.operators.matrix import period_case_sums
+from demandflow.operators.matrix import period_case_sums_single_pass
 from demandflow.operators.networks import match_labels
 from demandflow.operators.pricing import priced_totals
 from demandflow.operators.rollup import monthly_case_sums
@@ -41,7 +41,7 @@ def _read_sums(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def stream_period_sums(forecast_stream: DataFrame, work_dir: str, available_now: bool = True):
     """Keep per-code period case sums of a forecast stream in ``work_dir/sums``."""
-    sums = period_case_sums(forecast_stream)
+    sums = period_case_sums_single_pass(forecast_stream)
     return start_batches(sums, _snapshot_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
                          output_mode="complete", available_now=available_now)
 
@@ -61,7 +61,7 @@ def demand_matrix_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     work_dir = work_dir or new_run_dir(spark, "demand_matrix_stream")
     stream = stream_table(spark, single_file_glob(tables_dir, "fcst_export"), "fcst_export")
     run_to_end(stream_period_sums(stream, work_dir))
-    sums = _read_sums(spark, f"{work_dir}/sums", period_case_sums(read_table(spark, tables_dir, "fcst_export")))
+    sums = _read_sums(spark, f"{work_dir}/sums", period_case_sums_single_pass(read_table(spark, tables_dir, "fcst_export")))
     return matrix_from_sums(sums, read_table(spark, tables_dir, "item_master"), read_table(spark, tables_dir, "networks"))
 
 

@@ -38,9 +38,11 @@ def test_skew_join_equals_plain_join(spark):
     hot = hot_keys(fact, "sku", fraction=1.0, sampled_rows_per_split=300)
     assert {r["sku"] for r in hot.collect()} >= {"hot"}
     for how in ("inner", "left"):
-        got = sorted(map(tuple, skew_join(fact, dim, "sku", how, hot).collect()), key=repr)
         want = sorted(map(tuple, fact.join(dim, "sku", how).collect()), key=repr)
-        assert got == want
+        salted = sorted(map(tuple, skew_join(fact, dim, "sku", how, hot).collect()), key=repr)
+        sampled = sorted(map(tuple, skew_join(fact, dim, "sku", how, broadcast_rows=0).collect()), key=repr)
+        broadcast = sorted(map(tuple, skew_join(fact, dim, "sku", how).collect()), key=repr)
+        assert salted == want and sampled == want and broadcast == want
 
 
 def test_top_k_keeps_ties_like_brute_force(spark):
@@ -57,3 +59,18 @@ def test_top_k_keeps_ties_like_brute_force(spark):
             if rank <= 3:
                 want.append((g, s, rank))
     assert got == sorted(want)
+
+
+def test_two_level_and_single_pass_period_sums_agree(spark, data_root):
+    import os
+
+    from demandflow.functions import periods as P
+    from demandflow.operators import matrix as M
+    from demandflow.sources.tables import read_table
+    from tests.oracle import rows_of_spark
+
+    fc = read_table(spark, os.path.join(data_root, "odd"), "fcst_export")
+    for bounds in (P.CLOSED, P.HALF_OPEN):
+        assert rows_of_spark(M.period_case_sums(fc, bounds=bounds)) == rows_of_spark(
+            M.period_case_sums_single_pass(fc, bounds=bounds)
+        )
