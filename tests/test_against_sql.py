@@ -5,61 +5,15 @@ import os
 
 import pytest
 
-from demandflow.plans import calendars, demand, items, outputs, quality, rollup
+from demandflow.jobs import JOBS
 from demandflow.plans.sql import oracle_queries
-from demandflow.streaming import demand as demand_streams
-from demandflow.streaming import validation as validation_streams
 from tests.oracle import diff, duck_connection, rows_of_spark, rows_of_sql
 
-JOBS = {
-    "forecast_pounds": demand.forecast_pounds,
-    "network_items": demand.network_items,
-    "horizon_forecasts": demand.horizon_forecasts,
-    "network_period_demand": demand.network_period_demand,
-    "network_demand_totals": demand.network_demand_totals,
-    "network_sizes": demand.network_sizes,
-    "top_skus_by_network": demand.top_skus_by_network,
-    "multi_network_items": demand.multi_network_items,
-    "demand_matrix": demand.demand_matrix,
-    "demand_matrix_half_open": demand.demand_matrix_half_open,
-    "default_network_report": demand.default_network_report,
-    "forecast_validation": outputs.forecast_validation,
-    "demand_matrix_stream": demand_streams.demand_matrix_stream,
-    "monthly_rollup_stream": demand_streams.monthly_rollup_stream,
-    "forecast_validation_stream": validation_streams.forecast_validation_stream,
-    "calendar_periods": calendars.calendar_periods,
-    "forecast_periods": demand.forecast_periods,
-    "period_demand": demand.period_demand,
-    "period_totals_merge": demand.period_totals_merge,
-    "boundary_overlap_demand": demand.boundary_overlap_demand,
-    "custom_calendar_demand": calendars.custom_calendar_demand,
-    "monthly_rollup": rollup.monthly_rollup,
-    "network_monthly_rollup": rollup.network_monthly_rollup,
-    "monthly_demand_totals": rollup.monthly_demand_totals,
-    "sku_horizon_totals": demand.sku_horizon_totals,
-    "forecast_refresh_diff": rollup.forecast_refresh_diff,
-    "forecast_source_comparison": rollup.forecast_source_comparison,
-    "catalog_rank": items.catalog_rank,
-    "orphan_forecasts": quality.orphan_forecasts,
-    "items_without_forecast": items.items_without_forecast,
-    "duplicate_item_keys": items.duplicate_item_keys,
-    "item_scan": items.item_scan,
-    "target_key_scan": items.target_key_scan,
-    "item_rows_conformed": items.item_rows_conformed,
-    "new_item_candidates": items.new_item_candidates,
-    "changed_items": items.changed_items,
-    "removed_items": items.removed_items,
-    "item_quality_report": quality.item_quality_report,
-    "forecast_quality_report": quality.forecast_quality_report,
-    "network_labels": demand.network_labels,
-    "forecast_landing": outputs.forecast_landing,
-}
-
 SQL = oracle_queries()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", sorted(n for n in JOBS if n in SQL))
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     got = rows_of_spark(JOBS[name](spark, tables))
