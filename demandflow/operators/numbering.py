@@ -5,12 +5,18 @@ single task.  Here the rows are range-partitioned on the sort keys instead;
 each range is a bucket whose rows all sort before the next bucket's.  Only the
 per-bucket row counts (one row per bucket and group) meet in one place, where
 a running sum turns them into offsets; each bucket then numbers its own rows
-and adds its offset.  Equal sort keys always share a bucket, so ``rank`` works
-the same way.
+and adds its offset.
 
-The input is first written to the shared work area, so the range sampling,
+* ``row_number``: ties are broken by a row id, so a sort key shared by many
+  rows is split over several buckets instead of filling one.
+* ``rank``: equal keys must share a number, so rows are first counted per
+  distinct key (a hot key becomes one row), the distinct keys are positioned
+  with the same bucketed running sum weighted by their counts, and the rank
+  of each key is joined back to its rows with hot keys salted.
+
+The input is written once to the shared work area, so the range sampling,
 the bucketing, the counts and the numbering all read the same rows and the
-upstream plan runs only once; the bucketed rows are written there too.
+upstream plan runs only once.
 """
 
 from __future__ import annotations
@@ -20,10 +26,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandflow.operators.joins import skew_join
 from demandflow.session import materialize, new_run_dir
 
-ROW_NUMBER = "row_number"
-RANK = "rank"
+
+def _positions(staged: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], weight: str | None,
+               out_col: str, buckets: int, stage_dir: str) -> DataFrame:
+    """Adds ``out_col`` = 1 + total weight of the earlier rows in the group (weight 1 per row if none)."""
+    part_cols = [F.col(c).asc_nulls_last() for c in partition_by]
+    ranged = staged.repartitionByRange(buckets, *part_cols, *order_by).withColumn("_bucket", F.spark_partition_id())
+    ranged = materialize(ranged, f"{stage_dir}/buckets")
+    w = F.col(weight) if weight else F.lit(1)
+
+    counts = ranged.groupBy(*partition_by, "_bucket").agg(F.sum(w).alias("_rows"))
+    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *partition_by, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    # One row per (group, bucket): bounded by the bucket count times the
+    # number of groups, which callers keep small (networks, or none).
+    offsets = F.broadcast(materialize(offsets, f"{stage_dir}/offsets"))
+
+    within = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
+    earlier = F.coalesce(F.sum(w).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        ranged.join(offsets, [*partition_by, "_bucket"], "inner")
+        .withColumn(out_col, (earlier + F.col("_offset") + F.lit(1)).cast("bigint"))
+        .drop("_bucket", "_offset")
+    )
 
 
 def number_rows(
@@ -31,41 +61,50 @@ def number_rows(
     order_by: Sequence[Column],
     out_col: str = "rn",
     partition_by: Sequence[str] = (),
-    method: str = ROW_NUMBER,
     buckets: int | None = None,
     start: int = 1,
     stage_dir: str | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order within ``partition_by``.
 
-    ``method`` is ``row_number`` (no gaps, ties broken arbitrarily) or
-    ``rank`` (ties share a number, the next number skips).  The result has the
-    input columns plus ``out_col`` (BIGINT).
+    Like ``row_number()``: no gaps, ties in any order.  ``partition_by``
+    columns must not be null.  The result has the input columns plus
+    ``out_col`` (BIGINT).
     """
     spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if stage_dir is None:
-        stage_dir = new_run_dir(spark, "numbering")
-    part_cols = [F.col(c) for c in partition_by]
-    df = materialize(df, f"{stage_dir}/input")
-    ranged = df.repartitionByRange(buckets, *[c.asc_nulls_last() for c in part_cols], *order_by).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
-    staged = materialize(ranged, f"{stage_dir}/buckets")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stage_dir = stage_dir or new_run_dir(spark, "numbering")
+    staged = materialize(df, f"{stage_dir}/input").withColumn("_row_id", F.monotonically_increasing_id())
+    numbered = _positions(staged, [*order_by, F.col("_row_id").asc()], partition_by, None, out_col, buckets, stage_dir)
+    return numbered.withColumn(out_col, (F.col(out_col) + F.lit(start - 1)).cast("bigint")).drop("_row_id")
 
-    counts = staged.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *partition_by, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    # One row per (group, bucket): bounded by the bucket count times the
-    # number of groups, which the caller keeps small (networks, or none).
-    offsets = F.broadcast(materialize(offsets, f"{stage_dir}/offsets"))
 
-    within = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
-    local = F.row_number() if method == ROW_NUMBER else F.rank()
-    numbered = staged.join(offsets, [*partition_by, "_bucket"], "inner").withColumn(
-        out_col, (local.over(within) + F.col("_offset") + F.lit(start - 1)).cast("bigint")
+def rank_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    out_col: str = "rank",
+    partition_by: Sequence[str] = (),
+    buckets: int | None = None,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """``rank()`` over ``keys`` ascending with nulls last, within ``partition_by``.
+
+    Rows with equal keys (nulls equal to nulls) share a rank; the next rank
+    skips by the size of the tie.  The result has the input columns plus
+    ``out_col`` (BIGINT).
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stage_dir = stage_dir or new_run_dir(spark, "ranking")
+    staged = materialize(df, f"{stage_dir}/input")
+    key_cols = [*partition_by, *keys]
+    per_key = materialize(
+        staged.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_weight")), f"{stage_dir}/keys"
     )
-    return numbered.drop("_bucket", "_offset")
+    order = [F.col(k).asc_nulls_last() for k in keys]
+    ranked = _positions(per_key, order, partition_by, "_weight", out_col, buckets, f"{stage_dir}/positions")
+    # Attach each key's rank to its rows; null keys match null keys through
+    # the struct, and hot keys are salted (or the key table broadcast).
+    keyed_rows = staged.withColumn("_key", F.struct(*[F.col(c) for c in key_cols]))
+    keyed_ranks = ranked.select(F.struct(*[F.col(c) for c in key_cols]).alias("_key"), out_col)
+    return skew_join(keyed_rows, keyed_ranks, "_key", "inner").drop("_key")

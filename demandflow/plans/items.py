@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
-from demandflow.operators.numbering import RANK, number_rows
+from demandflow.operators.numbering import rank_rows
 from demandflow.sources.tables import read_table
 
 
@@ -89,5 +89,5 @@ def items_without_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alternative catalog ranked by item code; equal codes share a rank, nulls last."""
     catalog = read_table(spark, tables_dir, "item_catalog")
-    ranked = number_rows(catalog, [F.col("item").asc_nulls_last()], out_col="rn", method=RANK)
+    ranked = rank_rows(catalog, ["item"], out_col="rn")
     return ranked.select(F.col("rn").cast("int"), *catalog.columns)

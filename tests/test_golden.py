@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from demandflow.functions import periods as P
 from demandflow.operators import matrix as M
 from demandflow.operators.networks import match_labels, network_labels
-from demandflow.operators.numbering import RANK, number_rows
+from demandflow.operators.numbering import rank_rows
 from demandflow.operators.rollup import monthly_rollup
 from demandflow.plans.serving import numbered_rollup
 from tests.builders import GOLDEN_FORECAST, GOLDEN_ITEMS, export_df, import_df, items_df, networks_df
@@ -105,6 +105,6 @@ def test_rollup_keeps_cases_when_weight_missing(spark):
 
 def test_rank_ties_share_and_skip(spark):
     df = spark.createDataFrame([("A",), ("B",), ("B",), ("C",), (None,), (None,)], "k string")
-    ranked = number_rows(df, [F.col("k").asc_nulls_last()], out_col="r", method=RANK, buckets=3)
+    ranked = rank_rows(df, ["k"], out_col="r", buckets=3)
     got = sorted((r["k"] or "~", r["r"]) for r in ranked.collect())
     assert got == [("A", 1), ("B", 2), ("B", 2), ("C", 4), ("~", 5), ("~", 5)]

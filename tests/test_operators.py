@@ -74,3 +74,17 @@ def test_two_level_and_single_pass_period_sums_agree(spark, data_root):
         assert rows_of_spark(M.period_case_sums(fc, bounds=bounds)) == rows_of_spark(
             M.period_case_sums_single_pass(fc, bounds=bounds)
         )
+
+
+def test_hot_tie_spreads_over_buckets_and_ranks_match(spark):
+    from demandflow.operators.numbering import rank_rows
+
+    # A third of the rows share one key and some keys are null.
+    rows = [("hot",)] * 300 + [(f"k{i:03d}",) for i in range(500)] + [(None,)] * 100
+    df = spark.createDataFrame(rows, "k string")
+    numbered = number_rows(df, [F.col("k").asc_nulls_last()], buckets=8)
+    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 901))
+    got = sorted(((r["k"] or "~"), r["rank"]) for r in rank_rows(df, ["k"], buckets=8).collect())
+    want = sorted(((r["k"] or "~"), r["rank"]) for r in df.withColumn(
+        "rank", F.rank().over(Window.orderBy(F.col("k").asc_nulls_last()))).collect())
+    assert got == want
