@@ -2,9 +2,16 @@
 
 The codes that count as "already served" are those in the target when the
 stream first starts; they are saved in the work folder on that first start,
-so a restart compares against the same set.  Each micro-batch's new rows are
-staged under their batch id, appended, and then marked as appended; a replayed
-batch whose mark exists is skipped.
+so a restart compares against the same set.
+
+Each micro-batch is appended exactly once, even when a stop interrupts it:
+
+1. its new rows (and their audit rows) are written complete to a hidden
+   staging folder beside the target; a replay finds the finished staging
+   (Spark's ``_SUCCESS`` file) and reuses it instead of computing it again;
+2. each staged file is renamed into the target under a name that carries the
+   batch id; a replay skips the names that are already there;
+3. the batch is marked done.
 """
 
 from __future__ import annotations
@@ -12,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
-from demandflow.session import materialize, path_exists
-from demandflow.sinks.loads import ITEM_TARGET, append_audit, item_audit
+from demandflow.session import hadoop_fs, materialize, path_exists
+from demandflow.sinks.loads import ITEM_TARGET, item_audit
 from demandflow.streaming.runner import start_batches
 
 
@@ -26,20 +33,59 @@ def initial_keys(spark: SparkSession, target_path: str, work_dir: str) -> DataFr
     return spark.read.parquet(saved)
 
 
+def incoming_dir(target_path: str) -> str:
+    """Hidden staging folder beside a target (same file system, ignored by readers)."""
+    parent, name = target_path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/.{name}.incoming"
+
+
+def publish_files(spark: SparkSession, staged_dir: str, target_dir: str, tag: str) -> int:
+    """Rename the staged data files into ``target_dir`` as ``part-<tag>-<n>...``; skip those already there."""
+    fs, staged = hadoop_fs(spark, staged_dir)
+    _, target = hadoop_fs(spark, target_dir)
+    jvm = spark.sparkContext._jvm
+    files = sorted(
+        (st.getPath() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
+    if files and not fs.exists(target):
+        fs.mkdirs(target)
+    moved = 0
+    for i, src in enumerate(files):
+        suffix = src.getName().split(".", 1)[1] if "." in src.getName() else "parquet"
+        dst = jvm.org.apache.hadoop.fs.Path(target, f"part-{tag}-{i:05d}.{suffix}")
+        if fs.exists(dst):
+            continue
+        if not fs.rename(src, dst):
+            raise OSError(f"could not publish {src} to {dst}")
+        moved += 1
+    return moved
+
+
 def append_handler(spark: SparkSession, target_path: str, work_dir: str, audit_path: str | None):
     target_schema = spark.read.parquet(target_path).schema
     keys = initial_keys(spark, target_path, work_dir)
+    key = target_schema.fields[0].name
+    incoming = incoming_dir(target_path)
+    audit_incoming = incoming_dir(audit_path) if audit_path else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = f"{work_dir}/appended/{batch_id}"
         if path_exists(spark, done):
             return
-        conformed = conform_to_target(batch, target_schema)
-        key = target_schema.fields[0].name
-        staged = materialize(rows_with_new_keys(conformed, keys, key), f"{work_dir}/batches/{batch_id}")
-        if staged.take(1):
-            staged.write.mode("append").parquet(target_path)
-            append_audit(item_audit(staged, ITEM_TARGET), audit_path)
+        rows_dir = f"{incoming}/{batch_id}"
+        if not path_exists(spark, f"{rows_dir}/_SUCCESS"):
+            new_rows = rows_with_new_keys(conform_to_target(batch, target_schema), keys, key)
+            new_rows.write.mode("overwrite").parquet(rows_dir)
+        staged = spark.read.schema(target_schema).parquet(rows_dir)
+        if audit_incoming:
+            audit_dir = f"{audit_incoming}/{batch_id}"
+            if not path_exists(spark, f"{audit_dir}/_SUCCESS"):
+                item_audit(staged, ITEM_TARGET).write.mode("overwrite").parquet(audit_dir)
+        tag = f"b{batch_id:012d}"
+        publish_files(spark, rows_dir, target_path, tag)
+        if audit_incoming:
+            publish_files(spark, audit_dir, audit_path, tag)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(done)
 
     return handle
@@ -47,6 +93,7 @@ def append_handler(spark: SparkSession, target_path: str, work_dir: str, audit_p
 
 def stream_item_sync(item_stream: DataFrame, target_path: str, work_dir: str, audit_path: str | None = None,
                      available_now: bool = True):
+    """Start the item stream's append into ``target_path`` with its checkpoint in ``work_dir``."""
     spark = item_stream.sparkSession
     return start_batches(item_stream, append_handler(spark, target_path, work_dir, audit_path),
                          f"{work_dir}/checkpoint", available_now=available_now)

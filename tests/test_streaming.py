@@ -1,6 +1,7 @@
 """Streams: rows arriving in several files and across a restart count once."""
 
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -57,3 +58,33 @@ def test_rollup_stream_counts_late_rows(spark, data_root, scratch):
     run_to_end(stream_month_sums(stream_table(spark, f"{landing}/*", "fcst_import", max_files_per_trigger=1), work))
     got = rollup_from_sums(spark.read.parquet(f"{work}/sums"), items)
     assert rows_of_spark(got) == rows_of_spark(monthly_rollup(fc, items))
+
+
+def test_item_stream_appends_each_new_row_once_across_a_replay(spark, data_root, scratch):
+    from demandflow.streaming.items import append_handler
+    from demandflow.streaming.items import stream_item_sync
+
+    tables = os.path.join(data_root, "odd")
+    items = read_table(spark, tables, "item_master")
+    target = os.path.join(scratch, "sku_serving")
+    read_table(spark, tables, "sku_serving").write.parquet(target)
+    before = spark.read.parquet(target).count()
+    landing = os.path.join(scratch, "landing")
+    halves = items.randomSplit([0.5, 0.5], seed=3)
+    work = os.path.join(scratch, "work")
+    audit = os.path.join(scratch, "audit")
+
+    _drop(halves[0], landing, 0)
+    run_to_end(stream_item_sync(stream_table(spark, f"{landing}/*", "item_master"), target, work, audit))
+    # A stop after the files were published but before the batch was marked
+    # done: the replay finds the staged files already in the target.
+    shutil.rmtree(os.path.join(work, "appended", "0"))
+    handler = append_handler(spark, target, work, audit)
+    handler(halves[0], 0)
+    _drop(halves[1], landing, 1)
+    run_to_end(stream_item_sync(stream_table(spark, f"{landing}/*", "item_master"), target, work, audit))
+
+    keys = read_table(spark, tables, "sku_serving").select("sku").distinct()
+    expected_new = items.join(keys, items["sku"].eqNullSafe(keys["sku"]), "left_anti").count()
+    assert spark.read.parquet(target).count() == before + expected_new
+    assert spark.read.parquet(audit).count() == expected_new
