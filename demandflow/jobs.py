@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from demandflow.plans import calendars, demand, items, outputs, quality, rollup
+from demandflow.plans import calendars, demand, insights, items, outputs, quality, rollup
 from demandflow.streaming import demand as demand_streams
 from demandflow.streaming import validation as validation_streams
 
@@ -47,6 +47,9 @@ JOBS = {
     "forecast_quality_report": quality.forecast_quality_report,
     "forecast_validation": outputs.forecast_validation,
     "forecast_landing": outputs.forecast_landing,
+    "late_forecast_impact": insights.late_forecast_impact,
+    "sku_month_over_month": insights.sku_month_over_month,
+    "demand_by_location": insights.demand_by_location,
     "demand_matrix_stream": demand_streams.demand_matrix_stream,
     "monthly_rollup_stream": demand_streams.monthly_rollup_stream,
     "forecast_validation_stream": validation_streams.forecast_validation_stream,

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, one ``<job>.sql`` file beside the job code.
+"""Expected-result SQL of the jobs, one ``<job>.sql`` file beside the job code.
 
 Each file states in plain SQL (DuckDB dialect, tables as views under their
 own names) what a job returns.  The tests run both and compare; the SQL is
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+    """Job name -> expected-result SQL text."""
     out = {}
     for entry in resources.files("demandflow.plans").iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Comparison of a job's DataFrame with its reference SQL run in DuckDB."""
+"""Comparison of a job's DataFrame with its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

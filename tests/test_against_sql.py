@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the smallest tables and on
+"""Each job against its expected-result SQL in DuckDB, on the smallest tables and on
 the tables with nulls, repeated rows and repeated keys."""
 
 import os
