@@ -9,7 +9,10 @@ spreads each hot key over several tasks:
 
 * the hot keys and their row counts are estimated from a sample of the fact
   side (a bounded table: at most ``1 / hot_share`` keys can pass the cut);
-* each fact row of a hot key gets a salt in ``[0, splits)``;
+* each fact row of a hot key gets a salt in ``[0, splits)``, a hash of the
+  row and the input split it is read from: a recomputed task salts every row
+  the same way again, and copies of one row read from different splits still
+  spread;
 * each dimension row of a hot key is repeated once per salt.
 
 Every fact row still meets every dimension row of its key exactly once, so the
@@ -72,7 +75,8 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot
         .withColumn(
             "_salt",
             F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.monotonically_increasing_id(), F.col("_splits")).cast("int")
+                F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in fact.columns]),
+                       F.col("_splits")).cast("int")
             ),
         )
         .drop("_splits")
