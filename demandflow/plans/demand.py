@@ -108,7 +108,6 @@ def demand_matrix(spark: SparkSession, tables_dir: str, report_dir: str | None =
     job = "demand_matrix" if bounds == P.CLOSED else "demand_matrix_half_open"
     result, networks = _numbered_matrix(spark, tables_dir, bounds)
     stage = new_run_dir(spark, job)
-    result = _persist(result, f"{stage}/matrix")
     write_reports(result, report_labels(networks), report_dir or default_report_dir(spark, job), stage)
     return result
 
@@ -124,7 +123,7 @@ def default_network_report(spark: SparkSession, tables_dir: str, report_dir: str
     wide = M.sku_matrix(fc, items)
     numbered = number_rows(wide, [F.col("sku").asc()], out_col="row_index", start=0)
     stage = new_run_dir(spark, "default_network_report")
-    result = _persist(numbered.select("row_index", "sku", *MONTHS), f"{stage}/matrix")
+    result = numbered.select("row_index", "sku", *MONTHS)
     write_reports(result.withColumn("network", F.lit(DEFAULT_LABEL)), [DEFAULT_LABEL],
                   report_dir or default_report_dir(spark, "default_network_report"), stage)
     return result
@@ -134,7 +133,6 @@ def csv_report_text(spark: SparkSession, tables_dir: str, report_dir: str | None
     """Line-by-line text of the demand reports as written: network, file, line_no, line."""
     result, networks = _numbered_matrix(spark, tables_dir, P.CLOSED)
     stage = new_run_dir(spark, "csv_report_text")
-    result = _persist(result, f"{stage}/matrix")
     paths = write_reports(result, report_labels(networks), report_dir or f"{stage}/reports", stage)
     return read_report_lines(spark, paths)
 

@@ -13,6 +13,7 @@ header-only report.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from demandflow import schemas
 
 # Target number of report lines per part file.
 LINES_PER_FILE = 1_000_000
+# Reports written at the same time.
+CONCURRENT_WRITES = 8
 
 
 def header_line(months: int = 24) -> str:
@@ -75,8 +78,7 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
     lines.write.mode("overwrite").partitionBy("network").parquet(staged_path)
     staged = spark.read.schema(lines.schema).parquet(staged_path)
     sizes = {r["network"]: r["n"] for r in staged.groupBy("network").agg(F.count(F.lit(1)).alias("n")).collect()}
-    paths = {}
-    for label in labels:
+    def write_one(label: str) -> tuple[str, str]:
         rows = staged.where(F.col("network") == F.lit(label))
         parts = 1 if single_file else max(1, math.ceil(sizes.get(label, 1) / LINES_PER_FILE))
         if parts == 1:
@@ -85,8 +87,12 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
             ordered = rows.repartitionByRange(parts, "row_index").sortWithinPartitions("row_index")
         path = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
         ordered.select("line").write.mode("overwrite").text(path)
-        paths[label] = path
-    return paths
+        return label, path
+
+    # Reports are independent Spark jobs; submitting several at once keeps the
+    # cluster busy when each report is small.
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_WRITES, len(labels)))) as pool:
+        return dict(pool.map(write_one, labels))
 
 
 def read_report_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
