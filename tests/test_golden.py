@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from demandflow.functions import periods as P
 from demandflow.operators import matrix as M
