@@ -1,6 +1,6 @@
 """Command line: run a job over a tables folder, or a serving run on targets.
 
-    python -m demandflow run demand_matrix /data/warehouse --out /data/out/demand_matrix
+    python -m demandflow run demand_matrix /data/warehouse --reports /data/reports --single-file
     python -m demandflow serve /data/warehouse --items /serving/sku_serving \\
         --forecast /serving/fcst_serving --audit /serving/load_audit
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 import argparse
 
 from demandflow.jobs import JOBS
+
+REPORT_JOBS = {"demand_matrix", "demand_matrix_half_open", "default_network_report", "csv_report_text"}
 from demandflow.plans.serving import serving_run
 from demandflow.session import build_session
 from demandflow.sources.tables import read_table
@@ -25,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("tables_dir")
     run.add_argument("--out")
+    run.add_argument("--reports", help="folder for CSV reports (report jobs only)")
+    run.add_argument("--single-file", action="store_true", help="write each CSV report as one file")
     serve = sub.add_parser("serve", help="item sync, then forecast refresh")
     serve.add_argument("tables_dir")
     serve.add_argument("--items", required=True)
@@ -34,7 +38,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "run":
-        result = JOBS[args.job](spark, args.tables_dir)
+        options = {}
+        if args.job in REPORT_JOBS:
+            options["report_dir"] = args.reports
+            if args.job.startswith("demand_matrix"):
+                options["single_file"] = args.single_file
+        result = JOBS[args.job](spark, args.tables_dir, **options)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -29,6 +29,20 @@ from pyspark.sql import functions as F
 from demandflow.operators.joins import skew_join
 from demandflow.session import materialize, new_run_dir
 
+# Rows per range bucket when the caller does not fix the bucket count.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def _bucket_count(staged: DataFrame, buckets: int | None) -> int:
+    """One bucket per core, more when that would exceed ROWS_PER_BUCKET rows; at most the shuffle partitions."""
+    if buckets:
+        return buckets
+    spark = staged.sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    rows = staged.count()
+    return max(1, min(limit, max(cores, -(-rows // ROWS_PER_BUCKET))))
+
 
 def _positions(staged: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], weight: str | None,
                out_col: str, buckets: int, stage_dir: str) -> DataFrame:
@@ -72,9 +86,9 @@ def number_rows(
     ``out_col`` (BIGINT).
     """
     spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stage_dir = stage_dir or new_run_dir(spark, "numbering")
     staged = materialize(df, f"{stage_dir}/input").withColumn("_row_id", F.monotonically_increasing_id())
+    buckets = _bucket_count(staged, buckets)
     numbered = _positions(staged, [*order_by, F.col("_row_id").asc()], partition_by, None, out_col, buckets, stage_dir)
     return numbered.withColumn(out_col, (F.col(out_col) + F.lit(start - 1)).cast("bigint")).drop("_row_id")
 
@@ -94,13 +108,13 @@ def rank_rows(
     ``out_col`` (BIGINT).
     """
     spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stage_dir = stage_dir or new_run_dir(spark, "ranking")
     staged = materialize(df, f"{stage_dir}/input")
     key_cols = [*partition_by, *keys]
     per_key = materialize(
         staged.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_weight")), f"{stage_dir}/keys"
     )
+    buckets = _bucket_count(per_key, buckets)
     order = [F.col(k).asc_nulls_last() for k in keys]
     ranked = _positions(per_key, order, partition_by, "_weight", out_col, buckets, f"{stage_dir}/positions")
     # Attach each key's rank to its rows; null keys match null keys through

@@ -99,22 +99,25 @@ def _numbered_matrix(spark, tables_dir, bounds):
 
 
 def demand_matrix(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
-                  bounds: str = P.CLOSED) -> DataFrame:
+                  bounds: str = P.CLOSED, single_file: bool = False) -> DataFrame:
     """Forecast pounds per SKU in 24 monthly columns per network, with CSV reports.
 
     Writes one report per network label to ``report_dir`` (replacing earlier
-    reports) and returns the matrix that was written.
+    reports; ``single_file`` makes each one plain file) and returns the
+    matrix that was written.
     """
     job = "demand_matrix" if bounds == P.CLOSED else "demand_matrix_half_open"
     result, networks = _numbered_matrix(spark, tables_dir, bounds)
     stage = new_run_dir(spark, job)
-    write_reports(result, report_labels(networks), report_dir or default_report_dir(spark, job), stage)
+    write_reports(result, report_labels(networks), report_dir or default_report_dir(spark, job), stage,
+                  single_file=single_file)
     return result
 
 
-def demand_matrix_half_open(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+def demand_matrix_half_open(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
+                            single_file: bool = False) -> DataFrame:
     """The demand matrix with half-open months: a row counts in at most one month."""
-    return demand_matrix(spark, tables_dir, report_dir, bounds=P.HALF_OPEN)
+    return demand_matrix(spark, tables_dir, report_dir, bounds=P.HALF_OPEN, single_file=single_file)
 
 
 def default_network_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:

@@ -65,10 +65,13 @@ def report_lines(matrix: DataFrame, labels: list[str], months: int = 24) -> Data
 
 def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_dir: str, months: int = 24,
                   single_file: bool = False) -> dict[str, str]:
-    """Write one report folder per label under ``report_dir``, replacing earlier ones.
+    """Write one report per label under ``report_dir``, replacing earlier ones.
 
     ``matrix`` has ``network, row_index, sku, month_1..``; ``labels`` lists every
-    label that gets a report, including those without rows.  Returns label ->
+    label that gets a report, including those without rows.  By default a
+    report is a folder ``<label>.csv`` of part files in line order, which any
+    number of tasks can write; with ``single_file`` it is one file
+    ``<label>.csv`` written by one task, for delivery.  Returns label ->
     report path.
     """
     spark = matrix.sparkSession
@@ -86,7 +89,12 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
         else:
             ordered = rows.repartitionByRange(parts, "row_index").sortWithinPartitions("row_index")
         path = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
-        ordered.select("line").write.mode("overwrite").text(path)
+        if not single_file:
+            ordered.select("line").write.mode("overwrite").text(path)
+            return label, path
+        part_dir = f"{stage_dir}/single/{report_file_name(label)}"
+        ordered.select("line").write.mode("overwrite").text(part_dir)
+        _publish_single_file(spark, part_dir, path)
         return label, path
 
     # Reports are independent Spark jobs; submitting several at once keeps the
@@ -95,6 +103,23 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
         return dict(pool.map(write_one, labels))
 
 
+def _publish_single_file(spark: SparkSession, part_dir: str, path: str) -> None:
+    """Move the one part file of ``part_dir`` to ``path``, replacing an earlier file in one rename."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_dir = jvm.org.apache.hadoop.fs.Path(part_dir)
+    fs = src_dir.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise OSError(f"expected one part file in {part_dir}, found {len(parts)}")
+    dst = jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(dst.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(parts[0], dst, options)
+
+
 def read_report_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Lines of written reports: ``network, file, line_no, line`` (header is line 0).
 

@@ -61,3 +61,17 @@ def test_padded_code_and_comma_survive(spark, scratch):
     paths = write_reports(m, ["Biscuit"], f"{scratch}/r", f"{scratch}/s")
     lines = _text(paths["Biscuit"]).splitlines()
     assert lines[1].startswith("0,0000104450 ,") and lines[2].startswith('1,"a,""b",')
+
+
+def test_single_file_report_replaces_earlier_file(spark, scratch):
+    m = _matrix(spark)
+    out = f"{scratch}/single"
+    write_reports(m, ["Biscuit", "BAKER'S"], out, f"{scratch}/s1", single_file=True)
+    paths = write_reports(m.where(F.col("sku") == "A"), ["Biscuit", "BAKER'S"], out, f"{scratch}/s2",
+                          single_file=True)
+    assert os.path.isfile(paths["Biscuit"]) and paths["Biscuit"].endswith("/Biscuit.csv")
+    text = open(paths["Biscuit"], encoding="utf-8").read().splitlines()
+    assert text[0] == header_line() and len(text) == 2 and text[1].startswith("0,A,")
+    assert open(paths["BAKER'S"], encoding="utf-8").read().splitlines() == [header_line()]
+    lines = {r["line_no"] for r in read_report_lines(spark, paths).collect()}
+    assert lines == {0, 1}
