@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         options = {}
         if args.job in REPORT_JOBS:
             options["report_dir"] = args.reports
-            if args.job.startswith("demand_matrix"):
+            if args.job != "csv_report_text":
                 options["single_file"] = args.single_file
         result = JOBS[args.job](spark, args.tables_dir, **options)
         if args.out:

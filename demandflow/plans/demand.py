@@ -18,7 +18,7 @@ from demandflow.operators.networks import match_labels, match_terms, network_lab
 from demandflow.operators.numbering import number_rows
 from demandflow.operators.pricing import priced_rows, priced_totals
 from demandflow.operators.topk import top_k_with_ties
-from demandflow.session import new_run_dir, work_root
+from demandflow.session import materialize, new_run_dir, work_root
 from demandflow.sinks.reports import read_report_lines, write_reports
 from demandflow.sources.tables import read_table
 
@@ -120,7 +120,8 @@ def demand_matrix_half_open(spark: SparkSession, tables_dir: str, report_dir: st
     return demand_matrix(spark, tables_dir, report_dir, bounds=P.HALF_OPEN, single_file=single_file)
 
 
-def default_network_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+def default_network_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
+                           single_file: bool = False) -> DataFrame:
     """The shipped run: one matrix over every described item, written as the Biscuit report."""
     fc, items = _tables(spark, tables_dir, "fcst_export", "item_master")
     wide = M.sku_matrix(fc, items)
@@ -128,7 +129,7 @@ def default_network_report(spark: SparkSession, tables_dir: str, report_dir: str
     stage = new_run_dir(spark, "default_network_report")
     result = numbered.select("row_index", "sku", *MONTHS)
     write_reports(result.withColumn("network", F.lit(DEFAULT_LABEL)), [DEFAULT_LABEL],
-                  report_dir or default_report_dir(spark, "default_network_report"), stage)
+                  report_dir or default_report_dir(spark, "default_network_report"), stage, single_file=single_file)
     return result
 
 
@@ -140,11 +141,6 @@ def csv_report_text(spark: SparkSession, tables_dir: str, report_dir: str | None
     return read_report_lines(spark, paths)
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # -- long form and summaries ---------------------------------------------------
 
 def _long(spark, tables_dir, bounds=P.CLOSED):
@@ -232,7 +228,7 @@ def period_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = M.period_case_sums_long(fc)
     it = M.described_items(items).select("sku", "case_weight")
     long = priced_totals(sums, it, ["period"], ["qty"], lbs_names=["lbs"])
-    long = _persist(long, f"{new_run_dir(spark, 'period_totals_merge')}/long")
+    long = materialize(long, f"{new_run_dir(spark, 'period_totals_merge')}/long")
     frames = [
         long.where(F.col("period") == n).select("sku", F.col("lbs").alias(f"month_{n}"))
         for n in range(1, P.REPORT_MONTHS + 1)
