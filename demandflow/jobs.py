@@ -50,6 +50,7 @@ JOBS = {
     "late_forecast_impact": insights.late_forecast_impact,
     "sku_month_over_month": insights.sku_month_over_month,
     "demand_by_location": insights.demand_by_location,
+    "network_month_share": insights.network_month_share,
     "demand_matrix_stream": demand_streams.demand_matrix_stream,
     "monthly_rollup_stream": demand_streams.monthly_rollup_stream,
     "forecast_validation_stream": validation_streams.forecast_validation_stream,

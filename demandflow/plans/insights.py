@@ -89,3 +89,24 @@ def demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = priced_totals(sums, _matched(spark, tables_dir), ["loc", "period"], ["qty"], item_group_cols=["network"],
                         lbs_names=["lbs"])
     return out.select("network", "loc", F.col("period").cast("int").alias("period"), "sku", "lbs")
+
+
+def network_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per network and period: its pounds, company-wide pounds and its share of them.
+
+    Company-wide pounds are all priced forecast rows of the period, with no
+    description filter, so the share shows how much of total demand a
+    product group carries.
+    """
+    fc = read_table(spark, tables_dir, "fcst_export")
+    sums = M.period_case_sums_long(fc)
+    per_network = priced_totals(sums, _matched(spark, tables_dir), ["period"], ["qty"], item_group_cols=["network"],
+                                lbs_names=["lbs"]).groupBy("network", "period").agg(
+        F.sum("lbs").cast(schemas.LBS_SUM).alias("lbs"))
+    items = read_table(spark, tables_dir, "item_master").select("sku", "case_weight")
+    company = priced_totals(sums, items, ["period"], ["qty"], lbs_names=["lbs"]).groupBy("period").agg(
+        F.sum("lbs").cast(schemas.LBS_SUM).alias("company_lbs"))
+    joined = per_network.join(company, "period", "left")
+    share = F.when(F.col("company_lbs") != 0, F.col("lbs").cast("double") / F.col("company_lbs").cast("double"))
+    return joined.select("network", F.col("period").cast("int").alias("period"), "lbs", "company_lbs",
+                         share.alias("share"))
