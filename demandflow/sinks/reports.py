@@ -138,6 +138,8 @@ def read_report_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
                 F.col("value").alias("line"),
             )
         )
+    if not frames:
+        return spark.createDataFrame([], "network string, file string, line_no bigint, line string")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

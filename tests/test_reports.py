@@ -75,3 +75,12 @@ def test_single_file_report_replaces_earlier_file(spark, scratch):
     assert open(paths["BAKER'S"], encoding="utf-8").read().splitlines() == [header_line()]
     lines = {r["line_no"] for r in read_report_lines(spark, paths).collect()}
     assert lines == {0, 1}
+
+
+def test_no_terms_means_no_reports(spark, scratch):
+    from demandflow.operators.networks import match_labels
+
+    it = items_df(spark, GOLDEN_ITEMS)
+    assert match_labels(it, networks_df(spark, [])).count() == 0
+    paths = write_reports(_matrix(spark).where(F.lit(False)), [], f"{scratch}/r", f"{scratch}/s")
+    assert paths == {} and read_report_lines(spark, paths).count() == 0
