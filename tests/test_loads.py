@@ -76,7 +76,7 @@ def test_empty_replace_keeps_target(spark, scratch):
 
 def test_failed_replace_keeps_target(spark, scratch):
     target = _write(spark, f"{scratch}/fcst", _fcst_rows(("1", 1)), schemas.FCST_SERVING)
-    # "x" cannot become a row number, so computing the new rows fails midway.
+    # A made-up corrupted row: "x" cannot become a row number, so computing the new rows fails midway.
     bad = spark.createDataFrame([("x", "2", 1, 2016, "1", "1")], "rn string, sku string, m int, y int, c string, l string")
     with pytest.raises(Exception):
         replace_table(bad, target)

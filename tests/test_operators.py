@@ -31,7 +31,7 @@ def test_numbering_has_no_gaps_with_repeated_keys(spark):
 
 
 def test_skew_join_equals_plain_join(spark):
-    # One code holds most rows, as the busiest item codes do in real feeds.
+    # Made-up rows in which one code holds most rows, as the busiest item codes do in real feeds.
     fact_rows = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, 1), ("orphan", 2)]
     fact = spark.createDataFrame(fact_rows, "sku string, v int")
     dim = spark.createDataFrame([("hot", 1), ("hot", 2)] + [(f"k{i}", i) for i in range(50)], "sku string, w int")
@@ -79,7 +79,7 @@ def test_two_level_and_single_pass_period_sums_agree(spark, data_root):
 def test_hot_tie_spreads_over_buckets_and_ranks_match(spark):
     from demandflow.operators.numbering import rank_rows
 
-    # A third of the rows share one key and some keys are null.
+    # Made-up keys: a third of the rows share one key and some keys are null.
     rows = [("hot",)] * 300 + [(f"k{i:03d}",) for i in range(500)] + [(None,)] * 100
     df = spark.createDataFrame(rows, "k string")
     numbered = number_rows(df, [F.col("k").asc_nulls_last()], buckets=8)

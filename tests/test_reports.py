@@ -54,6 +54,7 @@ def test_report_replaces_earlier_file_and_reads_back(spark, scratch):
 
 
 def test_padded_code_and_comma_survive(spark, scratch):
+    # Made-up codes: one padded with a space, one holding a comma and a quote.
     rows = [("Biscuit", 0, "0000104450 "), ("Biscuit", 1, 'a,"b')]
     m = spark.createDataFrame(rows, "network string, row_index long, sku string")
     for c in schemas.month_columns():
