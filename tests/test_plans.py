@@ -33,3 +33,13 @@ def test_rollup_reads_three_forecast_columns(spark, data_root, capsys):
     plan = _plan(monthly_rollup(read_table(spark, tables, "fcst_import"), read_table(spark, tables, "item_master")), capsys)
     assert "ReadSchema: struct<sku:string,start_ts:timestamp_ntz,qty:decimal(18,4)>" in plan
     assert "EvalPython" not in plan
+
+
+def test_no_job_plans_a_cross_join_or_python(spark, data_root):
+    from demandflow.jobs import JOBS
+
+    tables = os.path.join(data_root, "sf0.001")
+    for name, job in JOBS.items():
+        plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
+            assert bad not in plan, (name, bad)

@@ -88,3 +88,20 @@ def test_item_stream_appends_each_new_row_once_across_a_replay(spark, data_root,
     expected_new = items.join(keys, items["sku"].eqNullSafe(keys["sku"]), "left_anti").count()
     assert spark.read.parquet(target).count() == before + expected_new
     assert spark.read.parquet(audit).count() == expected_new
+
+
+def test_validation_stream_replay_writes_each_row_once(spark, data_root, scratch):
+    from demandflow.streaming.validation import read_tagged, stream_validation, tagging_handler
+
+    tables = os.path.join(data_root, "odd")
+    fc = read_table(spark, tables, "fcst_export")
+    items = read_table(spark, tables, "item_master")
+    landing = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "work")
+    _drop(fc, landing, 0)
+    run_to_end(stream_validation(stream_table(spark, f"{landing}/*", "fcst_export"), items, work))
+    # Replaying batch 0 (as after a stop before its commit) rewrites the same folders.
+    tagging_handler(items, f"{work}/usable", f"{work}/quarantine")(fc, 0)
+    tagged = read_tagged(spark, work)
+    assert tagged.count() == fc.count()
+    assert rows_of_spark(tagged.drop("reason")) == rows_of_spark(fc)
