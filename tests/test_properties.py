@@ -51,3 +51,55 @@ def test_term_matching_equals_brute_force(spark, descriptions, terms):
         (t, f"s{i}") for t in terms for i, d in enumerate(descriptions) if d not in (None, "") and _like(d, t)
     )
     assert got == want
+
+
+def _brute_matrix(forecast, items, bounds):
+    """Per (sku, period): sum of non-null qty * weight over joined rows, None when none; sku rows kept."""
+    import datetime as dt
+
+    b = P.month_bounds()
+    cells, seen = {}, set()
+    for sku, ts, qty in forecast:
+        if sku is None or ts is None:
+            continue
+        t = dt.datetime.fromisoformat(ts)
+        for isku, desc, w in items:
+            if isku != sku or desc in (None, ""):
+                continue
+            for n in range(1, P.REPORT_MONTHS + 1):
+                inside = b[n - 1] <= t <= b[n] if bounds == P.CLOSED else b[n - 1] <= t < b[n]
+                if not inside:
+                    continue
+                seen.add(sku)
+                if qty is not None and w is not None:
+                    key = (sku, n)
+                    cells[key] = cells.get(key, Decimal(0)) + Decimal(str(qty)) * Decimal(str(w))
+    return {s: tuple(cells.get((s, n)) for n in range(1, P.REPORT_MONTHS + 1)) for s in seen}
+
+
+STAMPS = st.sampled_from([
+    "2015-12-31 23:59:59", "2016-01-01 00:00:00", "2016-01-01 00:00:01", "2016-02-01 00:00:00",
+    "2016-02-15 12:00:00", "2016-12-01 00:00:00", "2017-06-30 23:59:59", "2017-12-01 00:00:00",
+    "2018-01-01 00:00:00", "2018-01-01 00:00:01",
+])
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    forecast=st.lists(
+        st.tuples(st.sampled_from(["A", "B", "C", None]), st.one_of(st.none(), STAMPS),
+                  st.one_of(st.none(), st.integers(-5, 50))),
+        min_size=1, max_size=12),
+    weights=st.lists(st.one_of(st.none(), st.integers(0, 9)), min_size=4, max_size=4),
+    bounds=st.sampled_from([P.CLOSED, P.HALF_OPEN]),
+)
+def test_matrix_equals_brute_force(spark, forecast, weights, bounds):
+    from tests.builders import export_df
+
+    # Made-up items: B is listed twice, C has no description.
+    items = [("A", "x", weights[0]), ("B", "y", weights[1]), ("B", "y", weights[2]), ("C", None, weights[3])]
+    got = {
+        r["sku"]: tuple(None if r[f"month_{n}"] is None else Decimal(r[f"month_{n}"]) for n in range(1, 25))
+        for r in M.sku_matrix(export_df(spark, forecast), items_df(spark, items), bounds=bounds).collect()
+    }
+    assert got == _brute_matrix(forecast, items, bounds)
