@@ -45,6 +45,7 @@ JOBS = {
     "orphan_forecasts": quality.orphan_forecasts,
     "item_quality_report": quality.item_quality_report,
     "forecast_quality_report": quality.forecast_quality_report,
+    "forecast_bucket_versions": quality.forecast_bucket_versions,
     "forecast_validation": outputs.forecast_validation,
     "forecast_landing": outputs.forecast_landing,
     "late_forecast_impact": insights.late_forecast_impact,

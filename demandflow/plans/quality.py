@@ -141,3 +141,25 @@ def forecast_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, frames)
+
+
+def forecast_bucket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export buckets (sku, dmd_group, loc, start_ts) carried by more than one row.
+
+    The matrix sums every row, so a bucket sent again with a new quantity
+    counts twice; this lists such buckets with their rows, distinct
+    quantities, summed cases and first and last publication time.
+    """
+    fc = read_table(spark, tables_dir, "fcst_export")
+    keys = ["sku", "dmd_group", "loc", "start_ts"]
+    return (
+        fc.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.countDistinct("qty").alias("quantities"),
+            F.sum("qty").cast(schemas.CASES_SUM).alias("cases"),
+            F.min("published_at").alias("first_published"),
+            F.max("published_at").alias("last_published"),
+        )
+        .where(F.col("row_count") > 1)
+    )
