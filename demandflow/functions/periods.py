@@ -86,3 +86,20 @@ def in_period(ts: Column, n: int, start: dt.date = REPORT_START, bounds: str = C
 def parse_bound(text: Column) -> Column:
     """Boundary text ``MM/DD/YYYY`` as a date."""
     return F.to_date(text, BOUND_FORMAT)
+
+
+def month_calendar(spark, start: dt.date = REPORT_START, months: int = REPORT_MONTHS):
+    """The horizon as a calendar DataFrame: ``period, period_start, period_end`` (dates).
+
+    Built with ``sequence`` and ``posexplode`` so it can feed the generic
+    calendar jobs; period n runs from b(n-1) to b(n).
+    """
+    from pyspark.sql import functions as F
+
+    first = F.lit(start.isoformat()).cast("date")
+    starts = F.sequence(first, F.add_months(first, months - 1), F.expr("INTERVAL 1 MONTH"))
+    return spark.range(1).select(F.posexplode(starts).alias("i", "period_start")).select(
+        (F.col("i") + 1).cast("int").alias("period"),
+        "period_start",
+        F.add_months(F.col("period_start"), 1).alias("period_end"),
+    )

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from demandflow.functions import periods as P
 from demandflow.operators import matrix as M
 from demandflow.operators.networks import match_terms
+from demandflow.operators.pricing import priced_totals
 from demandflow.plans.demand import boundary_overlap_demand
 from demandflow.sources.tables import read_table
 from tests.builders import items_df, networks_df
@@ -103,3 +104,21 @@ def test_matrix_equals_brute_force(spark, forecast, weights, bounds):
         for r in M.sku_matrix(export_df(spark, forecast), items_df(spark, items), bounds=bounds).collect()
     }
     assert got == _brute_matrix(forecast, items, bounds)
+
+
+def test_calendar_path_with_months_equals_the_matrix(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from demandflow.plans.calendars import calendar_demand
+    from tests.oracle import rows_of_spark
+
+    tables = os.path.join(data_root, "odd")
+    fc = read_table(spark, tables, "fcst_export")
+    items = M.described_items(read_table(spark, tables, "item_master"))
+    cal = P.month_calendar(spark).withColumn("calendar", F.lit("months"))
+    bounds = [r["period_start"] for r in cal.orderBy("period").collect()]
+    assert [b.isoformat() for b in bounds[:2]] == ["2016-01-01", "2016-02-01"] and len(bounds) == 24
+    via_calendar = calendar_demand(fc, items, cal).select("sku", "period", "lbs")
+    via_matrix = priced_totals(M.period_case_sums_long(fc), items.select("sku", "case_weight"), ["period"], ["qty"],
+                                 lbs_names=["lbs"]).select("sku", F.col("period").cast("int"), "lbs")
+    assert rows_of_spark(via_calendar) == rows_of_spark(via_matrix)
