@@ -122,3 +122,13 @@ def test_calendar_path_with_months_equals_the_matrix(spark, data_root):
     via_matrix = priced_totals(M.period_case_sums_long(fc), items.select("sku", "case_weight"), ["period"], ["qty"],
                                  lbs_names=["lbs"]).select("sku", F.col("period").cast("int"), "lbs")
     assert rows_of_spark(via_calendar) == rows_of_spark(via_matrix)
+
+
+def test_merged_monthly_totals_equal_the_single_pass_report(spark, data_root):
+    from demandflow.plans.demand import default_network_report, period_totals_merge
+    from tests.oracle import rows_of_spark
+
+    tables = os.path.join(data_root, "odd")
+    merged = period_totals_merge(spark, tables)
+    report = default_network_report(spark, tables).drop("row_index")
+    assert rows_of_spark(merged) == rows_of_spark(report)
