@@ -132,3 +132,18 @@ def test_merged_monthly_totals_equal_the_single_pass_report(spark, data_root):
     merged = period_totals_merge(spark, tables)
     report = default_network_report(spark, tables).drop("row_index")
     assert rows_of_spark(merged) == rows_of_spark(report)
+
+
+@settings(max_examples=10, deadline=None)
+@given(keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), min_size=1, max_size=40),
+       buckets=st.integers(1, 6))
+def test_numbers_are_one_to_n_in_key_order_for_any_bucketing(spark, keys, buckets):
+    from pyspark.sql import functions as F
+
+    from demandflow.operators.numbering import number_rows
+
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int").repartition(3)
+    rows = sorted(number_rows(df, [F.col("k").asc_nulls_last()], buckets=buckets).collect(), key=lambda r: r["rn"])
+    assert [r["rn"] for r in rows] == list(range(1, len(keys) + 1))
+    order = [(r["k"] is None, r["k"] or "") for r in rows]
+    assert order == sorted(order)
