@@ -52,7 +52,8 @@ def month_case_sums(forecast: DataFrame, start: dt.date = P.REPORT_START, months
     ).agg(F.sum("qty").alias("qty"))
 
 
-def _periods_of(p, b, months: int, bounds: str):
+def periods_of_month(p, b, months: int = P.REPORT_MONTHS, bounds: str = P.CLOSED):
+    """Periods (1..months) that a month index ``p`` with boundary flag ``b`` counts in."""
     both = F.array(p - 1, p) if bounds == P.CLOSED else F.array(p)
     return F.filter(F.when(b, both).otherwise(F.array(p)), lambda n: (n >= 1) & (n <= months))
 
@@ -90,7 +91,7 @@ def period_case_sums_long(forecast: DataFrame, start: dt.date = P.REPORT_START,
     """One row per code and period holding a row: ``sku, period, qty`` (summed cases)."""
     base = month_case_sums(forecast, start, months, bounds)
     return (
-        base.select("sku", "qty", F.explode(_periods_of(F.col("p"), F.col("b"), months, bounds)).alias("period"))
+        base.select("sku", "qty", F.explode(periods_of_month(F.col("p"), F.col("b"), months, bounds)).alias("period"))
         .groupBy("sku", "period")
         .agg(F.sum("qty").alias("qty"))
     )

@@ -32,10 +32,7 @@ def _period_sums_by(forecast: DataFrame, extra: list[str], aggs: dict) -> DataFr
     base = rows.groupBy("sku", *extra, P.month_index(ts).alias("p"), P.at_month_start(ts).alias("b")).agg(
         *[expr.alias(name) for name, expr in aggs.items()]
     )
-    periods = F.filter(
-        F.when(F.col("b"), F.array(F.col("p") - 1, F.col("p"))).otherwise(F.array(F.col("p"))),
-        lambda n: (n >= 1) & (n <= P.REPORT_MONTHS),
-    )
+    periods = M.periods_of_month(F.col("p"), F.col("b"))
     spread = base.select("sku", *extra, *aggs, F.explode(periods).alias("period"))
     return spread.groupBy("sku", *extra, "period").agg(*[F.sum(c).alias(c) for c in aggs])
 
