@@ -1,7 +1,7 @@
 """The demand matrix: forecast pounds per network, SKU and monthly period.
 
-The original report sent one query per month and merged 24 two-column results
-on SKU.  Here one scan of the forecast feed computes every period at once:
+One scan of the forecast feed computes every period at once, instead of one
+query per month whose results are then merged on SKU:
 
 1. keep rows inside the horizon (the bound is on ``start_ts`` itself, so it
    is pushed into the Parquet scan) and with a non-null code;
@@ -150,8 +150,8 @@ def single_period_totals(forecast: DataFrame, items: DataFrame, lower: dt.dateti
 def merge_period_frames(frames: list[DataFrame], key: str = "sku") -> DataFrame:
     """Full outer merge of single-period frames ``(key, month_n)`` on ``key``.
 
-    Kept for parity with the original report, which widened its monthly
-    results this way; the single-pass matrix above is the fast form.  Frames
+    This is the report widened from separate monthly totals; the single-pass
+    matrix above is the fast form of the same result.  Frames
     are merged pairwise in a balanced tree, so the plan is log2(n) joins deep
     instead of n.
     """

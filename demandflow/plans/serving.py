@@ -5,7 +5,7 @@
 * :func:`refresh_forecast` replaces the serving forecast table with the
   numbered monthly rollup of the import feed;
 * :func:`serving_run` does both, items first, routing each input to its
-  target by width as the original loader did.
+  target by width: input wider than seven columns is item rows.
 
 Targets are Parquet folders; the audit table gets one row per written row.
 """

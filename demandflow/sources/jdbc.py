@@ -1,8 +1,7 @@
 """Relational sources and targets over Spark's JDBC data source.
 
-The original jobs sent whole SQL statements to the planning database and
-fetched every row on one client.  Here a statement becomes a DataFrame that
-Spark reads in parallel: given a numeric or date column and its bounds, the
+A SQL statement on the planning database becomes a DataFrame that Spark
+reads in parallel instead of on one client: given a numeric or date column and its bounds, the
 query is wrapped as a derived table and split into ``num_partitions`` range
 reads, each fetched by its own task.
 """
