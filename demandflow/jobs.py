@@ -42,6 +42,7 @@ JOBS = {
     "duplicate_item_keys": items.duplicate_item_keys,
     "items_without_forecast": items.items_without_forecast,
     "catalog_rank": items.catalog_rank,
+    "catalog_new_items": items.catalog_new_items,
     "orphan_forecasts": quality.orphan_forecasts,
     "item_quality_report": quality.item_quality_report,
     "forecast_quality_report": quality.forecast_quality_report,

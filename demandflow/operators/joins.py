@@ -26,6 +26,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandflow.session import materialize, new_run_dir
+
 SAMPLE_FRACTION = 0.01
 # A key is hot when it holds at least this share of the sampled rows.
 HOT_SHARE = 0.002
@@ -51,36 +53,25 @@ def hot_keys(fact: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, hot_s
     )
 
 
-# Dimension sides up to this many rows are broadcast instead of salted.
-BROADCAST_ROWS = 500_000
+# Null keys of a left join match nothing; they spread over this many salts.
+NULL_SPLITS = 1024
 
 
-def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None,
-              broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` without a task per hot key.
 
-    A dimension side of at most ``broadcast_rows`` rows (counted first) is
-    broadcast, so the fact side is never shuffled; a larger one is joined with
-    hot keys salted.  ``how`` is ``inner`` or ``left`` (every fact row kept).
-    The output has the fact columns followed by the other dimension columns,
-    as ``join(on=key)``.
+    The hot keys are written once and read by both sides, so the salts agree.
+    Spark broadcasts the dimension side when its own estimate says it is
+    small.  ``how`` is ``inner`` or ``left`` (every fact row kept).  The output
+    has the fact columns followed by the other dimension columns, as
+    ``join(on=key)``.
     """
-    if hot is None and broadcast_rows > 0 and dim.count() <= broadcast_rows:
-        return fact.join(F.broadcast(dim), key, how)
-    if hot is None:
-        hot = hot_keys(fact, key)
-    hot = F.broadcast(hot)
-    salted_fact = (
-        fact.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in fact.columns]),
-                       F.col("_splits")).cast("int")
-            ),
-        )
-        .drop("_splits")
-    )
+    spark = fact.sparkSession
+    hot = materialize(hot_keys(fact, key) if hot is None else hot, f"{new_run_dir(spark, 'hot_keys')}/keys")
+    hot = F.broadcast(hot)  # at most 1 / HOT_SHARE keys
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in fact.columns])
+    splits = F.when(F.col(key).isNull(), F.lit(NULL_SPLITS)).otherwise(F.coalesce("_splits", F.lit(1)))
+    salted_fact = fact.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, splits).cast("int")).drop("_splits")
     salted_dim = (
         dim.join(hot, key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))

@@ -147,18 +147,12 @@ def single_period_totals(forecast: DataFrame, items: DataFrame, lower: dt.dateti
     return priced_totals(sums, it, [], ["qty"], lbs_names=["lbs"])
 
 
-def merge_period_frames(frames: list[DataFrame], key: str = "sku") -> DataFrame:
-    """Full outer merge of single-period frames ``(key, month_n)`` on ``key``.
+def merge_period_totals(totals: DataFrame, months: int = P.REPORT_MONTHS) -> DataFrame:
+    """``sku, month_1..``: single-period totals ``(sku, period, lbs)`` merged to one row per code.
 
-    This is the report widened from separate monthly totals; the single-pass
-    matrix above is the fast form of the same result.  Frames
-    are merged pairwise in a balanced tree, so the plan is log2(n) joins deep
-    instead of n.
+    Each code has at most one total per period, so one grouped maximum per
+    column does what a full outer merge of the monthly tables would.
     """
-    level = list(frames)
-    while len(level) > 1:
-        nxt = [level[i].join(level[i + 1], key, "full_outer") for i in range(0, len(level) - 1, 2)]
-        if len(level) % 2:
-            nxt.append(level[-1])
-        level = nxt
-    return level[0]
+    return totals.groupBy("sku").agg(
+        *[F.max(F.when(F.col("period") == n, F.col("lbs"))).alias(f"month_{n}") for n in range(1, months + 1)]
+    )

@@ -97,8 +97,3 @@ def match_labels(items: DataFrame, networks: DataFrame, default_label: str = DEF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def labels_of(networks: DataFrame, default_label: str = DEFAULT_LABEL) -> DataFrame:
-    """Distinct report labels of a term list."""
-    return network_labels(networks, default_label).select(F.col("label").alias("network")).distinct()

@@ -34,14 +34,10 @@ ROWS_PER_BUCKET = 2_000_000
 
 
 def _bucket_count(staged: DataFrame, buckets: int | None) -> int:
-    """One bucket per core, more when that would exceed ROWS_PER_BUCKET rows; at most the shuffle partitions."""
+    """One bucket per core, more when that would exceed ROWS_PER_BUCKET rows."""
     if buckets:
         return buckets
-    spark = staged.sparkSession
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    rows = staged.count()
-    return max(1, min(limit, max(cores, -(-rows // ROWS_PER_BUCKET))))
+    return max(staged.sparkSession.sparkContext.defaultParallelism, -(-staged.count() // ROWS_PER_BUCKET))
 
 
 def _positions(staged: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], weight: str | None,

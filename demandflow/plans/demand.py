@@ -228,12 +228,7 @@ def period_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = M.period_case_sums_long(fc)
     it = M.described_items(items).select("sku", "case_weight")
     long = priced_totals(sums, it, ["period"], ["qty"], lbs_names=["lbs"])
-    long = materialize(long, f"{new_run_dir(spark, 'period_totals_merge')}/long")
-    frames = [
-        long.where(F.col("period") == n).select("sku", F.col("lbs").alias(f"month_{n}"))
-        for n in range(1, P.REPORT_MONTHS + 1)
-    ]
-    return M.merge_period_frames(frames).select("sku", *MONTHS)
+    return M.merge_period_totals(long).select("sku", *MONTHS)
 
 
 def boundary_overlap_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ join, so hot codes never reach a join or a final aggregate as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow import schemas
@@ -63,17 +63,33 @@ def late_forecast_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(late_lbs).cast(schemas.LBS_SUM).alias("late_lbs"),
         F.sum("late_n").cast("bigint").alias("late_rows"),
     )
-    share = F.when(F.col("lbs") != 0, F.col("late_lbs").cast("double") / F.col("lbs").cast("double"))
+    late_part = F.when(F.col("late_rows") == 0, F.lit(0.0)).otherwise(F.col("late_lbs").cast("double"))
+    share = F.when(F.col("lbs") != 0, late_part / F.col("lbs").cast("double"))
     return out.select("network", "period", "lbs", "late_lbs", "late_rows", share.alias("late_share"))
 
 
 def sku_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per described SKU and period with rows: pounds, the previous period's pounds and the change."""
+    """Per described SKU and period: pounds, the previous period's pounds and the change.
+
+    A period without rows counts as zero pounds, so a SKU that starts or stops
+    shows its full jump; periods in which neither month has rows are left out.
+    The first period has no previous one.
+    """
     fc = read_table(spark, tables_dir, "fcst_export")
     items = M.described_items(read_table(spark, tables_dir, "item_master")).select("sku", "case_weight")
     long = priced_totals(M.period_case_sums_long(fc), items, ["period"], ["qty"], lbs_names=["lbs"])
-    prev = long.select("sku", (F.col("period") + 1).alias("period"), F.col("lbs").alias("prev_lbs"))
-    joined = long.join(prev, ["sku", "period"], "left")
+    # Each total counts in its own period and as the previous one of the next.
+    own = F.struct(F.col("period").alias("period"), F.lit(True).alias("own"))
+    following = F.struct((F.col("period") + 1).alias("period"), F.lit(False).alias("own"))
+    both = long.select("sku", "lbs", F.explode(F.array(own, following)).alias("at")).where(F.col("at.period") <= P.REPORT_MONTHS)
+    is_own = F.col("at.own")
+
+    def total(when: Column) -> Column:
+        return F.when(F.count_if(when) == 0, F.lit(0)).otherwise(F.max(F.when(when, F.col("lbs")))).cast(schemas.LBS_SUM)
+
+    joined = both.groupBy("sku", F.col("at.period").alias("period")).agg(
+        total(is_own).alias("lbs"), total(~is_own).alias("prev_lbs")
+    ).withColumn("prev_lbs", F.when(F.col("period") > 1, F.col("prev_lbs")))
     # DECIMAL(37,8) operands keep the difference at scale 8 (DECIMAL(38,8)).
     change = (F.col("lbs").cast("decimal(37,8)") - F.col("prev_lbs").cast("decimal(37,8)")).cast(schemas.LBS_SUM)
     return joined.select("sku", F.col("period").cast("int").alias("period"), "lbs", "prev_lbs", change.alias("change"))

@@ -91,3 +91,9 @@ def catalog_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = read_table(spark, tables_dir, "item_catalog")
     ranked = rank_rows(catalog, ["item"], out_col="rn")
     return ranked.select(F.col("rn").cast("int"), *catalog.columns)
+
+
+def catalog_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alternative-catalog rows, at every level, whose item code never reached the serving item table."""
+    served = key_set(read_table(spark, tables_dir, "sku_serving"), "sku")
+    return rows_with_new_keys(read_table(spark, tables_dir, "item_catalog"), served, "item")

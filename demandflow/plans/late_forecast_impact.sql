@@ -20,5 +20,5 @@ cells AS (
 )
 SELECT network, CAST(period AS INTEGER) AS period, CAST(lbs AS DECIMAL(38,8)) AS lbs,
        CAST(late_lbs AS DECIMAL(38,8)) AS late_lbs, CAST(late_rows AS BIGINT) AS late_rows,
-       CASE WHEN lbs <> 0 THEN CAST(CAST(late_lbs AS DOUBLE) / CAST(lbs AS DOUBLE) AS DOUBLE) END AS late_share
+       CASE WHEN lbs <> 0 AND late_rows = 0 THEN 0.0 WHEN lbs <> 0 THEN CAST(CAST(late_lbs AS DOUBLE) / CAST(lbs AS DOUBLE) AS DOUBLE) END AS late_share
 FROM agg

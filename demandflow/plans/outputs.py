@@ -2,48 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.plans.quality import tag_forecast_rows
-from demandflow.session import new_run_dir
+from demandflow.session import new_run_dir, work_root
 from demandflow.sinks.landing import land_forecast
 from demandflow.sources.tables import read_table
 
 
-def write_validation(tagged: DataFrame, usable_path: str, quarantine_path: str) -> DataFrame:
-    """Split tagged rows: null reason to the usable table, the rest with reason to quarantine.
+def write_validation(tagged: DataFrame, out_dir: str) -> DataFrame:
+    """Write tagged rows once, split into the folders ``status=usable`` and ``status=quarantine``.
 
-    The tagged rows are computed once and kept (memory, then disk) for the two
-    writes, so both tables come from the same computation; returns both
-    tables read back.
+    Rows with a reason are quarantined with it.  Returns all rows read back.
     """
-    spark = tagged.sparkSession
-    cols = [c for c in tagged.columns if c != "reason"]
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(usable_path)
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
-    usable = spark.read.schema(tagged.select(*cols).schema).parquet(usable_path).withColumn(
-        "reason", F.lit(None).cast("string")
-    )
-    quarantined = spark.read.schema(tagged.schema).parquet(quarantine_path)
-    return usable.unionByName(quarantined)
+    status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(out_dir).select(*tagged.columns)
 
 
 def forecast_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag export rows usable or quarantined and write both tables; returns all rows with reason."""
+    """Tag export rows usable or quarantined and write both parts; returns all rows with reason."""
     out_dir = out_dir or new_run_dir(spark, "forecast_validation")
     tagged = tag_forecast_rows(read_table(spark, tables_dir, "fcst_export"), read_table(spark, tables_dir, "item_master"))
-    return write_validation(tagged, f"{out_dir}/usable", f"{out_dir}/quarantine")
+    return write_validation(tagged, out_dir)
 
 
 def forecast_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the export feed partitioned by bucket year and month; returns the landed rows."""
-    out_dir = out_dir or f"{new_run_dir(spark, 'forecast_landing')}/fcst_export"
+    """Land the export feed partitioned by bucket year and month; returns the landed rows.
+
+    Without ``out_dir`` each tables folder has one landing folder in the work
+    area, which every run replaces.
+    """
+    feed = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
+    out_dir = out_dir or f"{work_root(spark)}/demandflow/forecast_landing/{feed}"
     landed = land_forecast(read_table(spark, tables_dir, "fcst_export"), out_dir)
     return landed.select(*[f.name for f in schemas.FCST_EXPORT.fields], "cal_year", "cal_month")

@@ -34,11 +34,6 @@ def tag_forecast_rows(forecast: DataFrame, items: DataFrame, hot: DataFrame | No
     return joined.select(*cols, reason.alias("reason"))
 
 
-def forecast_validation_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export forecast rows tagged usable (null reason) or quarantined (with reason)."""
-    return tag_forecast_rows(read_table(spark, tables_dir, "fcst_export"), read_table(spark, tables_dir, "item_master"))
-
-
 def orphan_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: forecast codes with no item master row, with rows, cases and date span."""
     keys = key_set(read_table(spark, tables_dir, "item_master"), "sku")

@@ -41,8 +41,7 @@ def numbered_rollup(forecast: DataFrame, items: DataFrame, stage_dir: str | None
 
 def sync_items(items: DataFrame, item_target: str, audit_path: str | None = None) -> LoadResult:
     """Append item rows with new codes to the serving item table."""
-    stage = new_run_dir(items.sparkSession, "item_sync")
-    return append_new_rows(items, item_target, stage, audit_path)
+    return append_new_rows(items, item_target, audit_path)
 
 
 def refresh_forecast(forecast: DataFrame, items: DataFrame, forecast_target: str,
@@ -58,13 +57,9 @@ def serving_run(items: DataFrame, forecast: DataFrame, item_target: str, forecas
     """Item sync, then forecast refresh, each routed by width; one result row per target."""
     spark = items.sparkSession
     stage = new_run_dir(spark, "serving_run")
-    results = [routed_load(items, item_target, forecast_target, f"{stage}/items", audit_path)]
+    results = [routed_load(items, item_target, forecast_target, audit_path)]
     rollup = numbered_rollup(forecast, items, stage_dir=f"{stage}/numbering")
-    results.append(routed_load(rollup, item_target, forecast_target, f"{stage}/forecast", audit_path))
+    results.append(routed_load(rollup, item_target, forecast_target, audit_path))
     return spark.createDataFrame(
         [(r.target, r.rows_before, r.rows_written, r.rows_after) for r in results], RESULT_SCHEMA
     )
-
-
-def read_serving(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

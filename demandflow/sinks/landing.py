@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Target rows per landed file; a busy month is split over several files.
+# Most rows in a landed file.
 ROWS_PER_FILE = 5_000_000
 
 
@@ -22,17 +20,15 @@ def with_bucket_month(forecast: DataFrame) -> DataFrame:
 def land_forecast(forecast: DataFrame, out_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write the feed partitioned by ``cal_year``/``cal_month``, replacing the folder.
 
-    Rows are spread over ``files`` hash slices per month so that a busy month
-    is written by several tasks and no file grows without bound.  Returns the
-    landed rows read back with the declared schema.
+    Spark balances the months over tasks, splitting busy ones, and no file
+    gets more than ``rows_per_file`` rows.  Returns the landed rows read back
+    with the declared schema.
     """
-    rows = with_bucket_month(forecast)
-    total = forecast.count()
-    files = max(1, math.ceil(total / max(1, rows_per_file)))
-    slice_col = F.pmod(F.xxhash64(*forecast.columns), F.lit(files))
     (
-        rows.repartition("cal_year", "cal_month", slice_col)
+        with_bucket_month(forecast)
+        .hint("rebalance", "cal_year", "cal_month")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("cal_year", "cal_month")
         .parquet(out_dir)
     )

@@ -5,12 +5,16 @@ come from one computation, and a stopped run never leaves a half-computed
 result in the target:
 
 * **append** (item sync): the target's key set is read afresh, new rows are
-  found with a null-safe anti join and written once to a staging folder, then
-  appended.  Rerunning after a stop appends only codes that are still missing.
+  found with a null-safe anti join and written, with their audit rows, to
+  staging folders beside the target and the audit table.  Their files are then
+  renamed into place.  A load that was stopped in between is finished by the
+  next one before it reads the keys, so rows and audit always arrive together.
 * **replace** (forecast refresh): the new rows are written complete into a
   hidden staging folder beside the target, checked to be non-empty, and then
   swapped in by renaming folders.  Until the swap the old rows stay in place;
-  the previous version is kept beside the target for rollback.
+  the previous version is kept beside the target for rollback.  A run that
+  finds the target missing, because the one before stopped inside the swap,
+  first puts the previous version back.
 
 Values bind to the target by position (:func:`conform_to_target`).
 """
@@ -18,6 +22,7 @@ Values bind to the target by position (:func:`conform_to_target`).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,32 +84,114 @@ def forecast_audit(rows: DataFrame, target_name: str = FORECAST_TARGET) -> DataF
     )
 
 
-def append_audit(audit: DataFrame, audit_path: str | None) -> None:
+def incoming_dir(path: str) -> str:
+    """Hidden staging folder beside a table (same file system, ignored by readers)."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/.{name}.incoming"
+
+
+def publish_files(spark: SparkSession, staged_dir: str, target_dir: str, tag: str) -> int:
+    """Rename staged data files into ``target_dir``; returns how many.
+
+    A file keeps its own name after ``tag``, so finishing a load that stopped
+    part-way moves exactly the files that are still staged.
+    """
+    fs, staged = hadoop_fs(spark, staged_dir)
+    _, target = hadoop_fs(spark, target_dir)
+    files = [st.getPath() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-")]
+    if files:
+        fs.mkdirs(target)
+    for src in files:
+        _, dst = hadoop_fs(spark, f"{target_dir}/part-{tag}-{src.getName().removeprefix('part-')}")
+        if not fs.rename(src, dst):
+            raise OSError(f"could not publish {src} to {dst}")
+    return len(files)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, marker = hadoop_fs(spark, path)
+    fs.create(marker, True).close()
+
+
+def stage_load(rows: DataFrame, audit_of: Callable[[DataFrame], DataFrame], target_path: str, audit_path: str | None,
+               load: str) -> DataFrame:
+    """Write a load's rows and audit rows to staging, complete before anything is published."""
+    rows_dir = f"{incoming_dir(target_path)}/{load}"
+    staged = materialize(rows, rows_dir)
+    if audit_path:
+        audit_of(staged).write.mode("overwrite").parquet(f"{incoming_dir(audit_path)}/{load}")
+    _mark(rows.sparkSession, f"{rows_dir}/_READY")
+    return staged
+
+
+def publish_load(spark: SparkSession, target_path: str, audit_path: str | None, load: str) -> None:
+    """Move a staged load into the target and the audit table; safe to repeat after a stop."""
+    rows_dir = f"{incoming_dir(target_path)}/{load}"
+    publish_files(spark, rows_dir, target_path, load)
     if audit_path:
-        audit.write.mode("append").parquet(audit_path)
+        publish_files(spark, f"{incoming_dir(audit_path)}/{load}", audit_path, load)
+    _mark(spark, f"{rows_dir}/_DONE")
 
 
-def append_new_rows(source: DataFrame, target_path: str, stage_dir: str, audit_path: str | None = None,
+def finish_loads(spark: SparkSession, target_path: str, audit_path: str | None) -> None:
+    """Publish what earlier appends staged completely but did not finish publishing."""
+    folder = incoming_dir(target_path)
+    if not path_exists(spark, folder):
+        return
+    fs, path = hadoop_fs(spark, folder)
+    for load in sorted(st.getPath().getName() for st in fs.listStatus(path)):
+        if load.startswith("load-") and path_exists(spark, f"{folder}/{load}/_READY") and not path_exists(spark, f"{folder}/{load}/_DONE"):
+            publish_load(spark, target_path, audit_path, load)
+
+
+def append_new_rows(source: DataFrame, target_path: str, audit_path: str | None = None,
                     target_name: str = ITEM_TARGET, key: str | None = None) -> LoadResult:
     """Append the source rows whose key the target lacks; never update or delete.
 
-    The target's keys are read afresh on every call.  Source values bind to
-    the target's columns by position.
+    The target's keys are read afresh on every call, after any stopped load
+    was finished.  Source values bind to the target's columns by position.
     """
     spark = source.sparkSession
+    finish_loads(spark, target_path, audit_path)
     target = read_target(spark, target_path)
     key = key or target.columns[0]
     before = target.count()
-    conformed = conform_to_target(source, target.schema)
-    new_rows = rows_with_new_keys(conformed, key_set(target, key), key)
-    staged = materialize(new_rows, f"{stage_dir}/new_rows")
-    written = staged.count()
+    new_rows = rows_with_new_keys(conform_to_target(source, target.schema), key_set(target, key), key)
+    load = f"load-{uuid.uuid4().hex}"
+    written = stage_load(new_rows, lambda rows: item_audit(rows, target_name), target_path, audit_path, load).count()
     if written:
-        staged.write.mode("append").parquet(target_path)
-        append_audit(item_audit(staged, target_name), audit_path)
+        publish_load(spark, target_path, audit_path, load)
+    else:
+        _mark(spark, f"{incoming_dir(target_path)}/{load}/_DONE")
     return LoadResult(target_name, before, written, before + written)
 
 
+def restore_target(spark: SparkSession, target_path: str) -> None:
+    """Put the newest previous version back if a stop inside a swap left no target."""
+    if path_exists(spark, target_path):
+        return
+    parent, name = target_path.rstrip("/").rsplit("/", 1)
+    if not path_exists(spark, parent):
+        return
+    fs, folder = hadoop_fs(spark, parent)
+    kept = [st for st in fs.listStatus(folder) if st.getPath().getName().startswith(f".{name}.previous-")]
+    if kept:
+        newest = max(kept, key=lambda st: st.getModificationTime()).getPath()
+        if not fs.rename(newest, hadoop_fs(spark, target_path)[1]):
+            raise OSError(f"could not restore {target_path} from {newest}")
+
+
+def finish_audit(spark: SparkSession, target_path: str, audit_path: str | None) -> None:
+    """Publish audit rows of swaps that took place but stopped before their audit did."""
+    if not audit_path or not path_exists(spark, incoming_dir(audit_path)):
+        return
+    parent, name = target_path.rstrip("/").rsplit("/", 1)
+    fs, folder = hadoop_fs(spark, incoming_dir(audit_path))
+    for swap in sorted(st.getPath().getName() for st in fs.listStatus(folder)):
+        if swap.startswith("swap-") and path_exists(spark, f"{parent}/.{name}.previous-{swap.removeprefix('swap-')}"):
+            publish_files(spark, f"{incoming_dir(audit_path)}/{swap}", audit_path, swap)
+
+
 def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = None,
                   target_name: str = FORECAST_TARGET, allow_empty: bool = False) -> LoadResult:
     """Replace every row of the target with ``rows`` (bound by position), staged.
@@ -113,6 +200,8 @@ def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = No
     unless ``allow_empty``.
     """
     spark = rows.sparkSession
+    restore_target(spark, target_path)
+    finish_audit(spark, target_path, audit_path)
     exists = path_exists(spark, target_path)
     before = read_target(spark, target_path).count() if exists else 0
     if exists:
@@ -124,6 +213,8 @@ def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = No
     written = staged.count()
     if written == 0 and not allow_empty:
         raise EmptyInputError(f"refusing to replace {target_name} with no rows; the target is kept")
+    if audit_path:
+        forecast_audit(staged).write.mode("overwrite").parquet(f"{incoming_dir(audit_path)}/swap-{run}")
     if exists:
         _swap(spark, staging, target_path, f"{parent}/.{name}.previous-{run}")
     else:
@@ -131,8 +222,8 @@ def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = No
         _, dst = hadoop_fs(spark, target_path)
         if not fs.rename(src, dst):
             raise OSError(f"could not publish {staging} as {target_path}")
-    if written:
-        append_audit(forecast_audit(read_target(spark, target_path)), audit_path)
+    if audit_path:
+        publish_files(spark, f"{incoming_dir(audit_path)}/swap-{run}", audit_path, f"swap-{run}")
     return LoadResult(target_name, before, written, written)
 
 
@@ -148,9 +239,9 @@ def _swap(spark: SparkSession, staging: str, target: str, previous: str) -> None
         raise OSError(f"could not publish {staging}; the previous {target} was restored")
 
 
-def routed_load(rows: DataFrame, item_target: str, forecast_target: str, stage_dir: str,
+def routed_load(rows: DataFrame, item_target: str, forecast_target: str,
                 audit_path: str | None = None) -> LoadResult:
     """Load by width: more than seven columns append to the item table, else replace the rollup."""
     if len(rows.columns) > ROUTING_WIDTH:
-        return append_new_rows(rows, item_target, stage_dir, audit_path, ITEM_TARGET)
+        return append_new_rows(rows, item_target, audit_path, ITEM_TARGET)
     return replace_table(rows, forecast_target, audit_path, FORECAST_TARGET)

@@ -5,9 +5,9 @@ A report's text is an unnamed 0-based index column, ``SKU`` and ``Month 1`` ..
 missing values, and numbers in plain decimal notation.  Lines are formatted as
 text inside Spark (so no CSV writer option can trim a padded code or switch a
 number to exponent form) and written as a folder of part files named by the
-label; the part files hold consecutive index ranges in name order, so their
-concatenation is the report, and a network without rows still gets a
-header-only report.
+label.  Part files hold consecutive index ranges in name order and each starts
+with the header, so any CSV reader that expects one reads the folder whole; a
+network without rows still gets a header-only report.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandflow import schemas
 
@@ -41,30 +40,27 @@ def csv_field(col) -> F.Column:
 
 
 def report_file_name(label: str) -> str:
-    """File name of a label's report; path separators cannot be part of a name."""
-    return label.replace("/", "_").replace(":", "_") + ".csv"
+    """File name of a label's report; characters that a name cannot hold are percent-encoded."""
+    return label.replace("%", "%25").replace("/", "%2F").replace(":", "%3A") + ".csv"
 
 
-def report_lines(matrix: DataFrame, labels: list[str], months: int = 24) -> DataFrame:
-    """``network, row_index, line``: the header (row_index -1) and one line per matrix row."""
-    spark = matrix.sparkSession
-    cells = [F.coalesce(F.col(m).cast("string"), F.lit("")) for m in schemas.month_columns(months)]
-    body = matrix.select(
+def plain_number(col: F.Column) -> F.Column:
+    """A sum of pounds in plain decimal notation, whatever its size and the session's settings."""
+    return F.coalesce(F.call_function("format_number", col.cast(schemas.LBS_SUM), F.lit("0.00000000")), F.lit(""))
+
+
+def report_lines(matrix: DataFrame, months: int = 24) -> DataFrame:
+    """``network, row_index, line``: one line per matrix row."""
+    cells = [plain_number(F.col(m)) for m in schemas.month_columns(months)]
+    return matrix.select(
         "network",
         "row_index",
         F.concat_ws(",", F.col("row_index").cast("string"), csv_field(F.col("sku")), *cells).alias("line"),
     )
-    schema = T.StructType([
-        T.StructField("network", T.StringType()),
-        T.StructField("row_index", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ])
-    headers = spark.createDataFrame([(label, -1, header_line(months)) for label in labels], schema)
-    return body.unionByName(headers)
 
 
 def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_dir: str, months: int = 24,
-                  single_file: bool = False) -> dict[str, str]:
+                  single_file: bool = False, lines_per_file: int = LINES_PER_FILE) -> dict[str, str]:
     """Write one report per label under ``report_dir``, replacing earlier ones.
 
     ``matrix`` has ``network, row_index, sku, month_1..``; ``labels`` lists every
@@ -75,19 +71,21 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
     report path.
     """
     spark = matrix.sparkSession
-    lines = report_lines(matrix, labels, months)
+    lines = report_lines(matrix, months)
     # Staged by label, so each report's write reads only its own partition.
     staged_path = f"{stage_dir}/report_lines"
     lines.write.mode("overwrite").partitionBy("network").parquet(staged_path)
     staged = spark.read.schema(lines.schema).parquet(staged_path)
     sizes = {r["network"]: r["n"] for r in staged.groupBy("network").agg(F.count(F.lit(1)).alias("n")).collect()}
+
     def write_one(label: str) -> tuple[str, str]:
-        rows = staged.where(F.col("network") == F.lit(label))
-        parts = 1 if single_file else max(1, math.ceil(sizes.get(label, 1) / LINES_PER_FILE))
-        if parts == 1:
-            ordered = rows.coalesce(1).sortWithinPartitions("row_index")
-        else:
-            ordered = rows.repartitionByRange(parts, "row_index").sortWithinPartitions("row_index")
+        parts = 1 if single_file else max(1, math.ceil(sizes.get(label, 1) / lines_per_file))
+        part = F.lit(0) if single_file else F.floor(F.col("row_index") / lines_per_file).cast("int")
+        body = staged.where(F.col("network") == F.lit(label)).select(part.alias("part"), "row_index", "line")
+        headers = spark.range(parts).select(
+            F.col("id").cast("int").alias("part"), F.lit(-1).cast("long").alias("row_index"), F.lit(header_line(months)).alias("line")
+        )
+        ordered = body.union(headers).repartitionById(parts, F.col("part")).sortWithinPartitions("row_index")
         path = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
         if not single_file:
             ordered.select("line").write.mode("overwrite").text(path)
@@ -124,12 +122,14 @@ def read_report_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Lines of written reports: ``network, file, line_no, line`` (header is line 0).
 
     The line number is read from each line's own index field, so the result
-    does not depend on how the part files are split into read tasks.
+    does not depend on how the part files are split into read tasks.  The
+    header, which every part file repeats, is returned once.
     """
     frames = []
     for label, path in paths.items():
-        text = spark.read.text(path)
         first = F.substring_index(F.col("value"), ",", 1)
+        text = spark.read.text(path)
+        text = text.where(first != "").union(text.where(first == "").distinct())
         frames.append(
             text.select(
                 F.lit(label).alias("network"),

@@ -1,16 +1,18 @@
 """Streams that keep the demand matrix and the monthly rollup current.
 
 The stream keeps summed cases per code and period (per code and calendar month
-for the rollup) as its state.  After each micro-batch the complete state is
-written as a snapshot; the report is that snapshot joined to the static item
-master, so pounds always use the current case weights.  A replayed batch
-rewrites the same snapshot, so each row counts once across restarts.
+for the rollup) as its state.  Each micro-batch writes the new sums of the keys
+it changed to a folder of its own; the current sums are each key's newest.  The
+report joins them to the static item master, so pounds always use the current
+case weights.  A replayed batch finds its folder written and leaves it, so each
+row counts once across restarts and a reader always finds complete sums.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandflow import schemas
 from demandflow.functions import periods as P
@@ -25,25 +27,35 @@ from demandflow.streaming.runner import run_to_end, start_batches
 QTY_COLS = [f"q_{n}" for n in range(1, P.REPORT_MONTHS + 1)]
 
 
-def _snapshot_writer(path: str):
+PERIOD_KEYS = ["sku"]
+MONTH_KEYS = ["sku", "cal_month", "cal_year"]
+
+
+def _changes_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        folder = f"{path}/batch={batch_id}"
+        if not path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(folder)
 
     return write
 
 
-def _read_sums(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The latest snapshot, or no rows (with the snapshot's schema) before the first batch."""
-    if path_exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path)
-    return spark.createDataFrame([], like.schema)
+def current_sums(spark: SparkSession, work_dir: str, keys: list[str], like: DataFrame) -> DataFrame:
+    """Each key's newest sums, with the columns of ``like``; no rows before the first batch."""
+    path = f"{work_dir}/sums"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    schema = T.StructType([*like.schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path)
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *[c for c in like.columns if c not in keys])).alias("newest"))
+    return newest.select(*keys, "newest.*").select(*like.columns)
 
 
 def stream_period_sums(forecast_stream: DataFrame, work_dir: str, available_now: bool = True):
     """Keep per-code period case sums of a forecast stream in ``work_dir/sums``."""
     sums = period_case_sums_single_pass(forecast_stream)
-    return start_batches(sums, _snapshot_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
-                         output_mode="complete", available_now=available_now)
+    return start_batches(sums, _changes_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
+                         output_mode="update", available_now=available_now)
 
 
 def matrix_from_sums(sums: DataFrame, items: DataFrame, networks: DataFrame) -> DataFrame:
@@ -61,15 +73,15 @@ def demand_matrix_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     work_dir = work_dir or new_run_dir(spark, "demand_matrix_stream")
     stream = stream_table(spark, single_file_glob(tables_dir, "fcst_export"), "fcst_export")
     run_to_end(stream_period_sums(stream, work_dir))
-    sums = _read_sums(spark, f"{work_dir}/sums", period_case_sums_single_pass(read_table(spark, tables_dir, "fcst_export")))
+    sums = current_sums(spark, work_dir, PERIOD_KEYS, period_case_sums_single_pass(read_table(spark, tables_dir, "fcst_export")))
     return matrix_from_sums(sums, read_table(spark, tables_dir, "item_master"), read_table(spark, tables_dir, "networks"))
 
 
 def stream_month_sums(forecast_stream: DataFrame, work_dir: str, available_now: bool = True):
     """Keep per-code monthly case sums of a forecast stream in ``work_dir/sums``."""
     sums = monthly_case_sums(forecast_stream)
-    return start_batches(sums, _snapshot_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
-                         output_mode="complete", available_now=available_now)
+    return start_batches(sums, _changes_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
+                         output_mode="update", available_now=available_now)
 
 
 def rollup_from_sums(sums: DataFrame, items: DataFrame) -> DataFrame:
@@ -83,5 +95,5 @@ def monthly_rollup_stream(spark: SparkSession, tables_dir: str, work_dir: str |
     work_dir = work_dir or new_run_dir(spark, "monthly_rollup_stream")
     stream = stream_table(spark, single_file_glob(tables_dir, "fcst_import"), "fcst_import")
     run_to_end(stream_month_sums(stream, work_dir))
-    sums = _read_sums(spark, f"{work_dir}/sums", monthly_case_sums(read_table(spark, tables_dir, "fcst_import")))
+    sums = current_sums(spark, work_dir, MONTH_KEYS, monthly_case_sums(read_table(spark, tables_dir, "fcst_import")))
     return rollup_from_sums(sums, read_table(spark, tables_dir, "item_master"))

@@ -6,21 +6,26 @@ so a restart compares against the same set.
 
 Each micro-batch is appended exactly once, even when a stop interrupts it:
 
-1. its new rows (and their audit rows) are written complete to a hidden
-   staging folder beside the target; a replay finds the finished staging
-   (Spark's ``_SUCCESS`` file) and reuses it instead of computing it again;
-2. each staged file is renamed into the target under a name that carries the
-   batch id; a replay skips the names that are already there;
+1. its new rows and their audit rows are written complete to hidden staging
+   folders beside the target and the audit table; a replay finds the finished
+   staging and reuses it instead of computing it again;
+2. the staged files are renamed into place; a replay moves only those that are
+   still staged;
 3. the batch is marked done.
+
+Staging is named by the stream's own id and the batch, so a second stream on
+the same target has its own batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
-from demandflow.session import hadoop_fs, materialize, path_exists
-from demandflow.sinks.loads import ITEM_TARGET, item_audit
+from demandflow.session import materialize, path_exists
+from demandflow.sinks.loads import incoming_dir, item_audit, publish_load, stage_load
 from demandflow.streaming.runner import start_batches
 
 
@@ -33,60 +38,29 @@ def initial_keys(spark: SparkSession, target_path: str, work_dir: str) -> DataFr
     return spark.read.parquet(saved)
 
 
-def incoming_dir(target_path: str) -> str:
-    """Hidden staging folder beside a target (same file system, ignored by readers)."""
-    parent, name = target_path.rstrip("/").rsplit("/", 1)
-    return f"{parent}/.{name}.incoming"
-
-
-def publish_files(spark: SparkSession, staged_dir: str, target_dir: str, tag: str) -> int:
-    """Rename the staged data files into ``target_dir`` as ``part-<tag>-<n>...``; skip those already there."""
-    fs, staged = hadoop_fs(spark, staged_dir)
-    _, target = hadoop_fs(spark, target_dir)
-    jvm = spark.sparkContext._jvm
-    files = sorted(
-        (st.getPath() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    if files and not fs.exists(target):
-        fs.mkdirs(target)
-    moved = 0
-    for i, src in enumerate(files):
-        suffix = src.getName().split(".", 1)[1] if "." in src.getName() else "parquet"
-        dst = jvm.org.apache.hadoop.fs.Path(target, f"part-{tag}-{i:05d}.{suffix}")
-        if fs.exists(dst):
-            continue
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {src} to {dst}")
-        moved += 1
-    return moved
+def stream_id(spark: SparkSession, work_dir: str) -> str:
+    """This stream's own id, made on its first start; another work folder is another stream."""
+    saved = f"{work_dir}/stream_id"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        materialize(spark.createDataFrame([(uuid.uuid4().hex,)], "id string"), saved)
+    return spark.read.parquet(saved).first()["id"]
 
 
 def append_handler(spark: SparkSession, target_path: str, work_dir: str, audit_path: str | None):
     target_schema = spark.read.parquet(target_path).schema
     keys = initial_keys(spark, target_path, work_dir)
     key = target_schema.fields[0].name
-    incoming = incoming_dir(target_path)
-    audit_incoming = incoming_dir(audit_path) if audit_path else None
+    own = stream_id(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = f"{work_dir}/appended/{batch_id}"
-        if path_exists(spark, done):
+        load = f"stream-{own}-{batch_id:012d}"
+        staged = f"{incoming_dir(target_path)}/{load}"
+        if path_exists(spark, f"{staged}/_DONE"):
             return
-        rows_dir = f"{incoming}/{batch_id}"
-        if not path_exists(spark, f"{rows_dir}/_SUCCESS"):
+        if not path_exists(spark, f"{staged}/_READY"):
             new_rows = rows_with_new_keys(conform_to_target(batch, target_schema), keys, key)
-            new_rows.write.mode("overwrite").parquet(rows_dir)
-        staged = spark.read.schema(target_schema).parquet(rows_dir)
-        if audit_incoming:
-            audit_dir = f"{audit_incoming}/{batch_id}"
-            if not path_exists(spark, f"{audit_dir}/_SUCCESS"):
-                item_audit(staged, ITEM_TARGET).write.mode("overwrite").parquet(audit_dir)
-        tag = f"b{batch_id:012d}"
-        publish_files(spark, rows_dir, target_path, tag)
-        if audit_incoming:
-            publish_files(spark, audit_dir, audit_path, tag)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(done)
+            stage_load(new_rows, item_audit, target_path, audit_path, load)
+        publish_load(spark, target_path, audit_path, load)
 
     return handle
 

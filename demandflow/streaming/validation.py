@@ -1,61 +1,42 @@
 """Stream that tags arriving export rows usable or quarantined.
 
-Each micro-batch is tagged against the static item master and written to
-``usable/batch_id=<id>`` and ``quarantine/batch_id=<id>``.  A replayed batch
-overwrites its own folders, so no row is written twice across restarts and
-none is dropped for arriving late.
+Each micro-batch is tagged against the static item master and written once to
+``tagged/batch_id=<id>``, split by status.  A replayed batch overwrites its own
+folder, so no row is written twice across restarts and none is dropped for
+arriving late.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandflow import schemas
+from demandflow.plans.outputs import write_validation
 from demandflow.plans.quality import tag_forecast_rows
 from demandflow.session import new_run_dir, path_exists
 from demandflow.sources.tables import read_table, single_file_glob, stream_table
 from demandflow.streaming.runner import run_to_end, start_batches
 
 
-def tagging_handler(items: DataFrame, usable_dir: str, quarantine_dir: str):
+def tagging_handler(items: DataFrame, work_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_forecast_rows(batch, items).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cols = [c for c in tagged.columns if c != "reason"]
-            tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-                f"{usable_dir}/batch_id={batch_id}"
-            )
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch_id={batch_id}"
-            )
-        finally:
-            tagged.unpersist()
+        write_validation(tag_forecast_rows(batch, items), f"{work_dir}/tagged/batch_id={batch_id}")
 
     return handle
 
 
 def stream_validation(forecast_stream: DataFrame, items: DataFrame, work_dir: str, available_now: bool = True):
-    return start_batches(forecast_stream, tagging_handler(items, f"{work_dir}/usable", f"{work_dir}/quarantine"),
-                         f"{work_dir}/checkpoint", available_now=available_now)
+    return start_batches(forecast_stream, tagging_handler(items, work_dir), f"{work_dir}/checkpoint",
+                         available_now=available_now)
 
 
 def read_tagged(spark: SparkSession, work_dir: str) -> DataFrame:
     """All rows written so far: usable rows (null reason) and quarantined rows."""
-    cols = [f.name for f in schemas.FCST_EXPORT.fields]
-    frames = []
-    usable, quarantine = f"{work_dir}/usable", f"{work_dir}/quarantine"
-    if path_exists(spark, usable):
-        frames.append(spark.read.parquet(usable).select(*cols, F.lit(None).cast("string").alias("reason")))
-    if path_exists(spark, quarantine):
-        frames.append(spark.read.parquet(quarantine).select(*cols, "reason"))
-    if not frames:
-        return spark.createDataFrame([], schemas.FCST_EXPORT).withColumn("reason", F.lit(None).cast("string"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    schema = T.StructType([*schemas.FCST_EXPORT.fields, T.StructField("reason", T.StringType())])
+    if not path_exists(spark, f"{work_dir}/tagged"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work_dir}/tagged").select(*schema.fieldNames())
 
 
 def forecast_validation_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from demandflow import schemas
 from demandflow.operators.keys import NarrowInputError
 from demandflow.plans.serving import refresh_forecast, sync_items
+from demandflow.sinks import loads
 from demandflow.sinks.loads import EmptyInputError, append_new_rows, replace_table, routed_load
 from tests.builders import GOLDEN_FORECAST, GOLDEN_ITEMS, import_df, items_df
 
@@ -42,7 +43,7 @@ def _audit(spark, path):
 def test_append_scenarios(spark, scratch, before, incoming, after, audited):
     target = _write(spark, f"{scratch}/target", before)
     source = spark.createDataFrame(incoming, KV)
-    result = append_new_rows(source, target, f"{scratch}/stage", f"{scratch}/audit")
+    result = append_new_rows(source, target, f"{scratch}/audit")
     assert _rows(spark, target) == sorted(after, key=repr)
     assert len(_audit(spark, f"{scratch}/audit")) == audited
     assert result.rows_written == audited and result.rows_after == len(after)
@@ -50,7 +51,7 @@ def test_append_scenarios(spark, scratch, before, incoming, after, audited):
 
 def test_item_audit_message_prints_missing_as_none(spark, scratch):
     target = _write(spark, f"{scratch}/target", [("1", "a")])
-    append_new_rows(spark.createDataFrame([("2", None)], KV), target, f"{scratch}/stage", f"{scratch}/audit")
+    append_new_rows(spark.createDataFrame([("2", None)], KV), target, f"{scratch}/audit")
     (row,) = _audit(spark, f"{scratch}/audit")
     assert row["message"] == "2 | None uploaded" and row["target"] == "sku_serving"
 
@@ -95,7 +96,7 @@ def test_wider_input_binds_leading_columns_by_position(spark, scratch):
     target = _write(spark, f"{scratch}/t3", [("1", "a", "x")], "k string, v string, w string")
     wide = spark.createDataFrame([tuple(f"{c}{i}" for c in "abcdefgh") for i in range(1)],
                                  ", ".join(f"c{i} string" for i in range(8)))
-    append_new_rows(wide, target, f"{scratch}/stage")
+    append_new_rows(wide, target)
     assert ("a0", "b0", "c0") in _rows(spark, target)
     assert spark.read.parquet(target).columns == ["k", "v", "w"]
 
@@ -104,10 +105,10 @@ def test_routing_by_width(spark, scratch):
     items_target = _write(spark, f"{scratch}/items", [("1", "a", Decimal(1), "b", "s")], schemas.SKU_SERVING)
     fcst_target = _write(spark, f"{scratch}/fcst", _fcst_rows(("1", 1)), schemas.FCST_SERVING)
     eight = items_df(spark, [("2", "new", 1)]).select(*schemas.ITEM_MASTER.fieldNames()[:8])
-    routed_load(eight, items_target, fcst_target, f"{scratch}/s1")
+    routed_load(eight, items_target, fcst_target)
     assert spark.read.parquet(items_target).count() == 2
     seven = spark.createDataFrame(_fcst_rows(("9", 9)), schemas.FCST_SERVING).withColumn("extra", F.lit("x"))
-    routed_load(seven, items_target, fcst_target, f"{scratch}/s2")
+    routed_load(seven, items_target, fcst_target)
     assert [r["sku"] for r in spark.read.parquet(fcst_target).collect()] == ["9"]
 
 
@@ -124,3 +125,37 @@ def test_sync_and_refresh_are_safe_to_rerun(spark, scratch):
     once = _rows(spark, fcst_target)
     refresh_forecast(fc, items, fcst_target)
     assert _rows(spark, fcst_target) == once and len(once) == 9
+
+
+def test_stop_between_rows_and_audit_is_finished_by_the_next_run(spark, scratch, monkeypatch):
+    target, audit = _write(spark, f"{scratch}/target", [("1", "a")]), f"{scratch}/audit"
+    source = spark.createDataFrame([("2", "b"), ("3", "c")], KV).repartition(2)
+    publish, calls = loads.publish_files, []
+
+    def stop_at_audit(spark, staged, folder, tag):
+        if folder == audit:
+            raise KeyboardInterrupt
+        calls.append(folder)
+        return publish(spark, staged, folder, tag)
+
+    monkeypatch.setattr(loads, "publish_files", stop_at_audit)
+    with pytest.raises(KeyboardInterrupt):
+        append_new_rows(source, target, audit)
+    assert calls == [target] and not _audit(spark, audit)
+    monkeypatch.undo()
+    assert append_new_rows(source, target, audit).rows_written == 0
+    assert len(_audit(spark, audit)) == 2 and spark.read.parquet(target).count() == 3
+
+
+@pytest.mark.parametrize("rows_next", [0, 1])
+def test_stop_inside_a_swap_gets_the_old_table_back(spark, scratch, rows_next):
+    target = _write(spark, f"{scratch}/fcst", _fcst_rows(("1", 1)), schemas.FCST_SERVING)
+    os.rename(target, f"{scratch}/.fcst.previous-0")  # as a stop after the first of the swap's two renames leaves it
+    new = spark.createDataFrame(_fcst_rows(("2", 5))[:rows_next], schemas.FCST_SERVING).withColumn("extra", F.lit("x"))
+    if rows_next:
+        assert replace_table(new, target).rows_before == 1
+    else:
+        with pytest.raises(EmptyInputError):
+            replace_table(new, target)
+    assert [r["sku"] for r in spark.read.parquet(target).collect()] == (["2"] if rows_next else ["1"])
+    assert spark.read.parquet(target).columns == schemas.FCST_SERVING.fieldNames()

@@ -85,3 +85,29 @@ def test_no_terms_means_no_reports(spark, scratch):
     assert match_labels(it, networks_df(spark, [])).count() == 0
     paths = write_reports(_matrix(spark).where(F.lit(False)), [], f"{scratch}/r", f"{scratch}/s")
     assert paths == {} and read_report_lines(spark, paths).count() == 0
+
+
+def test_every_part_has_the_header_and_every_row_is_read(spark, scratch):
+    m = _matrix(spark)
+    paths = write_reports(m, ["Biscuit"], f"{scratch}/r", f"{scratch}/s", lines_per_file=3)
+    parts = sorted(glob.glob(os.path.join(paths["Biscuit"], "part-*")))
+    assert len(parts) == 2 and all(open(p, encoding="utf-8").readline().rstrip() == header_line() for p in parts)
+    assert spark.read.csv(paths["Biscuit"], header=True).count() == 4
+    lines = [r["line_no"] for r in read_report_lines(spark, paths).collect()]
+    assert sorted(lines) == [0, 1, 2, 3, 4]
+
+
+def test_zero_is_plain_and_similar_labels_get_their_own_reports(spark, scratch):
+    rows = [("A/B", 0, "1"), ("A_B", 0, "2")]
+    m = spark.createDataFrame(rows, "network string, row_index long, sku string")
+    for c in schemas.month_columns():
+        m = m.withColumn(c, F.lit(0).cast(schemas.LBS_SUM))
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            paths = write_reports(m, ["A/B", "A_B"], f"{scratch}/{mode}", f"{scratch}/s{mode}")
+            assert _text(paths["A/B"]).splitlines()[1] == "0,1" + ",0.00000000" * 24
+            assert _text(paths["A_B"]).splitlines()[1].startswith("0,2,")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.sources.tables import read_table, stream_table
-from demandflow.streaming.demand import matrix_from_sums, rollup_from_sums, stream_month_sums, stream_period_sums
+from demandflow.streaming.demand import (
+    MONTH_KEYS, PERIOD_KEYS, current_sums, matrix_from_sums, rollup_from_sums, stream_month_sums, stream_period_sums,
+)
 from demandflow.streaming.runner import run_to_end
 from demandflow.operators import matrix as M
-from demandflow.operators.rollup import monthly_rollup
+from demandflow.operators.matrix import period_case_sums_single_pass
+from demandflow.operators.rollup import monthly_case_sums, monthly_rollup
 from tests.oracle import rows_of_spark
 
 
@@ -42,7 +45,7 @@ def test_matrix_stream_resumes_and_counts_each_row_once(spark, data_root, scratc
     run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export"), work))
     run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export"), work))
 
-    got = matrix_from_sums(spark.read.parquet(f"{work}/sums"), items, nets)
+    got = matrix_from_sums(current_sums(spark, work, PERIOD_KEYS, period_case_sums_single_pass(fc)), items, nets)
     want = M.network_matrix(fc, items, nets).select("network", "sku", *schemas.month_columns())
     assert rows_of_spark(got) == rows_of_spark(want)
 
@@ -56,7 +59,7 @@ def test_rollup_stream_counts_late_rows(spark, data_root, scratch):
     for i, part in enumerate(_split(fc.withColumnRenamed("loaded_at", "published_at"), 2)):
         _drop(part.withColumnRenamed("published_at", "loaded_at"), landing, i)
     run_to_end(stream_month_sums(stream_table(spark, f"{landing}/*", "fcst_import", max_files_per_trigger=1), work))
-    got = rollup_from_sums(spark.read.parquet(f"{work}/sums"), items)
+    got = rollup_from_sums(current_sums(spark, work, MONTH_KEYS, monthly_case_sums(fc)), items)
     assert rows_of_spark(got) == rows_of_spark(monthly_rollup(fc, items))
 
 
@@ -76,11 +79,8 @@ def test_item_stream_appends_each_new_row_once_across_a_replay(spark, data_root,
 
     _drop(halves[0], landing, 0)
     run_to_end(stream_item_sync(stream_table(spark, f"{landing}/*", "item_master"), target, work, audit))
-    # A stop after the files were published but before the batch was marked
-    # done: the replay finds the staged files already in the target.
-    shutil.rmtree(os.path.join(work, "appended", "0"))
-    handler = append_handler(spark, target, work, audit)
-    handler(halves[0], 0)
+    # Replaying a finished batch, as after a stop before its commit, adds nothing.
+    append_handler(spark, target, work, audit)(halves[0], 0)
     _drop(halves[1], landing, 1)
     run_to_end(stream_item_sync(stream_table(spark, f"{landing}/*", "item_master"), target, work, audit))
 
@@ -101,7 +101,48 @@ def test_validation_stream_replay_writes_each_row_once(spark, data_root, scratch
     _drop(fc, landing, 0)
     run_to_end(stream_validation(stream_table(spark, f"{landing}/*", "fcst_export"), items, work))
     # Replaying batch 0 (as after a stop before its commit) rewrites the same folders.
-    tagging_handler(items, f"{work}/usable", f"{work}/quarantine")(fc, 0)
+    tagging_handler(items, work)(fc, 0)
     tagged = read_tagged(spark, work)
     assert tagged.count() == fc.count()
     assert rows_of_spark(tagged.drop("reason")) == rows_of_spark(fc)
+
+
+def test_item_stream_finishes_a_batch_that_was_published_in_part(spark, scratch, monkeypatch):
+    from demandflow.sinks import loads
+    from demandflow.streaming.items import append_handler
+
+    def rows(codes):
+        schema = "sku string, description string"
+        return spark.createDataFrame([(str(c), "made up") for c in codes], schema).repartition(3)
+
+    target, audit = f"{scratch}/items", f"{scratch}/audit"
+    rows([0]).write.parquet(target)
+    publish = loads.publish_files
+
+    def stop_part_way(spark, staged, folder, tag):
+        first = sorted(f for f in os.listdir(staged) if f.startswith("part-"))[0]
+        os.rename(f"{staged}/{first}", f"{folder}/part-{tag}-{first.removeprefix('part-')}")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads, "publish_files", stop_part_way)
+    try:
+        append_handler(spark, target, f"{scratch}/one", audit)(rows(range(1, 31)), 0)
+    except KeyboardInterrupt:
+        monkeypatch.setattr(loads, "publish_files", publish)
+    append_handler(spark, target, f"{scratch}/one", audit)(rows(range(1, 31)), 0)
+    assert spark.read.parquet(target).count() == 31 and spark.read.parquet(audit).count() == 30
+    # Another stream on the same target starts with a batch 0 of its own.
+    append_handler(spark, target, f"{scratch}/two", audit)(rows([30, 31]), 0)
+    assert spark.read.parquet(target).count() == 32 and spark.read.parquet(audit).count() == 31
+
+
+def test_small_batch_writes_only_its_own_keys(spark, data_root, scratch):
+    fc = read_table(spark, os.path.join(data_root, "odd"), "fcst_export").where("sku is not null")
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    one = fc.select("sku").first()["sku"]
+    _drop(fc, landing, 0)
+    run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export"), work))
+    _drop(fc.where(F.col("sku") == one), landing, 1)
+    run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export"), work))
+    newest = spark.read.parquet(f"{work}/sums").groupBy("batch").agg(F.collect_set("sku").alias("skus")).orderBy(F.desc("batch"))
+    assert newest.first()["skus"] == [one]
