@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import groupby
 from math import inf
 
 import ahocorasick
@@ -35,8 +36,8 @@ from demandflow.llm.common import read_corpus
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 300_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 250_000
 
 
 class Neighbours(dict):
@@ -64,6 +65,8 @@ class Neighbours(dict):
 class PieceTransducer(dict):
     """Piece ids of each word (a run of spaces and the characters after it), worked out once.
 
+    Ids are kept as packed 32-bit integers, which take a third of a tuple's memory.
+
     ``model`` is the content of a SentencePiece model file.  The mapping
     forgets its words when it holds ``CACHED_WORDS``.
     """
@@ -91,7 +94,7 @@ class PieceTransducer(dict):
         codes = {k: bytes([b]) for b, k in self.bytes.items()}
         self.text = [codes.get(k, b"" if k in special else n.replace(SPACE, " ").encode()) for k, n in enumerate(names)]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         ids: list[int] = []
@@ -103,7 +106,7 @@ class PieceTransducer(dict):
                 ids += [self.bytes[b] for b in "".join(run).encode("utf-8", "replace")]
             else:
                 ids.append(self.model.unk_id())
-        found = self[word] = tuple(ids)
+        found = self[word] = array("i", ids).tobytes()
         return found
 
     def shortest_path(self, word: str) -> list[int]:
@@ -124,7 +127,7 @@ class PieceTransducer(dict):
 
     def encode(self, text: str) -> np.ndarray:
         words = self.words.findall(self.model.normalize(text))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that pieces spell, without the space put before the first word."""
