@@ -123,6 +123,13 @@ def estimated_similarity(a: Column, b: Column, hashes: int) -> Column:
     return (1 - differ / hashes - chance) / (1 - chance)
 
 
+def likely_similarity(similarity: float, hashes: int) -> float:
+    """The lowest estimate that a pair of this similarity can reasonably get."""
+    chance = 0.5**BITS
+    equal = similarity + (1 - similarity) * chance
+    return similarity - DEVIATIONS * math.sqrt(equal * (1 - equal) / hashes) / (1 - chance)
+
+
 def share_enough(width: int, percent: int):
     """A function of two texts: whether the shared shingles are ``percent`` or more of all."""
 
@@ -164,13 +171,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
     buckets = met.groupBy("band").agg(F.count("*").alias("members"), F.array_distinct(F.array(*hubs)).alias("hubs"))
     met = stage(met.join(buckets.where("members > 1"), "band"), "shared_bands")
 
-    slack = DEVIATIONS * math.sqrt(0.25 / hashes) / (1 - 0.5**BITS)
+    least = likely_similarity(percent / 100, hashes)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs of columns ``a`` and ``b`` whose sets are similar enough."""
         bits = classes.select("id", "bits")
         pairs = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-        likely = stage(pairs.where(estimated_similarity("bits_a", "bits_b", hashes) >= percent / 100 - slack).select("a", "b"), "likely_pairs")
+        likely = stage(pairs.where(estimated_similarity("bits_a", "bits_b", hashes) >= least).select("a", "b"), "likely_pairs")
         ids = stage(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely_ids")
         full = stage(rows_with_ids(texts, "id", ids).distinct(), "likely_texts")
         compared = likely.join(full.toDF("b", "text_b"), "b").join(full.toDF("a", "text_a"), "a")
