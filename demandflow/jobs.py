@@ -53,6 +53,11 @@ JOBS = {
     "sku_month_over_month": insights.sku_month_over_month,
     "demand_by_location": insights.demand_by_location,
     "network_month_share": insights.network_month_share,
+    "item_history": items.item_history,
+    "dashboard_items": items.dashboard_items,
+    "forecast_accuracy": insights.forecast_accuracy,
+    "time_phased_demand": insights.time_phased_demand,
+    "forecast_current": outputs.forecast_current,
     "demand_matrix_stream": demand_streams.demand_matrix_stream,
     "monthly_rollup_stream": demand_streams.monthly_rollup_stream,
     "forecast_validation_stream": validation_streams.forecast_validation_stream,

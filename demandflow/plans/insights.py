@@ -6,7 +6,9 @@ exact code join, pounds = cases x case weight).
 * :func:`sku_month_over_month`: each SKU's pounds against its previous month,
   to flag forecast jumps before a report goes out;
 * :func:`demand_by_location`: pounds per network, distribution centre and
-  month, for site-level planning.
+  month, for site-level planning;
+* :func:`forecast_accuracy`: each feed against shipped cases;
+* :func:`time_phased_demand`: buckets shared out over the months they cover.
 
 Like the matrix, each sums cases per code (and extra key) before the item
 join, so hot codes never reach a join or a final aggregate as raw rows.
@@ -123,3 +125,72 @@ def network_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = F.when(F.col("company_lbs") != 0, F.col("lbs").cast("double") / F.col("company_lbs").cast("double"))
     return joined.select("network", F.col("period").cast("int").alias("period"), "lbs", "company_lbs",
                          share.alias("share"))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast against shipped cases per feed, SKU, location and month, with bias and absolute error.
+
+    Each table is summed to that grain first; the sums then meet in one more
+    grouping, which matches null keys and keeps keys that only one side has.
+    """
+    none = F.lit(None).cast(schemas.CASES_SUM)
+
+    def monthly(table: str, date: str, cases: str) -> DataFrame:
+        rows = read_table(spark, tables_dir, table)
+        keys = ["sku", "loc", F.year(date).alias("cal_year"), F.month(date).alias("cal_month")]
+        return rows.groupBy(*keys).agg(F.sum(cases).cast(schemas.CASES_SUM).alias("total"))
+
+    keys = ["feed", "sku", "loc", "cal_year", "cal_month"]
+    feeds = ["fcst_export", "fcst_import"]
+    shipped = monthly("shipments", "ship_date", "cases").withColumn("feed", F.explode(F.array(*map(F.lit, feeds))))
+    both = shipped.select(*keys, none.alias("forecast_cases"), F.col("total").alias("shipped_cases"))
+    for feed in feeds:
+        forecast = monthly(feed, "start_ts", "qty").withColumn("feed", F.lit(feed))
+        both = both.union(forecast.select(*keys, "total", none))
+    zero = F.lit(0).cast(schemas.CASES_SUM)
+    return (
+        both.groupBy(*keys)
+        .agg(F.max("forecast_cases").alias("forecast_cases"), F.max("shipped_cases").alias("shipped_cases"))
+        .withColumn("bias", (F.coalesce("forecast_cases", zero) - F.coalesce("shipped_cases", zero)).cast("decimal(29,4)"))
+        .withColumn("abs_error", F.abs("bias"))
+    )
+
+
+def spread_over_months(forecast: DataFrame) -> DataFrame:
+    """Cases per SKU and calendar month, each bucket shared out by the time it spends in a month.
+
+    A bucket without a positive duration falls wholly in the month of its
+    start; one without a start falls in a null month.  Equal buckets are summed
+    before they are spread, so hot codes stay small.
+    """
+    start, day = F.col("start_ts"), 86_400_000_000
+    # Microseconds since the start's month began; whole numbers keep midnight exact.
+    clock = F.hour(start) * 3600 + F.minute(start) * 60
+    offset = ((F.dayofmonth(start) - 1).cast("long") * day + clock.cast("long") * 1_000_000
+              + (F.extract(F.lit("SECOND"), start) * 1_000_000).cast("long"))
+    lasting = F.when(F.col("dur_min") > 0, F.col("dur_min").cast("long") * 60_000_000)
+    buckets = forecast.where(F.col("sku").isNotNull()).groupBy("sku", "start_ts", "dur_min").agg(F.sum("qty").alias("qty"))
+    timed = buckets.select(
+        "sku", "qty", F.trunc(start, "month").alias("first"), offset.alias("begin"), lasting.alias("lasting"),
+        (offset + lasting).alias("end"),
+    )
+    last_day = F.date_add("first", F.floor((F.col("end") - 1) / day).cast("int"))
+    months = F.sequence("first", F.trunc(last_day, "month"), F.expr("interval 1 month"))
+    spread = timed.withColumn("month", F.explode(F.coalesce(months, F.array("first"))))
+    opens = F.datediff("month", "first").cast("long") * day
+    closes = F.datediff(F.add_months("month", 1), "first").cast("long") * day
+    share = F.coalesce((F.least("end", closes) - F.greatest("begin", opens)) / F.col("lasting"), F.lit(1.0))
+    return spread.groupBy("sku", F.year("month").alias("cal_year"), F.month("month").alias("cal_month")).agg(
+        F.sum(F.col("qty").cast("double") * share).alias("cases")
+    )
+
+
+def time_phased_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cases and pounds per SKU, with buckets that cross a month end counted in both months."""
+    cases = spread_over_months(read_table(spark, tables_dir, "fcst_export"))
+    weights = read_table(spark, tables_dir, "item_master").groupBy("sku").agg(
+        F.count("*").alias("rows"), F.sum("case_weight").cast("double").alias("weight")
+    )
+    return cases.join(weights, "sku").select(
+        "sku", "cal_year", "cal_month", (F.col("cases") * F.col("rows")).alias("cases"), (F.col("cases") * F.col("weight")).alias("lbs")
+    )

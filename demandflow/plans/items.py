@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
@@ -97,3 +97,49 @@ def catalog_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternative-catalog rows, at every level, whose item code never reached the serving item table."""
     served = key_set(read_table(spark, tables_dir, "sku_serving"), "sku")
     return rows_with_new_keys(read_table(spark, tables_dir, "item_catalog"), served, "item")
+
+
+def versions_over_syncs(extracts: DataFrame) -> DataFrame:
+    """Each version of an item with the time it became valid and the time it ended.
+
+    ``extracts`` holds the whole item table as each sync received it
+    (``synced_at``).  A version that goes and returns gets one row per
+    unbroken run of syncs; ``valid_to`` is null while the last sync holds it.
+    """
+    by_time = Window.orderBy("synced_at")
+    syncs = extracts.select("synced_at").distinct().select(
+        "synced_at", F.row_number().over(by_time).alias("_n"), F.lead("synced_at").over(by_time).alias("_next")
+    )
+    version = [c for c in extracts.columns if c != "synced_at"]
+    # One short row per sync: a sync every minute for a year makes some 12 MB.
+    held = extracts.distinct().join(F.broadcast(syncs), "synced_at")
+    run = F.col("_n") - F.row_number().over(Window.partitionBy(*version).orderBy("_n"))
+    return (
+        held.withColumn("_run", run)
+        .groupBy(*version, "_run")
+        .agg(F.min("synced_at").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to"))
+        .drop("_run")
+    )
+
+
+def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each item over successive syncs, which the append-only sync loses."""
+    return versions_over_syncs(read_table(spark, tables_dir, "item_extracts"))
+
+
+def dashboard_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per serving item with the list of its monthly forecasts, oldest first.
+
+    Nulls sort last within the list; an item without forecasts has an empty one.
+    """
+    fields = ["cal_year", "cal_month", "cases", "lbs"]
+    sortable = F.struct(*[c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))])
+    lists = (
+        read_table(spark, tables_dir, "fcst_serving")
+        .distinct()
+        .groupBy("sku")
+        .agg(F.sort_array(F.collect_list(sortable)).alias("_sorted"))
+        .select("sku", F.transform("_sorted", lambda m: F.struct(*[m[f].alias(f) for f in fields])).alias("months"))
+    )
+    items = read_table(spark, tables_dir, "sku_serving").distinct()
+    return items.join(lists, "sku", "left").withColumn("months", F.coalesce("months", F.array().cast(lists.schema["months"].dataType)))

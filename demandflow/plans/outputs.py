@@ -11,6 +11,7 @@ from demandflow import schemas
 from demandflow.plans.quality import tag_forecast_rows
 from demandflow.session import new_run_dir, work_root
 from demandflow.sinks.landing import land_forecast
+from demandflow.sinks.loads import replace_table
 from demandflow.sources.tables import read_table
 
 
@@ -31,13 +32,39 @@ def forecast_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_validation(tagged, out_dir)
 
 
+def _folder_of(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The one output folder that ``job`` has in the work area for a tables folder."""
+    feed = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/demandflow/{job}/{feed}"
+
+
 def forecast_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the export feed partitioned by bucket year and month; returns the landed rows.
 
     Without ``out_dir`` each tables folder has one landing folder in the work
     area, which every run replaces.
     """
-    feed = hashlib.md5(tables_dir.encode()).hexdigest()[:12]
-    out_dir = out_dir or f"{work_root(spark)}/demandflow/forecast_landing/{feed}"
+    out_dir = out_dir or _folder_of(spark, tables_dir, "forecast_landing")
     landed = land_forecast(read_table(spark, tables_dir, "fcst_export"), out_dir)
     return landed.select(*[f.name for f in schemas.FCST_EXPORT.fields], "cal_year", "cal_month")
+
+
+def latest_versions(forecast: DataFrame) -> DataFrame:
+    """The distinct rows of each bucket (SKU, group, location, start) that were published last."""
+    bucket = ["sku", "dmd_group", "loc", "start_ts"]
+    latest = forecast.groupBy(*bucket).agg(F.max("published_at").alias("published_at"))
+    latest = latest.select([F.col(c).alias(f"_{c}") for c in latest.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*bucket, "published_at")]
+    return forecast.join(latest, same, "left_semi").distinct()
+
+
+def forecast_current(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep a forecast table with only the latest version of each export bucket; returns its rows.
+
+    The table is replaced whole once the new rows are complete.  Without
+    ``target`` each tables folder has one in the work area.
+    """
+    target = target or f"{_folder_of(spark, tables_dir, 'forecast_current')}/fcst_current"
+    rows = latest_versions(read_table(spark, tables_dir, "fcst_export"))
+    replace_table(rows, target, target_name="fcst_current", allow_empty=True)
+    return spark.read.schema(schemas.FCST_EXPORT).parquet(target)

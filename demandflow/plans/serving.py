@@ -2,6 +2,7 @@
 
 * :func:`sync_items` appends item master rows whose code the serving item
   table lacks (changed and removed items are left alone);
+* :func:`sync_catalog` does the same for the alternative catalog;
 * :func:`refresh_forecast` replaces the serving forecast table with the
   numbered monthly rollup of the import feed;
 * :func:`serving_run` does both, items first, routing each input to its
@@ -44,6 +45,11 @@ def sync_items(items: DataFrame, item_target: str, audit_path: str | None = None
     return append_new_rows(items, item_target, audit_path)
 
 
+def sync_catalog(catalog: DataFrame, catalog_target: str, audit_path: str | None = None) -> LoadResult:
+    """Append alternative-catalog rows, at every level, whose item code the serving catalog lacks."""
+    return append_new_rows(catalog, catalog_target, audit_path, target_name="catalog_serving", key="item")
+
+
 def refresh_forecast(forecast: DataFrame, items: DataFrame, forecast_target: str,
                      audit_path: str | None = None, allow_empty: bool = False) -> LoadResult:
     """Replace the serving forecast table with the numbered monthly rollup (staged)."""

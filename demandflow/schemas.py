@@ -77,6 +77,15 @@ FCST_SERVING = _struct(
     ("lbs", LBS_SUM),
 )
 
+SHIPMENTS = _struct(
+    ("sku", T.StringType()),
+    ("loc", T.StringType()),
+    ("ship_date", T.DateType()),
+    ("cases", QTY),
+)
+
+ITEM_EXTRACTS = _struct(*[(f.name, f.dataType) for f in SKU_SERVING.fields], ("synced_at", T.TimestampNTZType()))
+
 NETWORKS = _struct(("term", T.StringType()))
 
 PERIOD_BOUNDS = _struct(
@@ -103,6 +112,9 @@ TABLES = {
     "fcst_import": FCST_IMPORT,
     "sku_serving": SKU_SERVING,
     "fcst_serving": FCST_SERVING,
+    "catalog_serving": ITEM_CATALOG,
+    "shipments": SHIPMENTS,
+    "item_extracts": ITEM_EXTRACTS,
     "networks": NETWORKS,
     "period_bounds": PERIOD_BOUNDS,
 }

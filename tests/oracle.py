@@ -27,6 +27,8 @@ def _norm(v):
         return v.normalize() if v == v else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
