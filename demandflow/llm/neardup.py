@@ -15,14 +15,16 @@ probability equal to their Jaccard similarity.
 Documents with equal sets are one class from the start.  Within a band's
 bucket not all pairs are formed.  Every class is compared with a few hubs of
 its bucket, which joins nearly all that belongs together; then only classes
-outside the bucket's largest component are compared with the rest.  So large
-groups of copies cost time in proportion to their size, and no link that could
-connect two components is left out.
+outside the bucket's largest component are compared with the rest.  That is
+done in blocks of bounded size, which return the links found and not the pairs
+looked at.  So large groups of copies cost time in proportion to their size,
+and no link that could connect two components is left out.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +43,11 @@ HUBS = 3
 # An estimate this many standard deviations too low still leads to a comparison.
 DEVIATIONS = 6
 CHUNK = 1024
+# Shingles in a block of sets that are compared at once, and the least that a set counts as.
+BLOCK = 1 << 17
+LEAST_WEIGHT = 256
+# Cells of the matrix that counts shared shingles.
+CELLS = 1 << 21
 _HASHES = WordHashes()
 
 
@@ -145,6 +152,107 @@ def share_enough(width: int, percent: int):
     return enough
 
 
+def set_bytes(width: int):
+    """A function of texts: the shingle set as 64-bit hashes in a row."""
+
+    @pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(text, width).tobytes() for text in texts], dtype=object)
+
+    return packed
+
+
+def in_open_bands(joined: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components; ``top`` marks those of the band's largest one."""
+    parts = joined.groupBy("band", "component").agg(F.count("*").alias("size"))
+    bands = parts.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest"))
+    rows = joined.join(bands.where("parts > 1").select("band", "largest"), "band")
+    return rows.select("band", "id", "component", (F.col("component") == F.col("largest")).alias("top"))
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each band's members over blocks and bring every two blocks together that may hold a new link.
+
+    A block holds about ``BLOCK`` shingles, so a task never needs a whole band.
+    Blocks of the largest component meet only blocks of the others.  Rows come
+    sorted by ``band``, ``i`` and ``j``, the two blocks that meet.
+    """
+    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
+    blocks = members.groupBy("band").agg(
+        F.ceil(F.sum(F.when(~F.col("top"), weight)) / BLOCK).cast("int").alias("others"),
+        F.coalesce(F.ceil(F.sum(F.when(F.col("top"), weight)) / BLOCK), F.lit(0)).cast("int").alias("tops"),
+    ).where("others > 0")
+    spread = F.xxhash64("id", F.lit("block"))
+    block = F.when(F.col("top"), F.col("others") + F.pmod(spread, "tops")).otherwise(F.pmod(spread, "others")).cast("int")
+    last = F.when(F.col("top"), F.col("others")).otherwise(F.col("others") + F.col("tops")) - 1
+    alone = F.col("others") + F.col("tops") == 1
+    dealt = members.join(blocks, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    met = dealt.where((F.col("other") != F.col("block")) | alone)
+    met = met.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+    return met.drop("others", "tops", "block", "other", "top").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+
+
+def _grouped(compare):
+    """Apply ``compare`` to each run of rows with one ``band``, ``i`` and ``j``, holding one run at a time."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = rows[["band", "i", "j"]].to_numpy()
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1)]
+            found = [compare(rows.iloc[a:b]) for a, b in zip(cuts, cuts[1:])]
+            held = rows.iloc[cuts[-1] :]
+            if found:
+                yield pd.concat(found)
+        if held is not None:
+            yield compare(held)
+
+    return run
+
+
+def likely_members(rows: pd.DataFrame, hashes: int, least: float) -> pd.DataFrame:
+    """The rows whose packed signature is close enough to that of another component's row."""
+    component = rows["component"].to_numpy()
+    planes = np.stack(rows["bits"].to_list()).view(np.uint64).reshape(len(rows), BITS, -1)
+    differ = np.zeros((len(rows), len(rows)), np.uint16)
+    for word in range(planes.shape[2]):
+        unequal = np.zeros(differ.shape, np.uint64)
+        for plane in planes[:, :, word].T:
+            unequal |= plane[:, None] ^ plane
+        differ += np.bitwise_count(unequal)
+    chance = 0.5**BITS
+    close = differ <= hashes * (1 - chance) * (1 - least)
+    return rows.loc[(close & (component[:, None] != component)).any(1), ["band", "id"]]
+
+
+def linked_members(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Compare the full sets of different components; each row linked to others, with the smallest that links reach."""
+    sets = [np.frombuffer(b, np.uint64) for b in rows["shingles"]]
+    sizes, ids = np.array([len(s) for s in sets]), rows["id"].to_numpy()
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shared shingles count; they get columns 0, 1, ... and are multiplied a few at a time.
+    column = (np.cumsum(times > 1) - 1)[shingle]
+    shared = times[shingle] > 1
+    order = np.argsort(column[shared], kind="stable")
+    column, owner = column[shared][order], owner[shared][order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    wide = max(1, CELLS // len(sets))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
+        here = slice(*np.searchsorted(column, [start, start + wide]))
+        held = np.zeros((len(sets), min(wide, int(column[-1]) + 1 - start)), np.float32)
+        held[owner[here], column[here] - start] = 1
+        common += (held @ held.T).astype(np.int64)
+    component = rows["component"].to_numpy()
+    linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0) & (component[:, None] != component)
+    smallest, before = ids, None
+    while before is None or (smallest != before).any():
+        before = smallest
+        smallest = np.minimum(before, np.where(linked, before, np.iinfo(np.int64).max).min(1))
+    return pd.DataFrame({"a": smallest, "b": ids})[smallest != ids]
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: int = ROWS_PER_BAND,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
@@ -187,14 +295,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
     links = confirmed(with_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     joined = stage(with_components(met.select("band", "id"), "id", connected_components(links)), "joined_bands")
 
-    # Buckets that still hold several components: all but the largest one's members meet everyone else's.
-    parts = joined.groupBy("band", "component").agg(F.count("*").alias("size"))
-    open_bands = parts.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component")).alias("top"))
-    left = joined.join(open_bands.where("parts > 1").select("band", F.col("top.component").alias("top")), "band")
-    few = left.where("component <> top").select("band", F.col("id").alias("a"), F.col("component").alias("part_a"))
-    rest = few.join(left, "band").where("component <> part_a and (component = top or a < id)")
-    pairs = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    links = links.union(confirmed(pairs.join(with_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")))
+    # Buckets that still hold several components are compared block by block.
+    open_rows = in_open_bands(joined)
+    sized = open_rows.join(classes.select("id", "n", "bits"), "id")
+    likely = in_blocks(sized).mapInPandas(_grouped(lambda rows: likely_members(rows, hashes, least)), "band long, id long")
+    likely = stage(likely.distinct(), "likely_members")
+    full = rows_with_ids(texts, "id", stage(likely.select("id").distinct(), "likely_member_ids")).distinct()
+    sets = stage(full.select("id", set_bytes(width)("text").alias("shingles")), "likely_sets")
+    members = open_rows.join(likely, ["band", "id"]).join(classes.select("id", "n"), "id").join(sets, "id")
+    links = links.union(
+        stage(in_blocks(members).mapInPandas(_grouped(lambda rows: linked_members(rows, percent)), "a long, b long"), "block_links")
+    )
 
     groups = with_components(classes.select(*key, "id"), "id", connected_components(links))
     members = signed.select("id", *key).join(groups.select(*key, "component"), key, "left")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandflow.llm import neardup
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
@@ -172,3 +173,35 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents, odd_texts):
     for r in docs.select("text", ids.alias("ids"), decode_pieces(ids, model).alias("back")).collect():
         assert r["back"] == r["text"] and (r["ids"] is None) == (r["text"] is None)
     assert documents([]).select(ids).count() == 0
+
+
+def test_blocks_find_every_link_between_components(spark, monkeypatch):
+    """Many sets near the threshold in one bucket, dealt over several small blocks, against brute force."""
+    monkeypatch.setattr(neardup, "BLOCK", 2000)
+    numbers = np.random.default_rng(3)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(60):
+        words = list(base)
+        for at in numbers.integers(0, 120, 1 + k % 6):
+            words[at] = f"x{numbers.integers(0, 9)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(*(t.split()[i:] for i in range(3)))) for t in texts]
+    root = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(docs, 3, 85).collect()} == dict(enumerate(root))
+
+    # Every set a component of its own: the blocks alone must connect what brute force connects.
+    rows = docs.select(F.lit(1).cast("long").alias("band"), F.col("doc_id").alias("id"), F.col("doc_id").alias("component"),
+                       (F.col("doc_id") == 0).alias("top"), F.lit(118).alias("n"), neardup.set_bytes(3)("text").alias("shingles"))
+    compare = neardup._grouped(lambda held: neardup.linked_members(held, 85))
+    found = dict(enumerate(range(60)))
+    for a, b in neardup.in_blocks(rows).mapInPandas(compare, "a long, b long").collect():
+        low, high = sorted((found[a], found[b]))
+        found = {k: low if v == high else v for k, v in found.items()}
+    assert found == dict(enumerate(root)) and len(set(root)) > 1
