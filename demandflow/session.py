@@ -37,17 +37,12 @@ def work_root(spark: SparkSession) -> str:
     error, since a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="demandflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="demandflow-"))
+    root = root or context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,7 +7,7 @@ from demandflow.session import materialize, new_run_dir, path_exists, work_root
 
 def test_run_folders_are_fresh_and_under_the_checkpoint_dir(spark):
     root = work_root(spark)
-    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    configured = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert root == configured
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(f"{root}/demandflow/job/")
