@@ -32,6 +32,8 @@ MISS = 1e-6
 # Width of a step over the distance at which vectors still count as near.
 STEP = 4.0
 BLOCK = 1000
+# Linked vectors that a task returns at a time; most buckets hold only a few.
+ROWS_PER_BATCH = 10_000
 
 
 def table_count(projections: int = PROJECTIONS, step: float = STEP, miss: float = MISS) -> int:
@@ -52,16 +54,19 @@ def bucket_keys(vectors: np.ndarray, width: float, tables: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def compare_block_pair(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links per vector not counted in an earlier table, and the smallest id it is connected to here."""
-    vectors, keys = np.stack(rows["unit_vector"]), np.stack(rows["keys"])
-    ids, copies, blocks = (rows[c].to_numpy() for c in ("id", "copies", "block"))
+def compare_block_pair(rows: pd.DataFrame, cosine: float) -> pd.DataFrame | None:
+    """Links per vector not counted in an earlier table, and the smallest id it is connected to here; None without links."""
+    vectors = np.stack(rows["unit_vector"].to_numpy())
     near = vectors @ vectors.T >= cosine
     np.fill_diagonal(near, False)
+    if not near.any():
+        return None
+    keys = np.stack(rows["keys"].to_numpy())
+    ids, copies, blocks = (rows[c].to_numpy() for c in ("id", "copies", "block"))
     if rows["low"].iloc[0] != rows["high"].iloc[0]:
         near &= blocks[:, None] != blocks
     counted = near.copy()
-    for earlier in keys.T[: rows["table"].iloc[0]] if near.any() else ():
+    for earlier in keys.T[: rows["table"].iloc[0]]:
         counted &= earlier[:, None] != earlier
     root = ids.copy()
     while True:
@@ -135,9 +140,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
     work = pairs.join(classes.select("id", "copies", "unit_vector", "keys"), "id").repartition(*unit).sortWithinPartitions(*unit)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for group in _whole_groups(batches, unit):
-            if len(group) > 1:
-                yield compare_block_pair(group, cosine)
+            found = compare_block_pair(group, cosine) if len(group) > 1 else None
+            if found is not None:
+                held.append(found)
+                size += len(found)
+            if size >= ROWS_PER_BATCH:
+                yield pd.concat(held)
+                held, size = [], 0
+        if held:
+            yield pd.concat(held)
 
     found = stage(work.mapInPandas(compare, "id long, links long, root long"), "vector_links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
