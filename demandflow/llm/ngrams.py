@@ -1,15 +1,17 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
-
-The probability of a word after another is its discounted count there, plus
-the discounted mass times how likely the word is to follow *any* word, by its
-number of different predecessors.  That in turn is interpolated with an equal
-share for every word, known or not.
-
-Counting runs in Spark over all training texts.  Words get numbers, a pair of
-words one 64-bit key that a multiplication spreads over the number range, and
-the counts go to sorted arrays in the shared work area
-(:mod:`demandflow.llm.arrays`).  Workers map these into memory and score texts
-against them; the driver holds only file names and a few totals.
+"""Interpolated modified Kneser-Ney language model over word sequences.
+
+The probability of a word after the ``order - 1`` words before it is its
+discounted count there, plus the discounted mass times its probability after
+one word less.  Shorter sequences count by their number of different
+predecessors.  The shortest are interpolated with an equal share for every
+word, known or not.
+
+Counting runs in Spark over all training texts.  Words get numbers, a sequence
+of words one 64-bit key that spreads over the number range, and the counts go
+to sorted arrays in the shared work area (:mod:`demandflow.llm.arrays`).
+Between tasks, sequences travel as packed columns in word order, which
+compress well.  Workers map the arrays into memory and score texts against
+them; the driver holds only file names and a few totals.
 """
 
 from __future__ import annotations
@@ -24,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from demandflow.llm.arrays import SortedArrays, write_part
-from demandflow.llm.common import WordHashes, id_bucket, read_corpus, stage, words_of
+from demandflow.llm.common import WordHashes, id_bucket, mix64, read_corpus, stage, words_of
 from demandflow.session import new_run_dir
 
 HOLD_OUT_FOLDS, HELD_OUT = 5, 1
+# Words in the longest sequences that are counted.
+ORDER = 3
 END = b"\n"  # no word holds white space
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-GATHER = np.uint64(pow(int(SPREAD), -1, 1 << 64))
 # Texts that are counted or looked up together.
 TEXTS_AT_ONCE = 2000
 _HASHES = WordHashes()
@@ -43,17 +46,26 @@ def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x for w in words for x in (w, end)]).view(np.int64), np.array([len(w) + 1 for w in words])
 
 
-def predecessors(ids: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
-    """The token before each token; ``start`` before a text's first."""
-    before = np.roll(ids, 1)
-    before[np.cumsum(lengths) - lengths] = start
-    return before
+def sequences(ids: np.ndarray, lengths: np.ndarray, start: int, order: int) -> np.ndarray:
+    """One column per token: the ``order - 1`` tokens before it and itself; ``start`` before a text's first."""
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.stack([np.where(place >= back, np.roll(ids, back), start) for back in range(order - 1, -1, -1)])
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)) * SPREAD).view(np.int64)
 
 
+def sequence_keys(words: np.ndarray) -> np.ndarray:
+    """A key for each column of word numbers; a single word is its own."""
+    if len(words) == 1:
+        return words[0].astype(np.int64)
+    keys = pair_keys(words[-2], words[-1])
+    for earlier in words[-3::-1]:
+        keys = ((mix64(keys.view(np.uint64)) + earlier.astype(np.uint64)) * SPREAD).view(np.int64)
+    return keys
+
+
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Which of ``ranges`` equal parts of the signed 64-bit numbers each key lies in."""
     return (((keys >> 32) + (1 << 31)) * ranges >> 32).astype(np.int32)
@@ -81,6 +93,39 @@ def _added_up(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(n, starts)
 
 
+def _summed(words: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ``words`` in word order, and the totals of their ``sums``."""
+    order = np.lexsort(words[::-1])
+    words, sums = words[:, order], sums[:, order]
+    starts = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(0)))[: words.shape[1]]
+    return words[:, starts], np.add.reduceat(sums, starts, axis=1) if len(starts) else sums
+
+
+def _packed(kind: str, words: np.ndarray, sums: np.ndarray, ranges: int) -> pd.DataFrame:
+    """One row per key range with its sequences and sums, column by column."""
+    part = _range_of(sequence_keys(words), ranges)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    table = np.concatenate((words, sums)).astype(np.uint32)[:, order]
+    return pd.DataFrame({"kind": kind, "range": found, "data": [x.tobytes() for x in np.split(table, starts[1:], axis=1)]})
+
+
+def _unpacked(batches: Iterator[pd.DataFrame], length: int, sums: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, their words and their total sums."""
+    tables = [np.frombuffer(x, np.uint32).reshape(length + sums, -1) for b in batches for x in b["data"]]
+    table = np.concatenate(tables, axis=1) if tables else np.empty((length + sums, 0), np.uint32)
+    keys = sequence_keys(table[:length])
+    order = np.argsort(keys)
+    keys, table = keys[order], table[:, order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
+    total = np.add.reduceat(table[length:], starts, axis=1, dtype=np.int64) if len(starts) else table[length:].astype(np.int64)
+    return keys[starts], table[:length, starts], total
+
+
+def _dealt(packed: DataFrame, kind: str, ranges: int) -> DataFrame:
+    return packed.where(F.col("kind") == kind).select("range", "data").repartitionById(ranges, F.col("range")).select("data")
+
+
 def _in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
     return rows.repartitionById(ranges, F.col("range")).drop("range").sortWithinPartitions("key")
 
@@ -93,9 +138,55 @@ def discounts(seen: list[int]) -> np.ndarray:
     return np.clip([0] + [k - (k + 1) * rate * seen[k] / seen[k - 1] for k in (1, 2, 3)], 0, [0, 1, 2, 3])
 
 
+def _after_longer(words: np.ndarray, chance: np.ndarray, counted: SortedArrays, histories: SortedArrays, taken: np.ndarray) -> np.ndarray:
+    """Probability of the last words given all before them, from the ``chance`` given one word less."""
+    keys, at = np.unique(sequence_keys(words[:-1]), return_inverse=True)
+    kept, total = (x[at] for x in histories.find(keys)[1])
+    total = np.where((words[:-1] < 0).any(0), 0, total)
+    keys, at = np.unique(sequence_keys(words), return_inverse=True)
+    n = np.where((words < 0).any(0), 0, counted.find(keys)[1][0][at]).astype(float)
+    above = np.maximum(n - taken[np.minimum(n, 3).astype(int)], 0)
+    return np.where(total > 0, above / np.maximum(total, 1) + kept * chance, chance)
+
+
+def _count_longer(packed: DataFrame, length: int, folder: str, ranges: int) -> tuple[tuple[SortedArrays, SortedArrays, np.ndarray], DataFrame]:
+    """Store the counts of sequences of ``length`` words; also returns the sequences one word shorter."""
+    def store_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, words, (n,) = _unpacked(batches, length, 1)
+        if not len(keys):
+            return
+        seen = [[int((n == k).sum())] for k in (1, 2, 3, 4)]
+        file = write_part(folder, keys, [n.astype(np.uint32)])
+        yield pd.DataFrame({"kind": "file", "range": 0, "data": None, "file": [file], "first": keys[:1], "size": [len(keys)]} | dict(zip(["n1", "n2", "n3", "n4"], seen)))
+        yield _packed("shorter", *_summed(words[1:], np.ones((1, len(keys)), np.int64)), ranges).assign(**no_file)
+        yield _packed("history", *_summed(words[:-1], np.stack([n, n == 1, n == 2, n > 2])), ranges).assign(**no_file)
+
+    no_file = {"file": None} | dict.fromkeys(["first", "size", "n1", "n2", "n3", "n4"], 0)
+    schema = "kind string, range int, data binary, file string, first long, size long, n1 long, n2 long, n3 long, n4 long"
+    stored = stage(_dealt(packed, "counts", ranges).mapInPandas(store_counts, schema), "word_sequences")
+    parts = stored.where("kind = 'file'").drop("data").toPandas()
+    counted = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["u4"])
+    taken = discounts([int(x) for x in parts[["n1", "n2", "n3", "n4"]].sum()])
+
+    def store_histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, _, sums = _unpacked(batches, length - 1, 4)
+        if len(keys):
+            kept = taken[1:] @ sums[1:] / sums[0]
+            yield pd.DataFrame({"file": [write_part(folder, keys, [kept, sums[0].astype(np.uint32)])], "first": keys[:1], "size": [len(keys)]})
+
+    parts = _dealt(stored, "history", ranges).mapInPandas(store_histories, "file string, first long, size long").toPandas()
+    histories = SortedArrays(folder, list(parts.itertuples(index=False, name=None)), ["f8", "u4"])
+    return (counted, histories, taken), stored.where("kind = 'shorter'").withColumn("kind", F.lit("counts"))
+
+
 @dataclass
 class LanguageModel:
-    """Arrays by word hash (count), pair key (count) and word number (total, kept mass, own share)."""
+    """Arrays by word hash (count), pair key (count) and word number (total, kept mass, own share).
+
+    ``longer`` has, for each length from 3 words on, the counts by sequence
+    key, kept mass and total by the key of the words before the last, and the
+    discounts.
+    """
 
     words: SortedArrays
     pairs: SortedArrays
@@ -103,6 +194,7 @@ class LanguageModel:
     tokens: int
     taken: np.ndarray
     unknown: float
+    longer: list[tuple[SortedArrays, SortedArrays, np.ndarray]]
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """Per text: tokens, known tokens, add-half unigram and model log10 probability."""
@@ -111,7 +203,8 @@ class LanguageModel:
         places, (counts,) = self.words.find(distinct)
         ids, counts = places[where], counts[where]
         vocabulary = len(self.words)
-        before = predecessors(ids, lengths, vocabulary)
+        words = sequences(ids, lengths, vocabulary, 2 + len(self.longer))
+        before = words[-2]
 
         known, at = np.unique(np.concatenate((ids, before)), return_inverse=True)
         _, (total, kept, share) = self.numbers.find(known)
@@ -123,6 +216,8 @@ class LanguageModel:
         n[(ids < 0) | (before < 0)] = 0
         above = np.maximum(n - self.taken[np.minimum(n, 3).astype(int)], 0)
         chance = np.where(total > 0, above / np.maximum(total, 1) + kept * share, share)
+        for length, (counted, histories, taken) in enumerate(self.longer, 3):
+            chance = _after_longer(words[-length:], chance, counted, histories, taken)
         base = (counts + 0.5) / (self.tokens + 0.5 * (vocabulary + 1))
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({
@@ -131,8 +226,13 @@ class LanguageModel:
         })
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Count all texts and store the model.  Null texts count as empty; an empty table gives every text score 0."""
+def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> LanguageModel:
+    """Count all texts' sequences of up to ``order`` words, at least 2, and store the model.
+
+    Null texts count as empty; an empty table gives every text score 0.
+    """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_run_dir(spark, "language_model")
@@ -148,32 +248,38 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     words = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["i8"])
     tokens, vocabulary = int(parts["tokens"].sum()), len(words)
 
-    def keys_of_pairs(texts: list[str | None]) -> np.ndarray:
-        hashes, lengths = token_hashes(texts)
-        distinct, where = np.unique(hashes, return_inverse=True)
-        ids = words.find(distinct)[0][where]
-        return pair_keys(predecessors(ids, lengths, vocabulary), ids)
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = list(batch["text"])
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                hashes, lengths = token_hashes(texts[at : at + TEXTS_AT_ONCE])
+                distinct, where = np.unique(hashes, return_inverse=True)
+                ids = words.find(distinct)[0][where]
+                yield _packed("counts", *_summed(sequences(ids, lengths, vocabulary, order), np.ones((1, len(ids)), np.int64)), ranges)
+
+    packed, longer = texts.mapInPandas(tally, "kind string, range int, data binary"), []
+    for length in range(order, 2, -1):
+        level, packed = _count_longer(packed, length, folder, ranges)
+        longer.insert(0, level)
 
     # Rows with a file describe a part and how many of its pairs occur 1, 2, 3 and 4 times; the others describe words.
     columns = ["total", "once", "twice", "more", "before"]
 
     def store_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, n = _added_up(batches)
+        keys, (before, after), (n,) = _unpacked(batches, 2, 1)
         if not len(keys):
             return
         seen = [[int((n == k).sum())] for k in (1, 2, 3, 4)]
         yield pd.DataFrame({"file": [write_part(folder, keys, [n.astype(np.uint32)])], "id": keys[:1]} | dict(zip(columns, [*seen, [len(keys)]])))
-        pairs = keys.view(np.uint64) * GATHER
-        ids, at = np.unique(np.concatenate((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF))), return_inverse=True)
+        ids, at = np.unique(np.concatenate((before, after)), return_inverse=True)
         left, right = at[: len(keys)], at[len(keys) :]
         sums = [np.bincount(left, w, len(ids)).astype(np.int64) for w in (n, n == 1, n == 2, n > 2)]
         out = pd.DataFrame({"file": None, "id": ids.astype(np.int64)} | dict(zip(columns, [*sums, np.bincount(right, minlength=len(ids))])))
         for at in range(0, len(out), 100_000):
             yield out.iloc[at : at + 100_000]
 
-    counted = _in_ranges(_tallies(texts, keys_of_pairs, ranges), ranges)
     schema = "file string, id long, " + ", ".join(f"{c} long" for c in columns)
-    stored = stage(counted.mapInPandas(store_pairs, schema), "word_pairs")
+    stored = stage(_dealt(packed, "counts", ranges).mapInPandas(store_pairs, schema), "word_pairs")
     parts = stored.where("file is not null").toPandas()
     pairs = SortedArrays(folder, list(parts[["file", "id", "before"]].itertuples(index=False, name=None)), ["u4"])
     taken = discounts([int(x) for x in parts[columns[:4]].sum()])
@@ -199,7 +305,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     in_order = by_word.withColumnRenamed("id", "key").withColumn("range", F.floor(F.col("key") * ranges / (vocabulary + 1)).cast("int"))
     parts = _in_ranges(in_order, ranges).mapInPandas(store_numbers, "file string, first long, size long").toPandas()
     numbers = SortedArrays(folder, list(parts.itertuples(index=False, name=None)), ["i8", "f8", "f8"])
-    return LanguageModel(words, pairs, numbers, tokens, taken, unknown)
+    return LanguageModel(words, pairs, numbers, tokens, taken, unknown, longer)
 
 
 def language_score(text: Column, model: LanguageModel) -> Column:

@@ -12,7 +12,7 @@ from demandflow.llm import neardup
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
-from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys
+from demandflow.llm.ngrams import _HASHES, END, discounts, fit_language_model, language_score, pair_keys
 from demandflow.llm.pieces import PieceTransducer, decode_pieces, encode_pieces, read_model
 from demandflow.llm.quality import fit_quality, quality_score
 from demandflow.llm.sharding import shard_by_bytes
@@ -134,7 +134,7 @@ def test_near_duplicates_of_nothing(documents):
 def test_language_model_gives_probabilities(documents, odd_texts):
     texts = ["a b a b c", "a b c", "b c a a", "c"]
     docs = documents(list(enumerate(texts)))
-    model = fit_language_model(docs)
+    model = fit_language_model(docs, order=2)
     # After any history the probabilities of all next tokens, and of an unknown one, add up to 1.
     for history in ("a", "b", "unheard"):
         assert sum(10 ** _step(model, history, w) for w in ("a", "b", "c", "never", None)) == pytest.approx(1)
@@ -147,6 +147,48 @@ def test_language_model_gives_probabilities(documents, odd_texts):
     assert fit_language_model(documents([])).score(["a b"])["score"].tolist() == [0.0]
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_direct_counts(documents, order):
+    random.seed(3)
+    texts = [" ".join(random.choices("abcde", [8, 4, 2, 1, 1], k=random.randrange(12))) for _ in range(60)]
+    model = fit_language_model(documents(list(enumerate(texts))), order=order)
+    chance = _direct_model(texts, order)
+    for text in ["a b a c", "e e d", "", "a never b a", "a b"]:
+        tokens = ["<"] * (order - 1) + text.split() + [">"]
+        want = sum(math.log10(chance(tuple(tokens[k - order + 1 : k + 1]))) for k in range(order - 1, len(tokens)))
+        assert model.score([text])["score"][0] == pytest.approx(want)
+
+
+def test_language_model_uses_two_words_before(documents):
+    docs = documents([(k, t) for k, t in enumerate(["x a one", "y a two"] * 5)])
+    likely, unlikely = fit_language_model(docs).score(["x a one", "x a two"])["score"]
+    assert likely > unlikely + 0.3
+
+
+def _direct_model(texts, order):
+    """Modified Kneser-Ney from plain counters: a function from a tuple of words to the last one's probability."""
+    counts = Counter()
+    for text in texts:
+        tokens = ["<"] * (order - 1) + text.split() + [">"]
+        counts.update(tuple(tokens[k - order + 1 : k + 1]) for k in range(order - 1, len(tokens)))
+    levels = {order: counts}
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(gram[1:] for gram in levels[k + 1])
+    off = {k: discounts([sum(n == c for n in level.values()) for c in (1, 2, 3, 4)]) for k, level in levels.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level, taken = levels[len(gram)], off[len(gram)]
+        after = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = level[gram]
+        return (max(n - taken[min(n, 3)], 0) + sum(taken[min(x, 3)] for x in after) * chance(gram[1:])) / sum(after)
+
+    return chance
+
+
 def _step(model, history, word):
     """log10 P(word | history), straight from the model's arrays; None is the end of a text."""
     def lookup(w):
