@@ -42,11 +42,13 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 BREAK = "br"
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav footer aside form menu dialog button select".split())
+# Whole class names, ids and roles.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|form|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|form|menu|modal|nav\w*|newsletter"
+    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?!\S)", re.I)
 MAIN = {"article", "main"}
-MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
+MAIN_NAMES = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story|(?:article|entry|main|post|story)[_-](?:body|content|text))(?!\S)", re.I)
+NEVER_ASIDE = MAIN | {"body", "html"}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TEXT = "#"
 # Streams or wrappers that one task aligns.
@@ -72,7 +74,10 @@ def tokens_of(html: str | None) -> list[tuple[str, str]]:
             name, role = m[3].lower(), ""
             if m[4] and not m[2]:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
-                role = ":aside" if ASIDE_NAMES.search(names) else ":main" if MAIN_NAMES.search(names) else ""
+                if name not in ASIDE and MAIN_NAMES.search(names):
+                    role = ":main"
+                elif name not in NEVER_ASIDE and ASIDE_NAMES.search(names):
+                    role = ":aside"
             found.append((f"<{m[2]}{name}{role}>", ""))
     if html[at:].strip():
         found.append((TEXT, html[at:]))

@@ -90,3 +90,9 @@ def test_page_text(spark):
     assert got == [(1, "Head & line\nagain"), (1, "Head & line\none bold\ntwo"), (2, "Head & line\nthree"), (3, ""), (4, "plain <text>"), (5, "")]
     assert page_texts(pages.where("false")).count() == 0
     assert extract_text("<p>a<br>b", None) == "a b"
+
+
+def test_furniture_words_within_class_names_leave_the_article():
+    for names in ("post has-sidebar", "content no-sidebar", "post comments-open", "sidebar"):
+        assert extract_text(f"<body class='{names}'><article class='{names}'><p>text</p></article></body>", None) == "text"
+    assert extract_text("<body><div class='post has-sidebar'><p>text</p><div class='sidebar'>side</div></div></body>", None) == "text"
