@@ -51,6 +51,13 @@ MAIN_NAMES = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story|(?:art
 NEVER_ASIDE = MAIN | {"body", "html"}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TEXT = "#"
+# Elements that end an open paragraph, and those that end an open element of their kind; neither looks beyond the third set.
+ENDS_P = set("address article aside blockquote center details dialog div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+             "header hr li main menu nav ol p pre section table ul".split())
+CELLS, ROWS = {"td", "th"}, {"td", "th", "tr"}
+ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": CELLS, "th": CELLS, "tr": ROWS} | dict.fromkeys(
+    ("thead", "tbody", "tfoot"), ROWS | {"thead", "tbody", "tfoot"})
+BOUNDS = {"p": CELLS | {"button", "caption", "table"}} | dict.fromkeys(("li", "dt", "dd"), set("ul ol menu dl table".split()))
 # Streams or wrappers that one task aligns.
 ALIGNED_AT_ONCE = 200
 
@@ -84,6 +91,40 @@ def tokens_of(html: str | None) -> list[tuple[str, str]]:
     return found
 
 
+class OpenElements(list):
+    """The elements around a place in a page, as (name, token number, whether it is furniture).
+
+    Elements without an end tag end as in HTML: at the next of their kind, or with the element around them.
+    """
+
+    def read(self, token: str, number: int) -> None:
+        name, _, role = token.strip("</>").partition(":")
+        if token.startswith("</"):
+            self._end({name}, BOUNDS.get(name, set() if name in {"table", *ENDS_LIKE} else CELLS), alone=name in INLINE)
+            return
+        if name in ENDS_P:
+            self._end({"p"}, BOUNDS["p"])
+        if name in ENDS_LIKE:
+            self._end(ENDS_LIKE[name], BOUNDS.get(name, {"table", "select"}))
+        if name not in EMPTY:
+            self.append((name, number, name in ASIDE or role == "aside"))
+
+    def _end(self, names: set[str], bounds: set[str], alone: bool = False) -> None:
+        found = None
+        for k in range(len(self) - 1, -1, -1):
+            if self[k][0] in names:
+                found = k
+                if len(names) == 1:
+                    break
+            elif self[k][0] in bounds:
+                break
+        if found is not None:
+            del self[found : found + 1 if alone else None]
+
+    def aside(self) -> bool:
+        return any(x[2] for x in self)
+
+
 class Symbols(dict):
     """One character per token or repeated group, so that streams are strings."""
 
@@ -212,19 +253,14 @@ def extract_text(html: str | None, wrapper: str | None) -> str:
     """
     tokens = tokens_of(html)
     first, last = _main_span(tokens, wrapper)
-    blocks, skipped, depth = [[]], "", 0
-    for token, text in tokens[first:last]:
+    around, blocks = OpenElements(), [[]]
+    for number, (token, text) in enumerate(tokens[first:last]):
         if token == TEXT or not token:
-            if not skipped:
+            if not around.aside() and not any(x[0] == "head" or x[0] == "header" and first == 0 for x in around):
                 blocks[-1].append(text)
             continue
-        name, _, role = token.strip("</>").partition(":")
-        closes = token.startswith("</")
-        if skipped:
-            depth += (name == skipped) * (-1 if closes else 1)
-            skipped = skipped if depth else ""
-        elif not closes and name not in EMPTY and (name in ASIDE or role == "aside" or name in {"head", "header"} and first == 0):
-            skipped, depth = name, 1
+        around.read(token, number)
+        name = token.strip("</>").partition(":")[0]
         if name not in INLINE:
             blocks.append([])
         elif name == BREAK:

@@ -96,3 +96,9 @@ def test_furniture_words_within_class_names_leave_the_article():
     for names in ("post has-sidebar", "content no-sidebar", "post comments-open", "sidebar"):
         assert extract_text(f"<body class='{names}'><article class='{names}'><p>text</p></article></body>", None) == "text"
     assert extract_text("<body><div class='post has-sidebar'><p>text</p><div class='sidebar'>side</div></div></body>", None) == "text"
+
+
+def test_unclosed_furniture_ends_as_in_html():
+    assert extract_text("<article><p class='notice'>Note<p>one</p><p>two</p></article>", None) == "one\ntwo"
+    assert extract_text("<article><ul><li class='share'>Share<li>one</li></ul><p>two</p></article>", None) == "one\ntwo"
+    assert extract_text("<article><div><span class='share'>Share</div><p>two</p></article>", None) == "two"
