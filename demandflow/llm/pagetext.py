@@ -1,10 +1,13 @@
 """Main text of web pages by wrapper inference.
 
 Pages of one host come from a template.  Its *wrapper* is a regular expression
-without unions over tags and text slots that all of the host's pages match.
-It is inferred by alignment: start from one page's token stream, align the
-next, and resolve each mismatch into an optional or a repeated group.  The
-stretch of the wrapper that holds the article then marks it on every page.
+without unions over tags, fixed texts and text slots that all of the host's
+pages match.  A text that most of the host's pages share is fixed; any other
+fills a slot.  The wrapper is inferred by alignment: start from one page's
+token stream, align the next, and resolve each mismatch into an optional or a
+repeated group.  The stretch of the wrapper that holds the slots, apart from
+links and page furniture, then marks the article on every page.  Tag and class
+names only narrow it down.
 
 Pages are first reduced to their token streams with repetitions folded; a host
 has few different ones however many pages it has, so Spark counts them down to
@@ -17,12 +20,14 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -62,18 +67,27 @@ BOUNDS = {"p": CELLS | {"button", "caption", "table"}} | dict.fromkeys(("li", "d
 ALIGNED_AT_ONCE = 200
 
 
-def tokens_of(html: str | None) -> list[tuple[str, str]]:
+def text_key(text: str) -> int:
+    """Signed 64-bit hash of a text, whatever its white space; never 0."""
+    return xxhash.xxh3_64_intdigest(" ".join(text.split()).encode("utf-8", "surrogatepass")) - (1 << 63) or 1
+
+
+def tokens_of(html: str | None, fixed: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
     """Tags and texts of a page as (token, text).
 
     A tag's token is its name; ``:aside`` or ``:main`` is added when its
     class, id or role says that it holds page furniture or the article.
-    Comments, scripts and the like leave no token.
+    Comments, scripts and the like leave no token.  Texts whose key is among
+    ``fixed`` have it in their token; all others have the same one.
     """
+    def token(text: str) -> str:
+        return f"={key};" if fixed and (key := text_key(text)) in fixed else TEXT
+
     found, at, html = [], 0, html or ""
     for m in MARKUP.finditer(html):
         text = html[at : m.start()]
         if text and not text.isspace():
-            found.append((TEXT, text))
+            found.append((token(text), text))
         elif text:
             found.append(("", text))
         at = m.end()
@@ -87,7 +101,7 @@ def tokens_of(html: str | None) -> list[tuple[str, str]]:
                     role = ":aside"
             found.append((f"<{m[2]}{name}{role}>", ""))
     if html[at:].strip():
-        found.append((TEXT, html[at:]))
+        found.append((token(html[at:]), html[at:]))
     return found
 
 
@@ -146,10 +160,10 @@ class Symbols(dict):
 REPEATED = re.compile(r"(.{1,16}?)\1+", re.S)
 
 
-def folded_stream(html: str | None) -> str:
+def folded_stream(html: str | None, fixed: frozenset[int] = frozenset()) -> str:
     """The page's token stream with every repetition as one group, as JSON."""
     symbols = Symbols()
-    stream, before = "".join(symbols[t] for t, _ in tokens_of(html) if t), ""
+    stream, before = "".join(symbols[t] for t, _ in tokens_of(html, fixed) if t), ""
     while stream != before:
         before, stream = stream, REPEATED.sub(lambda m: symbols[("+", m[1])], stream)
     return json.dumps(symbols.spell(stream), separators=(",", ":"))
@@ -210,13 +224,52 @@ def infer_wrapper(streams: list[str]) -> str:
     return json.dumps(wrapper, separators=(",", ":"))
 
 
-def _opens_main(token: object) -> bool:
-    return isinstance(token, str) and not token.startswith("</") and (token[1:-1] in MAIN or token.endswith(":main>"))
+def _flat(item: str | list) -> Iterator[str]:
+    if isinstance(item, str):
+        yield item
+    else:
+        for part in item[1:]:
+            yield from _flat(part)
+
+
+def article_span(items: list) -> tuple[int, int, bool] | None:
+    """First item of the article, the one after its last, and whether an article element says so; None without slots.
+
+    The article reaches from the first to the last slot outside links and
+    furniture.  Elements named as the article narrow it down if they hold such
+    slots.
+    """
+    around, slots, inside = OpenElements(), [], {True: [], False: []}
+    ends: dict[int, int] = {}
+    named: dict[int, tuple[int, bool]] = {}
+    number = 0
+    for k, item in enumerate(items):
+        for token in _flat(item):
+            number += 1
+            if token == TEXT:
+                names = {x[0] for x in around}
+                if not around.aside() and not names & {"a", "head"}:
+                    slots.append(k)
+                    for _, opened, _ in around:
+                        if opened in named:
+                            inside[named[opened][1]].append(opened)
+            elif token.startswith("<"):
+                around.read(token, number)
+                if not token.startswith("</") and (token[1:-1].partition(":")[0] in MAIN or token.endswith(":main>")):
+                    named[number] = k, token[1:-1].partition(":")[0] in MAIN
+            for _, opened, _ in around:
+                if opened in named:
+                    ends[opened] = k
+    for by_element in (True, False):
+        if found := set(inside[by_element]):
+            last = max(ends[x] for x in found)
+            return min(named[x][0] for x in found), min(last + 2, len(items)), by_element
+    return (slots[0], slots[-1] + 1, False) if slots else None
 
 
 @lru_cache(maxsize=4096)
 def wrapper_pattern(wrapper: str) -> re.Pattern:
-    """The wrapper as a pattern over joined tokens; group ``main`` is the article.
+    """The wrapper as a pattern over joined tokens; group ``article`` or ``slots`` is the article.
 
     Groups are possessive: a match takes time in proportion to the page.
     """
@@ -224,48 +277,55 @@ def wrapper_pattern(wrapper: str) -> re.Pattern:
         return "".join(re.escape(x) if isinstance(x, str) else f"(?:{spell(x[1:])}){x[0]}+" for x in items)
 
     items = json.loads(wrapper)
-    first = next((k for k, x in enumerate(items) if _opens_main(x)), None)
-    if first is None:
+    span = article_span(items)
+    if span is None:
         return re.compile(spell(items))
-    close = "</" + re.match(r"<(\w+)", items[first])[1] + ">"
-    last = max((k for k, x in enumerate(items) if x == close and k > first), default=len(items) - 1)
-    return re.compile(f"{spell(items[:first])}(?P<main>{spell(items[first : last + 1])}){spell(items[last + 1 :])}")
+    first, end, by_element = span
+    return re.compile(f"{spell(items[:first])}(?P<{'article' if by_element else 'slots'}>{spell(items[first:end])}){spell(items[end:])}")
 
 
-def _main_span(tokens: list[tuple[str, str]], wrapper: str | None) -> tuple[int, int]:
-    """First and last token of the article; without one in the wrapper, of the whole page."""
-    ends = list(accumulate(len(t) for t, _ in tokens))
-    stream = "".join(t for t, _ in tokens)
-    match = wrapper_pattern(wrapper).fullmatch(stream) if wrapper else None
-    if match and "main" in match.re.groupindex:
-        return bisect_left(ends, match.start("main") + 1), bisect_left(ends, match.end("main")) + 1
-    first = next((k for k, (t, _) in enumerate(tokens) if t and t != TEXT and _opens_main(t)), None)
-    if first is None:
-        return 0, len(tokens)
-    close = "</" + re.match(r"<(\w+)", tokens[first][0])[1] + ">"
-    return first, max((k for k, (t, _) in enumerate(tokens) if t == close and k > first), default=len(tokens) - 1) + 1
+@lru_cache(maxsize=4096)
+def fixed_texts(wrapper: str | None) -> frozenset[int]:
+    """Keys of the texts that the wrapper holds as fixed."""
+    return frozenset(int(x) for x in re.findall(r'"=(-?\d+);"', wrapper or ""))
+
+
+def _main_span(tokens: list[tuple[str, str]], wrapper: str | None) -> tuple[int, int, bool]:
+    """First token of the article, the one after its last, and whether fixed texts belong to it."""
+    match = wrapper_pattern(wrapper).fullmatch("".join(t for t, _ in tokens)) if wrapper else None
+    if match and match.re.groupindex:
+        (group,) = match.re.groupindex
+        ends = list(accumulate(len(t) for t, _ in tokens))
+        if TEXT in match[group] or group == "article" and match[group]:
+            return bisect_left(ends, match.start(group) + 1), bisect_left(ends, match.end(group)) + 1, group == "article"
+    return article_span([t for t, _ in tokens]) or (0, len(tokens), False)
 
 
 def extract_text(html: str | None, wrapper: str | None) -> str:
     """The article's blocks, one per line, without page furniture inside it.
 
+    Outside article elements, blocks of only fixed text are furniture too.
     White space in a block becomes one space.  Empty if there is no text.
     """
-    tokens = tokens_of(html)
-    first, last = _main_span(tokens, wrapper)
-    around, blocks = OpenElements(), [[]]
-    for number, (token, text) in enumerate(tokens[first:last]):
-        if token == TEXT or not token:
+    tokens = tokens_of(html, fixed_texts(wrapper))
+    if not any(t == TEXT for t, _ in tokens):  # nothing tells this page's own text from the template
+        tokens, wrapper = tokens_of(html), None
+    first, end, whole = _main_span(tokens, wrapper)
+    around, blocks, own = OpenElements(), [[]], [whole]
+    for number, (token, text) in enumerate(tokens[first:end]):
+        if not token.startswith("<"):
             if not around.aside() and not any(x[0] == "head" or x[0] == "header" and first == 0 for x in around):
                 blocks[-1].append(text)
+                own[-1] |= token == TEXT
             continue
         around.read(token, number)
         name = token.strip("</>").partition(":")[0]
         if name not in INLINE:
             blocks.append([])
+            own.append(whole)
         elif name == BREAK:
             blocks[-1].append(" ")
-    lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
+    lines = (" ".join(unescape("".join(b)).split()) for b, keep in zip(blocks, own) if keep)
     return "\n".join(x for x in lines if x)
 
 
@@ -274,13 +334,33 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def shared_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``: keys of the texts on more than half of a host's pages, copies of one page aside."""
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: dict[tuple[str, int], list[int]] = {}
+            for host, html in zip(batch["host"], batch["html"]):
+                page = text_key(html)
+                for key in {text_key(text) for token, text in tokens_of(html) if token == TEXT} | {0}:  # 0 counts the pages
+                    seen = found.setdefault((host, key), [0, page, page])
+                    seen[:] = seen[0] + 1, min(seen[1], page), max(seen[2], page)
+            yield pd.DataFrame([(*k, *v) for k, v in found.items()], columns=["host", "text", "pages", "least", "most"])
+
+    counts = pages.mapInPandas(tally, "host string, text long, pages long, least long, most long").groupBy("host", "text").agg(
+        F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
+    counts = stage(counts.where("text = 0 or least < most"), "shared_texts")
+    totals = counts.where("text = 0").select("host", F.col("pages").alias("total"))
+    return stage(counts.where("text != 0").join(totals, "host").where("pages * 2 > total").groupBy("host").agg(F.collect_set("text").alias("fixed")), "fixed_texts")
+
+
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``host`` and ``wrapper``: one inferred from all pages of each host."""
     @pandas_udf("string")
-    def folded(html: pd.Series) -> pd.Series:
-        return html.map(folded_stream, na_action=None)
+    def folded(html: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([folded_stream(h, frozenset() if f is None else frozenset(f.tolist())) for h, f in zip(html, fixed)], dtype=object)
 
-    streams = pages.where(F.col(html_col).isNotNull()).select(host_of(F.col(url_col)).alias("host"), folded(html_col).alias("wrapper"))
+    known = pages.where(F.col(html_col).isNotNull()).select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
+    streams = known.join(shared_texts(known), "host", "left").select("host", folded("html", "fixed").alias("wrapper"))
     left = stage(streams.groupBy("host", "wrapper").agg(F.count("*").alias("pages")), "token_streams")
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:

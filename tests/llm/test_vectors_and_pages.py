@@ -92,6 +92,14 @@ def test_page_text(spark):
     assert extract_text("<p>a<br>b", None) == "a b"
 
 
+def test_article_of_plain_elements_is_what_differs_between_pages(spark):
+    page = "<body><div>Home | About</div><div>{0} May</div><div>All topics</div><div><p>Story {0}</p><p>told {0} times</p></div><div>Imprint</div></body>"
+    rows = [(k, "http://a.example/", page.format(k)) for k in range(5)] + [(9, "http://b.example/", page.format(9))] * 2
+    got = {r["page_id"]: r["main_text"] for r in page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(got[k] == f"{k} May\nStory {k}\ntold {k} times" for k in range(5))
+    assert "Story 9\ntold 9 times" in got[9]  # copies of one page do not make its text a template
+
+
 def test_furniture_words_within_class_names_leave_the_article():
     for names in ("post has-sidebar", "content no-sidebar", "post comments-open", "sidebar"):
         assert extract_text(f"<body class='{names}'><article class='{names}'><p>text</p></article></body>", None) == "text"
