@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from demandflow.llm import neighbours
 from demandflow.llm.components import connected_components
 from demandflow.llm.neighbours import nearest_neighbours
 from demandflow.llm.pagetext import extract_text, infer_wrapper, folded_stream, page_texts, wrapper_pattern, tokens_of
@@ -34,6 +35,21 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 150
 
 
+def test_neighbours_in_many_lists_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 100)
+    random = np.random.default_rng(4)
+    centres = random.standard_normal((40, 16))
+    vectors = (centres[np.arange(3000) % 40] + 0.5 * random.standard_normal((3000, 16))).astype(np.float32)
+    lists = neighbours.fit_lists(vectors.astype(float), float(np.linalg.norm(vectors.astype(float), axis=1).max()), 3000, 10)
+    assert lists.probes < len(lists.centroids) == 30  # some lists are left out
+    table = _table(spark, [(k, v, 1) for k, v in enumerate(vectors)])
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, table.where("vec_id % 30 = 0"), nearest=10).collect()}
+    scores = vectors[::30].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(100), np.arange(0, 3000, 30)] = -np.inf
+    want = {(30 * q, int(k)) for q, row in enumerate(scores) for k in np.argsort(-row)[:10]}
+    assert len(got & want) >= 0.9 * 1000
+
+
 def test_few_or_no_candidates(spark):
     table = _table(spark, [(1, [1, 0], 1), (2, [0, 1], 1), (3, [1, 1], 1)])
     got = [(r["query_id"], r["rank"], r["vec_id"]) for r in nearest_neighbours(table, table.where("vec_id = 1")).orderBy("rank").collect()]
