@@ -22,8 +22,9 @@ from demandflow.llm.pieces import decode_pieces, encode_pieces, read_model
 from demandflow.llm.quality import fit_quality, quality_score
 from demandflow.session import build_session
 
-# Below this a text's n-grams look like no known language; ordinary short texts reach 0.4.
-LEAST_LIKENESS = 0.25
+# Below this a text's n-grams look like no known language.  Labelled documents of any length score 0.38 or more, single
+# sentences in their languages 0.365 or more, and sentences in related languages up to 0.358.
+LEAST_LIKENESS = 0.36
 # A document goes when it is more likely bad than good.
 LEAST_QUALITY = 0.5
 

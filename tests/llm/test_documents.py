@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from demandflow.llm import neardup
+from demandflow.llm.common import read_corpus
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
@@ -165,6 +167,22 @@ def test_language_model_uses_two_words_before(documents):
     assert likely > unlikely + 0.3
 
 
+def test_only_texts_in_the_languages_of_the_corpus_stay(spark, data_root):
+    # Sentences made up for this test; the second group's languages are not in the corpus.
+    known = ["Yesterday evening we went to the cinema, but the film was so boring that we drove home earlier than planned.",
+             "Gestern Abend waren wir im Kino, aber der Film war so langweilig, dass wir früher nach Hause gefahren sind.",
+             "Mélangez la farine avec les oeufs et laissez reposer la pâte pendant une demi-heure.",
+             "Mi abuela vive en un pueblo pequeño cerca del mar y cultiva tomates."]
+    foreign = ["La mattina presto il mercato si riempie di gente che compra frutta e verdura, mentre i bambini vanno a scuola.",
+               "Wij hebben gisteren een nieuwe fiets gekocht omdat de oude niet meer gerepareerd kon worden.",
+               "Igår kväll gick vi på bio men filmen var så tråkig att vi åkte hem tidigare än vi hade tänkt."]
+    docs = read_corpus(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(-1 - k, t, None) for k, t in enumerate(known + foreign)], docs.schema)
+    kept = keep_known_languages(spark, docs.union(more), "")
+    assert {r["text"] for r in kept.where("doc_id < 0").collect()} == set(known)
+    assert kept.where("doc_id >= 0").count() == docs.where("doc_id >= 0 and text rlike '\\\\p{L}'").count()
+
+
 def _direct_model(texts, order):
     """Modified Kneser-Ney from plain counters: a function from a tuple of words to the last one's probability."""
     counts = Counter()
