@@ -52,6 +52,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+# All bytes of a UTF-8 text but digits, lower-case ASCII letters and those of other characters become spaces.
+_WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+_GAPS = bytes(b if b in _WORD_BYTES else 32 for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of digits, ASCII letters (in lower case) and all characters beyond ASCII, as UTF-8."""
+    return text.encode("utf-8", "surrogatepass").lower().translate(_GAPS).split() if text else []
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit hashes so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
