@@ -43,10 +43,3 @@ def rows_with_new_keys(source: DataFrame, keys: DataFrame, key: str | None = Non
     target_key = target_key or keys.columns[0]
     k = keys.select(F.col(target_key).alias("_target_key"))
     return source.join(k, source[key].eqNullSafe(k["_target_key"]), "left_anti")
-
-
-def rows_with_known_keys(source: DataFrame, keys: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
-    """Source rows whose key equals some key in ``keys`` (null equal to null)."""
-    target_key = target_key or keys.columns[0]
-    k = keys.select(F.col(target_key).alias("_target_key"))
-    return source.join(k, source[key].eqNullSafe(k["_target_key"]), "left_semi")

@@ -1,69 +1,22 @@
 """Global row numbers and ranks without moving all rows into one partition.
 
 ``row_number() OVER (ORDER BY k)`` with no PARTITION BY puts every row in a
-single task.  Here the rows are range-partitioned on the sort keys instead;
-each range is a bucket whose rows all sort before the next bucket's.  Only the
-per-bucket row counts (one row per bucket and group) meet in one place, where
-a running sum turns them into offsets; each bucket then numbers its own rows
-and adds its offset.
-
-* ``row_number``: ties are broken by a row id, so a sort key shared by many
-  rows is split over several buckets instead of filling one.
-* ``rank``: equal keys must share a number, so rows are first counted per
-  distinct key (a hot key becomes one row), the distinct keys are positioned
-  with the same bucketed running sum weighted by their counts, and the rank
-  of each key is joined back to its rows with hot keys salted.
-
-The input is written once to the shared work area, so the range sampling,
-the bucketing, the counts and the numbering all read the same rows and the
-upstream plan runs only once.
+single task.  Here the rows are sorted over the whole cluster and written to
+the shared work area.  Each file then holds the rows that follow those of the
+file before it, and Parquet readers know every row's place in its file, so a
+row's number is that place plus the rows of all earlier files.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.operators.joins import skew_join
-from demandflow.session import materialize, new_run_dir
-
-# Rows per range bucket when the caller does not fix the bucket count.
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _bucket_count(staged: DataFrame, buckets: int | None) -> int:
-    """One bucket per core, more when that would exceed ROWS_PER_BUCKET rows."""
-    if buckets:
-        return buckets
-    return max(staged.sparkSession.sparkContext.defaultParallelism, -(-staged.count() // ROWS_PER_BUCKET))
-
-
-def _positions(staged: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str], weight: str | None,
-               out_col: str, buckets: int, stage_dir: str) -> DataFrame:
-    """Adds ``out_col`` = 1 + total weight of the earlier rows in the group (weight 1 per row if none)."""
-    part_cols = [F.col(c).asc_nulls_last() for c in partition_by]
-    ranged = staged.repartitionByRange(buckets, *part_cols, *order_by).withColumn("_bucket", F.spark_partition_id())
-    ranged = materialize(ranged, f"{stage_dir}/buckets")
-    w = F.col(weight) if weight else F.lit(1)
-
-    counts = ranged.groupBy(*partition_by, "_bucket").agg(F.sum(w).alias("_rows"))
-    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *partition_by, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    # One row per (group, bucket): bounded by the bucket count times the
-    # number of groups, which callers keep small (networks, or none).
-    offsets = F.broadcast(materialize(offsets, f"{stage_dir}/offsets"))
-
-    within = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)
-    earlier = F.coalesce(F.sum(w).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (
-        ranged.join(offsets, [*partition_by, "_bucket"], "inner")
-        .withColumn(out_col, (earlier + F.col("_offset") + F.lit(1)).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+from demandflow.session import new_run_dir
 
 
 def number_rows(
@@ -78,15 +31,28 @@ def number_rows(
     """Number rows ``start, start+1, ...`` in ``order_by`` order within ``partition_by``.
 
     Like ``row_number()``: no gaps, ties in any order.  ``partition_by``
-    columns must not be null.  The result has the input columns plus
+    columns must not be null.  The rows are sorted into ``buckets`` files, by
+    default one per shuffle partition.  The result has the input columns plus
     ``out_col`` (BIGINT).
     """
     spark = df.sparkSession
-    stage_dir = stage_dir or new_run_dir(spark, "numbering")
-    staged = materialize(df, f"{stage_dir}/input").withColumn("_row_id", F.monotonically_increasing_id())
-    buckets = _bucket_count(staged, buckets)
-    numbered = _positions(staged, [*order_by, F.col("_row_id").asc()], partition_by, None, out_col, buckets, stage_dir)
-    return numbered.withColumn(out_col, (F.col(out_col) + F.lit(start - 1)).cast("bigint")).drop("_row_id")
+    path = f"{stage_dir or new_run_dir(spark, 'numbering')}/sorted"
+    # The hash lets rows with equal keys spread over several files.
+    keys = [*[F.col(c).asc() for c in partition_by], *order_by, F.xxhash64(*df.columns).asc()]
+    ordered = df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys) if buckets else df.orderBy(*keys)
+    ordered.write.mode("overwrite").parquet(path)
+
+    rows = spark.read.schema(df.schema).parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),
+                                                             F.col("_metadata.row_index").alias("_row"))
+    # One row per file that a task wrote; their names hold the task's number.
+    sizes = sorted(rows.groupBy("_file").count().collect(), key=lambda r: (int(re.match(r"part-(\d+)", r["_file"])[1]), r["_file"]))
+    before = accumulate([r["count"] for r in sizes], initial=0)
+    offsets = spark.createDataFrame([(r["_file"], n) for r, n in zip(sizes, before)], "_file string, _before bigint")
+    numbered = rows.join(F.broadcast(offsets), "_file").withColumn(out_col, F.col("_before") + F.col("_row") + start)
+    if partition_by:
+        first = numbered.groupBy(*partition_by).agg(F.min(out_col).alias("_first"))
+        numbered = numbered.join(first, [*partition_by]).withColumn(out_col, F.col(out_col) - F.col("_first") + start)
+    return numbered.select(*df.columns, out_col)
 
 
 def rank_rows(
@@ -99,22 +65,10 @@ def rank_rows(
 ) -> DataFrame:
     """``rank()`` over ``keys`` ascending with nulls last, within ``partition_by``.
 
-    Rows with equal keys (nulls equal to nulls) share a rank; the next rank
-    skips by the size of the tie.  The result has the input columns plus
-    ``out_col`` (BIGINT).
+    Rows with equal keys (nulls equal to nulls) share the number of their
+    first row.  The result has the input columns plus ``out_col`` (BIGINT).
     """
-    spark = df.sparkSession
-    stage_dir = stage_dir or new_run_dir(spark, "ranking")
-    staged = materialize(df, f"{stage_dir}/input")
-    key_cols = [*partition_by, *keys]
-    per_key = materialize(
-        staged.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_weight")), f"{stage_dir}/keys"
-    )
-    buckets = _bucket_count(per_key, buckets)
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    ranked = _positions(per_key, order, partition_by, "_weight", out_col, buckets, f"{stage_dir}/positions")
-    # Attach each key's rank to its rows; null keys match null keys through
-    # the struct, and hot keys are salted (or the key table broadcast).
-    keyed_rows = staged.withColumn("_key", F.struct(*[F.col(c) for c in key_cols]))
-    keyed_ranks = ranked.select(F.struct(*[F.col(c) for c in key_cols]).alias("_key"), out_col)
-    return skew_join(keyed_rows, keyed_ranks, "_key", "inner").drop("_key")
+    numbered = number_rows(df, [F.col(k).asc_nulls_last() for k in keys], out_col, partition_by, buckets, stage_dir=stage_dir)
+    key = F.struct(*[F.col(c) for c in (*partition_by, *keys)])  # a struct of nulls equals another
+    first = numbered.groupBy(key.alias("_key")).agg(F.min(out_col).alias(out_col))
+    return numbered.drop(out_col).withColumn("_key", key).join(first, "_key").select(*df.columns, out_col)

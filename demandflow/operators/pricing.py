@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow import schemas
-from demandflow.operators.joins import skew_join
 
 # Sums of cases are narrowed to this type before multiplying by a case weight
 # so that the product keeps 8 decimal places: DECIMAL(25,4) x DECIMAL(12,4)
@@ -33,16 +32,16 @@ def case_weight_lbs(qty: Column, weight: Column) -> Column:
     return qty * weight
 
 
-def priced_rows(forecast: DataFrame, items: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def priced_rows(forecast: DataFrame, items: DataFrame) -> DataFrame:
     """One row per forecast row and matching item row: sku, start_ts, qty, case_weight, lbs.
 
-    Used where every priced row is part of the result; the join salts hot
-    item codes so no task receives all rows of one code.
+    Used where every priced row is part of the result.  Spark broadcasts the
+    items when they are small; else its adaptive skew join splits the rows of a
+    hot code over several tasks.
     """
     fc = forecast.select("sku", "start_ts", "qty").where(F.col("sku").isNotNull())
     it = items.select("sku", "case_weight").where(F.col("sku").isNotNull())
-    joined = skew_join(fc, it, "sku", "inner", hot)
-    return joined.select(
+    return fc.join(it, "sku").select(
         "sku", "start_ts", "qty", "case_weight",
         case_weight_lbs(F.col("qty"), F.col("case_weight")).cast(schemas.LBS_ROW).alias("lbs"),
     )

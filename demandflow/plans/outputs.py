@@ -11,7 +11,7 @@ from demandflow import schemas
 from demandflow.plans.quality import tag_forecast_rows
 from demandflow.session import new_run_dir, work_root
 from demandflow.sinks.landing import land_forecast
-from demandflow.sinks.loads import replace_table
+from demandflow.sinks.loads import read_target, replace_table
 from demandflow.sources.tables import read_table
 
 
@@ -67,4 +67,4 @@ def forecast_current(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or f"{_folder_of(spark, tables_dir, 'forecast_current')}/fcst_current"
     rows = latest_versions(read_table(spark, tables_dir, "fcst_export"))
     replace_table(rows, target, target_name="fcst_current", allow_empty=True)
-    return spark.read.schema(schemas.FCST_EXPORT).parquet(target)
+    return read_target(spark, target)

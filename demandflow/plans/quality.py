@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow import schemas
-from demandflow.operators.joins import skew_join
+from demandflow.functions.periods import at_month_start
 from demandflow.operators.keys import key_set
 from demandflow.sources.tables import read_table
 
@@ -17,7 +17,7 @@ UNKNOWN_SKU = "unknown_sku"
 NULL_START = "null_start"
 
 
-def tag_forecast_rows(forecast: DataFrame, items: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def tag_forecast_rows(forecast: DataFrame, items: DataFrame) -> DataFrame:
     """Every forecast row with ``reason``: why the demand joins would drop it, or null.
 
     ``null_sku`` when the code is null, else ``unknown_sku`` when no item has
@@ -25,7 +25,7 @@ def tag_forecast_rows(forecast: DataFrame, items: DataFrame, hot: DataFrame | No
     """
     known = key_set(items, "sku").where(F.col("sku").isNotNull()).select("sku", F.lit(True).alias("_known"))
     cols = forecast.columns
-    joined = skew_join(forecast, known, "sku", "left", hot)
+    joined = forecast.join(known, "sku", "left")
     reason = (
         F.when(F.col("sku").isNull(), F.lit(NULL_SKU))
         .when(F.col("_known").isNull(), F.lit(UNKNOWN_SKU))
@@ -93,48 +93,38 @@ def _check_counts(df: DataFrame, checks: list[tuple[str, Column]], key: str | No
 
 
 def forecast_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed: counts and shares of missing, unknown and padded codes, gaps, repeats, boundary and late rows."""
+    """Per feed: counts and shares of missing, unknown and padded codes, gaps, repeats, boundary and late rows.
+
+    Defects are counted per code first, which is also where codes without an
+    item are found; only repeated rows need the feed grouped by all columns.
+    """
     items = read_table(spark, tables_dir, "item_master")
-    known = key_set(items, "sku").where(F.col("sku").isNotNull()).select("sku", F.lit(True).alias("_known"))
+    known = key_set(items, "sku").select("sku", F.lit(True).alias("_known"))
+    sku, ts, qty = F.col("sku"), F.col("start_ts"), F.col("qty")
     frames = []
     for feed, loaded in (("fcst_export", "published_at"), ("fcst_import", "loaded_at")):
         fc = read_table(spark, tables_dir, feed)
-        # Repeats are counted on the grouped rows: copies beyond the first.
-        grouped = fc.groupBy(*fc.columns).agg(F.count(F.lit(1)).alias("_n"))
-        tagged = skew_join(grouped, known, "sku", "left")
-        ts = F.col("start_ts")
-        checks = [
-            ("null_sku", F.col("sku").isNull()),
-            ("unknown_sku", F.col("sku").isNotNull() & F.col("_known").isNull()),
-            ("padded_sku", F.col("sku").startswith(" ") | F.col("sku").endswith(" ")),
-            ("null_start", ts.isNull()),
-            ("null_qty", F.col("qty").isNull()),
-            ("negative_qty", F.col("qty") < 0),
-            ("boundary_midnight", ts == F.trunc(ts, "month").cast("timestamp_ntz")),
-            ("late", F.col(loaded) > ts),
-        ]
-        per_check = tagged.select(
-            F.explode(
-                F.array(
-                    *[F.when(cond, F.struct(F.lit(name).alias("check_name"), F.col("_n").alias("n"))) for name, cond in checks],
-                    F.when(F.col("_n") > 1, F.struct(F.lit("repeated_row").alias("check_name"), (F.col("_n") - 1).alias("n"))),
-                )
-            ).alias("c")
-        ).where(F.col("c").isNotNull())
-        counts = per_check.groupBy(F.col("c.check_name").alias("check_name")).agg(F.sum("c.n").alias("row_count"))
-        total = fc.count()
-        names = spark.createDataFrame(
-            [(n,) for n in [c for c, _ in checks[:6]] + ["repeated_row"] + [c for c, _ in checks[6:]]], "check_name string"
-        )
-        frames.append(
-            names.join(counts, "check_name", "left")
-            .select(
-                F.lit(feed).alias("feed"),
-                "check_name",
-                F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                (F.coalesce("row_count", F.lit(0)) / F.lit(total if total else None)).cast("double").alias("share"),
-            )
+        defects = {
+            "null_sku": sku.isNull(),
+            "padded_sku": sku.startswith(" ") | sku.endswith(" "),
+            "null_start": ts.isNull(),
+            "null_qty": qty.isNull(),
+            "negative_qty": qty < 0,
+            "boundary_midnight": at_month_start(ts),
+            "late": F.col(loaded) > ts,
+        }
+        per_code = fc.groupBy("sku").agg(F.count("*").alias("_rows"), *[F.count_if(when).alias(name) for name, when in defects.items()])
+        unknown = F.when(sku.isNotNull() & F.col("_known").isNull(), F.col("_rows"))
+        totals = per_code.join(known, "sku", "left").agg(
+            F.sum("_rows").alias("_rows"), F.sum(unknown).alias("unknown_sku"), *[F.sum(name).alias(name) for name in defects]
         )
+        copies = fc.groupBy(*fc.columns).agg((F.count("*") - 1).alias("_more")).agg(F.sum("_more").alias("repeated_row"))
+        names = [*defects, "unknown_sku", "repeated_row"]
+        both = totals.unionByName(copies, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ("_rows", *names)])
+        counts = F.array(*[F.struct(F.lit(n).alias("check_name"), F.coalesce(n, F.lit(0)).alias("row_count")) for n in names])
+        frames.append(both.select("_rows", F.explode(counts).alias("c")).select(
+            F.lit(feed).alias("feed"), "c.*", (F.col("c.row_count") / F.when(F.col("_rows") > 0, F.col("_rows"))).alias("share")
+        ))
     return reduce(DataFrame.unionByName, frames)
 
 

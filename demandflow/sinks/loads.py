@@ -1,26 +1,31 @@
 """Serving-table loads: append rows with new keys, or replace a table whole.
 
-Both loads stage their rows first, so the rows written and the audit rows
-come from one computation, and a stopped run never leaves a half-computed
-result in the target:
-
-* **append** (item sync): the target's key set is read afresh, new rows are
-  found with a null-safe anti join and written, with their audit rows, to
-  staging folders beside the target and the audit table.  Their files are then
-  renamed into place.  A load that was stopped in between is finished by the
-  next one before it reads the keys, so rows and audit always arrive together.
-* **replace** (forecast refresh): the new rows are written complete into a
-  hidden staging folder beside the target, checked to be non-empty, and then
-  swapped in by renaming folders.  Until the swap the old rows stay in place;
-  the previous version is kept beside the target for rollback.  A run that
-  finds the target missing, because the one before stopped inside the swap,
-  first puts the previous version back.
-
-Values bind to the target by position (:func:`conform_to_target`).
+A serving table is a folder of Parquet files in which every load has a folder
+of its own (``load-000001``, ...) beside the files the table began with.
+Spark's committer writes a load and marks it complete; :func:`read_target`
+reads complete loads only.  Nobody sees a load that was stopped, and the next
+one takes its number and writes it anew.
+
+* **append** (item sync): the target's key set is read afresh, and the rows
+  found with a null-safe anti join become the next load.
+* **replace** (forecast refresh): the new table is written complete into a
+  hidden folder beside the target, checked to be non-empty, and then swapped
+  in by renaming folders.  Until the swap the old rows stay in place; the
+  previous version is kept beside the target for rollback.  A run that finds
+  the target missing, because the one before stopped inside the swap, first
+  puts the previous version back.
+
+The audit table has one partition for each load, made from the load's own
+rows.  Every run writes the partitions that are missing, so a stop between a
+load and its audit is made good by the next run.
+
+A target has one writer at a time.  Values bind to it by position
+(:func:`conform_to_target`).
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -51,8 +56,23 @@ class LoadResult:
     rows_after: int
 
 
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix`` and were written to the end, in order."""
+    fs, pattern = hadoop_fs(spark, f"{path}/{prefix}*/_SUCCESS")
+    return sorted(st.getPath().getParent().getName() for st in fs.globStatus(pattern) or [])
+
+
 def read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All rows of a serving table: those it began with and those of every complete load."""
+    fs, folder = hadoop_fs(spark, path)
+    has_files = any(st.isFile() and st.getPath().getName()[0] not in "._" for st in fs.listStatus(folder))
+    return spark.read.parquet(*[path] * has_files, *[f"{path}/{load}" for load in complete_folders(spark, path, "load-")])
+
+
+def next_load(spark: SparkSession, path: str) -> str:
+    """The number after the last complete load of a table; a stopped load's number is used again."""
+    numbers = [int(n[1]) for load in complete_folders(spark, path, "load-") if (n := re.fullmatch(r"load-(\d+)", load))]
+    return f"load-{max(numbers, default=0) + 1:06d}"
 
 
 def item_audit(rows: DataFrame, target_name: str = ITEM_TARGET) -> DataFrame:
@@ -84,85 +104,33 @@ def forecast_audit(rows: DataFrame, target_name: str = FORECAST_TARGET) -> DataF
     )
 
 
-def incoming_dir(path: str) -> str:
-    """Hidden staging folder beside a table (same file system, ignored by readers)."""
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return f"{parent}/.{name}.incoming"
-
-
-def publish_files(spark: SparkSession, staged_dir: str, target_dir: str, tag: str) -> int:
-    """Rename staged data files into ``target_dir``; returns how many.
-
-    A file keeps its own name after ``tag``, so finishing a load that stopped
-    part-way moves exactly the files that are still staged.
-    """
-    fs, staged = hadoop_fs(spark, staged_dir)
-    _, target = hadoop_fs(spark, target_dir)
-    files = [st.getPath() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-")]
-    if files:
-        fs.mkdirs(target)
-    for src in files:
-        _, dst = hadoop_fs(spark, f"{target_dir}/part-{tag}-{src.getName().removeprefix('part-')}")
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {src} to {dst}")
-    return len(files)
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, marker = hadoop_fs(spark, path)
-    fs.create(marker, True).close()
-
-
-def stage_load(rows: DataFrame, audit_of: Callable[[DataFrame], DataFrame], target_path: str, audit_path: str | None,
-               load: str) -> DataFrame:
-    """Write a load's rows and audit rows to staging, complete before anything is published."""
-    rows_dir = f"{incoming_dir(target_path)}/{load}"
-    staged = materialize(rows, rows_dir)
-    if audit_path:
-        audit_of(staged).write.mode("overwrite").parquet(f"{incoming_dir(audit_path)}/{load}")
-    _mark(rows.sparkSession, f"{rows_dir}/_READY")
-    return staged
-
-
-def publish_load(spark: SparkSession, target_path: str, audit_path: str | None, load: str) -> None:
-    """Move a staged load into the target and the audit table; safe to repeat after a stop."""
-    rows_dir = f"{incoming_dir(target_path)}/{load}"
-    publish_files(spark, rows_dir, target_path, load)
-    if audit_path:
-        publish_files(spark, f"{incoming_dir(audit_path)}/{load}", audit_path, load)
-    _mark(spark, f"{rows_dir}/_DONE")
-
-
-def finish_loads(spark: SparkSession, target_path: str, audit_path: str | None) -> None:
-    """Publish what earlier appends staged completely but did not finish publishing."""
-    folder = incoming_dir(target_path)
-    if not path_exists(spark, folder):
+def write_missing_audits(spark: SparkSession, target_path: str, audit_path: str | None, target_name: str,
+                         audit_of: Callable[[DataFrame, str], DataFrame]) -> None:
+    """Write an audit partition ``load=<target>-<load>`` for each complete load that has none."""
+    if not audit_path or not path_exists(spark, target_path):
         return
-    fs, path = hadoop_fs(spark, folder)
-    for load in sorted(st.getPath().getName() for st in fs.listStatus(path)):
-        if load.startswith("load-") and path_exists(spark, f"{folder}/{load}/_READY") and not path_exists(spark, f"{folder}/{load}/_DONE"):
-            publish_load(spark, target_path, audit_path, load)
+    written = set(complete_folders(spark, audit_path, f"load={target_name}-"))
+    for load in complete_folders(spark, target_path, "load-"):
+        partition = f"load={target_name}-{load}"
+        if partition not in written:
+            rows = spark.read.parquet(f"{target_path}/{load}")
+            audit_of(rows, target_name).write.mode("overwrite").parquet(f"{audit_path}/{partition}")
 
 
 def append_new_rows(source: DataFrame, target_path: str, audit_path: str | None = None,
                     target_name: str = ITEM_TARGET, key: str | None = None) -> LoadResult:
     """Append the source rows whose key the target lacks; never update or delete.
 
-    The target's keys are read afresh on every call, after any stopped load
-    was finished.  Source values bind to the target's columns by position.
+    The target's keys are read afresh on every call.  Source values bind to
+    the target's columns by position.
     """
     spark = source.sparkSession
-    finish_loads(spark, target_path, audit_path)
     target = read_target(spark, target_path)
     key = key or target.columns[0]
     before = target.count()
     new_rows = rows_with_new_keys(conform_to_target(source, target.schema), key_set(target, key), key)
-    load = f"load-{uuid.uuid4().hex}"
-    written = stage_load(new_rows, lambda rows: item_audit(rows, target_name), target_path, audit_path, load).count()
-    if written:
-        publish_load(spark, target_path, audit_path, load)
-    else:
-        _mark(spark, f"{incoming_dir(target_path)}/{load}/_DONE")
+    written = materialize(new_rows, f"{target_path}/{next_load(spark, target_path)}").count()
+    write_missing_audits(spark, target_path, audit_path, target_name, item_audit)
     return LoadResult(target_name, before, written, before + written)
 
 
@@ -181,17 +149,6 @@ def restore_target(spark: SparkSession, target_path: str) -> None:
             raise OSError(f"could not restore {target_path} from {newest}")
 
 
-def finish_audit(spark: SparkSession, target_path: str, audit_path: str | None) -> None:
-    """Publish audit rows of swaps that took place but stopped before their audit did."""
-    if not audit_path or not path_exists(spark, incoming_dir(audit_path)):
-        return
-    parent, name = target_path.rstrip("/").rsplit("/", 1)
-    fs, folder = hadoop_fs(spark, incoming_dir(audit_path))
-    for swap in sorted(st.getPath().getName() for st in fs.listStatus(folder)):
-        if swap.startswith("swap-") and path_exists(spark, f"{parent}/.{name}.previous-{swap.removeprefix('swap-')}"):
-            publish_files(spark, f"{incoming_dir(audit_path)}/{swap}", audit_path, swap)
-
-
 def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = None,
                   target_name: str = FORECAST_TARGET, allow_empty: bool = False) -> LoadResult:
     """Replace every row of the target with ``rows`` (bound by position), staged.
@@ -201,42 +158,35 @@ def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = No
     """
     spark = rows.sparkSession
     restore_target(spark, target_path)
-    finish_audit(spark, target_path, audit_path)
+    write_missing_audits(spark, target_path, audit_path, target_name, forecast_audit)
     exists = path_exists(spark, target_path)
-    before = read_target(spark, target_path).count() if exists else 0
+    before = 0
     if exists:
-        rows = conform_to_target(rows, read_target(spark, target_path).schema)
+        target = read_target(spark, target_path)
+        before = target.count()
+        rows = conform_to_target(rows, target.schema)
     run = uuid.uuid4().hex
     parent, name = target_path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/.{name}.staging-{run}"
-    staged = materialize(rows, staging)
-    written = staged.count()
+    written = materialize(rows, f"{staging}/{next_load(spark, target_path)}").count()
     if written == 0 and not allow_empty:
         raise EmptyInputError(f"refusing to replace {target_name} with no rows; the target is kept")
-    if audit_path:
-        forecast_audit(staged).write.mode("overwrite").parquet(f"{incoming_dir(audit_path)}/swap-{run}")
-    if exists:
-        _swap(spark, staging, target_path, f"{parent}/.{name}.previous-{run}")
-    else:
-        fs, src = hadoop_fs(spark, staging)
-        _, dst = hadoop_fs(spark, target_path)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {staging} as {target_path}")
-    if audit_path:
-        publish_files(spark, f"{incoming_dir(audit_path)}/swap-{run}", audit_path, f"swap-{run}")
+    _swap(spark, staging, target_path, f"{parent}/.{name}.previous-{run}" if exists else None)
+    write_missing_audits(spark, target_path, audit_path, target_name, forecast_audit)
     return LoadResult(target_name, before, written, written)
 
 
-def _swap(spark: SparkSession, staging: str, target: str, previous: str) -> None:
-    """Publish ``staging`` as ``target``, moving the old folder to ``previous``."""
+def _swap(spark: SparkSession, staging: str, target: str, previous: str | None) -> None:
+    """Publish ``staging`` as ``target``, moving the old folder, if there is one, to ``previous``."""
     fs, target_p = hadoop_fs(spark, target)
     _, staging_p = hadoop_fs(spark, staging)
-    _, previous_p = hadoop_fs(spark, previous)
-    if not fs.rename(target_p, previous_p):
+    previous_p = hadoop_fs(spark, previous)[1] if previous else None
+    if previous_p and not fs.rename(target_p, previous_p):
         raise OSError(f"could not move {target} aside; the target is unchanged")
     if not fs.rename(staging_p, target_p):
-        fs.rename(previous_p, target_p)
-        raise OSError(f"could not publish {staging}; the previous {target} was restored")
+        if previous_p:
+            fs.rename(previous_p, target_p)
+        raise OSError(f"could not publish {staging}; {target} is as it was")
 
 
 def routed_load(rows: DataFrame, item_target: str, forecast_target: str,

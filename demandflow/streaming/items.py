@@ -4,17 +4,10 @@ The codes that count as "already served" are those in the target when the
 stream first starts; they are saved in the work folder on that first start,
 so a restart compares against the same set.
 
-Each micro-batch is appended exactly once, even when a stop interrupts it:
-
-1. its new rows and their audit rows are written complete to hidden staging
-   folders beside the target and the audit table; a replay finds the finished
-   staging and reuses it instead of computing it again;
-2. the staged files are renamed into place; a replay moves only those that are
-   still staged;
-3. the batch is marked done.
-
-Staging is named by the stream's own id and the batch, so a second stream on
-the same target has its own batches.
+Each micro-batch is a load of its own in the target, named by the stream and
+the batch.  A batch that is replayed after a stop finds its load complete and
+leaves it, or writes it anew, so each row is appended once.  A second stream
+on the same target has its own batches.
 """
 
 from __future__ import annotations
@@ -25,42 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
 from demandflow.session import materialize, path_exists
-from demandflow.sinks.loads import incoming_dir, item_audit, publish_load, stage_load
+from demandflow.sinks.loads import ITEM_TARGET, item_audit, read_target, write_missing_audits
 from demandflow.streaming.runner import start_batches
 
 
-def initial_keys(spark: SparkSession, target_path: str, work_dir: str) -> DataFrame:
-    """The target's key set as of the stream's first start (saved on first use)."""
-    saved = f"{work_dir}/initial_keys"
-    if not path_exists(spark, saved):
-        target = spark.read.parquet(target_path)
-        materialize(key_set(target, target.columns[0]), saved)
-    return spark.read.parquet(saved)
-
-
-def stream_id(spark: SparkSession, work_dir: str) -> str:
-    """This stream's own id, made on its first start; another work folder is another stream."""
-    saved = f"{work_dir}/stream_id"
-    if not path_exists(spark, f"{saved}/_SUCCESS"):
-        materialize(spark.createDataFrame([(uuid.uuid4().hex,)], "id string"), saved)
-    return spark.read.parquet(saved).first()["id"]
+def _saved(spark: SparkSession, path: str, make) -> DataFrame:
+    """The table at ``path``, made on first use."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        materialize(make(), path)
+    return spark.read.parquet(path)
 
 
 def append_handler(spark: SparkSession, target_path: str, work_dir: str, audit_path: str | None):
-    target_schema = spark.read.parquet(target_path).schema
-    keys = initial_keys(spark, target_path, work_dir)
-    key = target_schema.fields[0].name
-    own = stream_id(spark, work_dir)
+    target = read_target(spark, target_path)
+    key = target.columns[0]
+    keys = _saved(spark, f"{work_dir}/initial_keys", lambda: key_set(target, key))
+    stream = _saved(spark, f"{work_dir}/stream_id", lambda: spark.createDataFrame([(uuid.uuid4().hex,)], "id string")).first()["id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load = f"stream-{own}-{batch_id:012d}"
-        staged = f"{incoming_dir(target_path)}/{load}"
-        if path_exists(spark, f"{staged}/_DONE"):
-            return
-        if not path_exists(spark, f"{staged}/_READY"):
-            new_rows = rows_with_new_keys(conform_to_target(batch, target_schema), keys, key)
-            stage_load(new_rows, item_audit, target_path, audit_path, load)
-        publish_load(spark, target_path, audit_path, load)
+        load = f"{target_path}/load-{stream}-{batch_id:012d}"
+        if not path_exists(spark, f"{load}/_SUCCESS"):
+            rows_with_new_keys(conform_to_target(batch, target.schema), keys, key).write.mode("overwrite").parquet(load)
+        write_missing_audits(spark, target_path, audit_path, ITEM_TARGET, item_audit)
 
     return handle
 

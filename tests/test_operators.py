@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from demandflow.operators.joins import hot_keys, skew_join
 from demandflow.operators.numbering import number_rows
+from demandflow.operators.pricing import priced_rows
 from demandflow.operators.topk import top_k_with_ties
 
 
@@ -30,18 +30,38 @@ def test_numbering_has_no_gaps_with_repeated_keys(spark):
     assert [p[1] for p in pairs] == ["a", "a", "a", "b", "b", "c", None]
 
 
-def test_skew_join_equals_plain_join(spark):
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def test_pricing_splits_a_hot_code_without_jobs_of_its_own(spark):
     # Made-up rows in which one code holds most rows, as the busiest item codes do in real feeds.
-    fact_rows = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, 1), ("orphan", 2)]
-    fact = spark.createDataFrame(fact_rows, "sku string, v int")
-    dim = spark.createDataFrame([("hot", 1), ("hot", 2)] + [(f"k{i}", i) for i in range(50)], "sku string, w int")
-    hot = hot_keys(fact, "sku", fraction=1.0, sampled_rows_per_split=300)
-    assert {r["sku"] for r in hot.collect()} >= {"hot"}
-    for how in ("inner", "left"):
-        want = sorted(map(tuple, fact.join(dim, "sku", how).collect()), key=repr)
-        salted = sorted(map(tuple, skew_join(fact, dim, "sku", how, hot).collect()), key=repr)
-        sampled = sorted(map(tuple, skew_join(fact, dim, "sku", how).collect()), key=repr)
-        assert salted == want and sampled == want
+    codes = ["hot"] * 20_000 + [f"k{i % 50}" for i in range(500)] + [None, "orphan"]
+    forecast = spark.createDataFrame([(c, Decimal(i)) for i, c in enumerate(codes)], "sku string, qty decimal(18,4)").repartition(8)
+    forecast = forecast.withColumn("start_ts", F.lit("2016-01-01").cast("timestamp_ntz"))
+    items = spark.createDataFrame([("hot", Decimal(1)), ("hot", Decimal(2))] + [(f"k{i}", Decimal(3)) for i in range(50)],
+                                  "sku string, case_weight decimal(12,4)")
+    before = {k: spark.conf.get(k) for k in SPLIT_SMALL_PARTITIONS}
+    try:
+        for k, v in SPLIT_SMALL_PARTITIONS.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setJobGroup("pricing", "planning a pricing join")
+        priced = priced_rows(forecast, items)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("pricing")
+        rows = priced.collect()
+        plan = priced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(rows) == 2 * 20_000 + 500
+    assert sum(r["lbs"] for r in rows) == sum(3 * i for i, c in enumerate(codes) if c not in (None, "orphan"))
 
 
 def test_top_k_keeps_ties_like_brute_force(spark):

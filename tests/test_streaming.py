@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandflow import schemas
+from demandflow.sinks.loads import read_target
 from demandflow.sources.tables import read_table, stream_table
 from demandflow.streaming.demand import (
     MONTH_KEYS, PERIOD_KEYS, current_sums, matrix_from_sums, rollup_from_sums, stream_month_sums, stream_period_sums,
@@ -71,7 +72,7 @@ def test_item_stream_appends_each_new_row_once_across_a_replay(spark, data_root,
     items = read_table(spark, tables, "item_master")
     target = os.path.join(scratch, "sku_serving")
     read_table(spark, tables, "sku_serving").write.parquet(target)
-    before = spark.read.parquet(target).count()
+    before = read_target(spark, target).count()
     landing = os.path.join(scratch, "landing")
     halves = items.randomSplit([0.5, 0.5], seed=3)
     work = os.path.join(scratch, "work")
@@ -86,7 +87,7 @@ def test_item_stream_appends_each_new_row_once_across_a_replay(spark, data_root,
 
     keys = read_table(spark, tables, "sku_serving").select("sku").distinct()
     expected_new = items.join(keys, items["sku"].eqNullSafe(keys["sku"]), "left_anti").count()
-    assert spark.read.parquet(target).count() == before + expected_new
+    assert read_target(spark, target).count() == before + expected_new
     assert spark.read.parquet(audit).count() == expected_new
 
 
@@ -107,8 +108,7 @@ def test_validation_stream_replay_writes_each_row_once(spark, data_root, scratch
     assert rows_of_spark(tagged.drop("reason")) == rows_of_spark(fc)
 
 
-def test_item_stream_finishes_a_batch_that_was_published_in_part(spark, scratch, monkeypatch):
-    from demandflow.sinks import loads
+def test_item_stream_finishes_a_batch_that_was_written_in_part(spark, scratch):
     from demandflow.streaming.items import append_handler
 
     def rows(codes):
@@ -117,23 +117,17 @@ def test_item_stream_finishes_a_batch_that_was_published_in_part(spark, scratch,
 
     target, audit = f"{scratch}/items", f"{scratch}/audit"
     rows([0]).write.parquet(target)
-    publish = loads.publish_files
-
-    def stop_part_way(spark, staged, folder, tag):
-        first = sorted(f for f in os.listdir(staged) if f.startswith("part-"))[0]
-        os.rename(f"{staged}/{first}", f"{folder}/part-{tag}-{first.removeprefix('part-')}")
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(loads, "publish_files", stop_part_way)
-    try:
-        append_handler(spark, target, f"{scratch}/one", audit)(rows(range(1, 31)), 0)
-    except KeyboardInterrupt:
-        monkeypatch.setattr(loads, "publish_files", publish)
+    append_handler(spark, target, f"{scratch}/one", None)(rows(range(1, 31)), 0)
+    (load,) = [f for f in os.listdir(target) if f.startswith("load-")]
+    # As a stop part-way leaves it: some files are missing and nothing marks the load complete.
+    os.remove(f"{target}/{load}/{sorted(f for f in os.listdir(f'{target}/{load}') if f.startswith('part-'))[0]}")
+    os.remove(f"{target}/{load}/_SUCCESS")
+    assert read_target(spark, target).count() == 1
     append_handler(spark, target, f"{scratch}/one", audit)(rows(range(1, 31)), 0)
-    assert spark.read.parquet(target).count() == 31 and spark.read.parquet(audit).count() == 30
+    assert read_target(spark, target).count() == 31 and spark.read.parquet(audit).count() == 30
     # Another stream on the same target starts with a batch 0 of its own.
     append_handler(spark, target, f"{scratch}/two", audit)(rows([30, 31]), 0)
-    assert spark.read.parquet(target).count() == 32 and spark.read.parquet(audit).count() == 31
+    assert read_target(spark, target).count() == 32 and spark.read.parquet(audit).count() == 31
 
 
 def test_small_batch_writes_only_its_own_keys(spark, data_root, scratch):
