@@ -88,6 +88,16 @@ def parse_bound(text: Column) -> Column:
     return F.to_date(text, BOUND_FORMAT)
 
 
+def count_up_to(values: Column, size: int, limit: Column) -> Column:
+    """How many of ``size`` rising values are at most ``limit``, by binary search."""
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(size.bit_length()))]).cast("array<int>")
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(values, found + step - 1) <= limit, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def month_calendar(spark, start: dt.date = REPORT_START, months: int = REPORT_MONTHS):
     """The horizon as a calendar DataFrame: ``period, period_start, period_end`` (dates).
 

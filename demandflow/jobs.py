@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from demandflow.plans import calendars, demand, insights, items, outputs, quality, rollup
+from demandflow.plans import calendars, demand, insights, items, outputs, planning, quality, rollup
 from demandflow.streaming import demand as demand_streams
 from demandflow.streaming import validation as validation_streams
 
@@ -57,6 +57,11 @@ JOBS = {
     "dashboard_items": items.dashboard_items,
     "forecast_accuracy": insights.forecast_accuracy,
     "time_phased_demand": insights.time_phased_demand,
+    "forecast_coverage": planning.forecast_coverage,
+    "forecast_waterfall": planning.forecast_waterfall,
+    "baseline_forecast": planning.baseline_forecast,
+    "planning_group_demand": planning.planning_group_demand,
+    "weight_change_impact": planning.weight_change_impact,
     "forecast_current": outputs.forecast_current,
     "demand_matrix_stream": demand_streams.demand_matrix_stream,
     "monthly_rollup_stream": demand_streams.monthly_rollup_stream,

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from demandflow import schemas
 from demandflow.functions.text import upload_message
 from demandflow.operators.keys import conform_to_target, key_set, rows_with_new_keys
-from demandflow.session import hadoop_fs, materialize, path_exists
+from demandflow.session import complete_folders, hadoop_fs, materialize, path_exists
 
 ITEM_TARGET = "sku_serving"
 FORECAST_TARGET = "fcst_serving"
@@ -56,12 +56,6 @@ class LoadResult:
     rows_after: int
 
 
-def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the folders in ``path`` that start with ``prefix`` and were written to the end, in order."""
-    fs, pattern = hadoop_fs(spark, f"{path}/{prefix}*/_SUCCESS")
-    return sorted(st.getPath().getParent().getName() for st in fs.globStatus(pattern) or [])
-
-
 def read_target(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a serving table: those it began with and those of every complete load."""
     fs, folder = hadoop_fs(spark, path)
@@ -150,11 +144,12 @@ def restore_target(spark: SparkSession, target_path: str) -> None:
 
 
 def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = None,
-                  target_name: str = FORECAST_TARGET, allow_empty: bool = False) -> LoadResult:
-    """Replace every row of the target with ``rows`` (bound by position), staged.
+                  target_name: str = FORECAST_TARGET, allow_empty: bool = False, new_columns: bool = False) -> LoadResult:
+    """Replace every row of the target with ``rows``, staged.
 
-    Raises :class:`EmptyInputError` (target kept) when ``rows`` is empty,
-    unless ``allow_empty``.
+    Rows are bound to the target's columns by position, unless ``new_columns``
+    gives the table those of ``rows``.  Raises :class:`EmptyInputError` (target
+    kept) when ``rows`` is empty, unless ``allow_empty``.
     """
     spark = rows.sparkSession
     restore_target(spark, target_path)
@@ -164,7 +159,7 @@ def replace_table(rows: DataFrame, target_path: str, audit_path: str | None = No
     if exists:
         target = read_target(spark, target_path)
         before = target.count()
-        rows = conform_to_target(rows, target.schema)
+        rows = rows if new_columns else conform_to_target(rows, target.schema)
     run = uuid.uuid4().hex
     parent, name = target_path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/.{name}.staging-{run}"

@@ -13,17 +13,17 @@ network without rows still gets a header-only report.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow import schemas
+from demandflow.session import hadoop_fs
 
 # Target number of report lines per part file.
 LINES_PER_FILE = 1_000_000
-# Reports written at the same time.
-CONCURRENT_WRITES = 8
 
 
 def header_line(months: int = 24) -> str:
@@ -64,41 +64,39 @@ def write_reports(matrix: DataFrame, labels: list[str], report_dir: str, stage_d
     """Write one report per label under ``report_dir``, replacing earlier ones.
 
     ``matrix`` has ``network, row_index, sku, month_1..``; ``labels`` lists every
-    label that gets a report, including those without rows.  By default a
-    report is a folder ``<label>.csv`` of part files in line order, which any
-    number of tasks can write; with ``single_file`` it is one file
-    ``<label>.csv`` written by one task, for delivery.  Returns label ->
-    report path.
+    label that gets a report, including those without rows.  One job writes all
+    reports.  By default a report is a folder ``report=<label>.csv`` of part
+    files in line order; with ``single_file`` it is one file ``<label>.csv``,
+    written by one task, for delivery.  Returns label -> report path.
     """
+    if not labels:
+        return {}
     spark = matrix.sparkSession
-    lines = report_lines(matrix, months)
-    # Staged by label, so each report's write reads only its own partition.
-    staged_path = f"{stage_dir}/report_lines"
-    lines.write.mode("overwrite").partitionBy("network").parquet(staged_path)
-    staged = spark.read.schema(lines.schema).parquet(staged_path)
-    sizes = {r["network"]: r["n"] for r in staged.groupBy("network").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    def write_one(label: str) -> tuple[str, str]:
-        parts = 1 if single_file else max(1, math.ceil(sizes.get(label, 1) / lines_per_file))
-        part = F.lit(0) if single_file else F.floor(F.col("row_index") / lines_per_file).cast("int")
-        body = staged.where(F.col("network") == F.lit(label)).select(part.alias("part"), "row_index", "line")
-        headers = spark.range(parts).select(
-            F.col("id").cast("int").alias("part"), F.lit(-1).cast("long").alias("row_index"), F.lit(header_line(months)).alias("line")
-        )
-        ordered = body.union(headers).repartitionById(parts, F.col("part")).sortWithinPartitions("row_index")
-        path = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
-        if not single_file:
-            ordered.select("line").write.mode("overwrite").text(path)
-            return label, path
-        part_dir = f"{stage_dir}/single/{report_file_name(label)}"
-        ordered.select("line").write.mode("overwrite").text(part_dir)
-        _publish_single_file(spark, part_dir, path)
-        return label, path
-
-    # Reports are independent Spark jobs; submitting several at once keeps the
-    # cluster busy when each report is small.
-    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_WRITES, len(labels)))) as pool:
-        return dict(pool.map(write_one, labels))
+    sizes = {r["network"]: r["count"] for r in matrix.groupBy("network").count().collect()}
+    parts = [1 if single_file else max(1, math.ceil(sizes.get(label, 0) / lines_per_file)) for label in labels]
+    # Files are numbered over all reports, and each is written by the task of its number.
+    reports = spark.createDataFrame(list(zip(labels, accumulate(parts, initial=0), parts)), "network string, first int, parts int")
+    part = F.least(F.floor(F.col("row_index") / lines_per_file).cast("int"), F.col("parts") - 1)
+    body = report_lines(matrix, months).join(F.broadcast(reports), "network").select(
+        "network", (F.col("first") + part).alias("file"), "row_index", "line"
+    )
+    files = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1))
+    headers = reports.select("network", files.alias("file"), F.lit(-1).cast("long"), F.lit(header_line(months)))
+    report = F.concat("network", F.lit(".csv")).alias("report")
+    ordered = body.union(headers).select(report, "file", "row_index", "line").repartitionById(sum(parts), F.col("file"))
+    folder = f"{stage_dir}/single" if single_file else report_dir.rstrip("/")
+    ordered.sortWithinPartitions("report", "row_index").select("report", "line").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("report").text(folder)
+
+    fs, written = hadoop_fs(spark, folder)
+    folders = {unquote(st.getPath().getName()): f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(written)}
+    paths = {label: folders[f"report={label}.csv"] for label in labels}
+    if single_file:
+        for label, path in paths.items():
+            paths[label] = f"{report_dir.rstrip('/')}/{report_file_name(label)}"
+            _publish_single_file(spark, path, paths[label])
+    return paths
 
 
 def _publish_single_file(spark: SparkSession, part_dir: str, path: str) -> None:
@@ -133,7 +131,7 @@ def read_report_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         frames.append(
             text.select(
                 F.lit(label).alias("network"),
-                F.lit(path.rsplit("/", 1)[-1]).alias("file"),
+                F.lit(path.rsplit("/", 1)[-1].removeprefix("report=")).alias("file"),
                 F.when(first == F.lit(""), F.lit(0)).otherwise(first.cast("bigint") + 1).cast("bigint").alias("line_no"),
                 F.col("value").alias("line"),
             )

@@ -2,7 +2,8 @@
 
 The stream keeps summed cases per code and period (per code and calendar month
 for the rollup) as its state.  Each micro-batch writes the new sums of the keys
-it changed to a folder of its own; the current sums are each key's newest.  The
+it changed to a folder of its own, and every tenth batch all of them, so that a
+reader needs ten folders at most; the current sums are each key's newest.  The
 report joins them to the static item master, so pounds always use the current
 case weights.  A replayed batch finds its folder written and leaves it, so each
 row counts once across restarts and a reader always finds complete sums.
@@ -20,41 +21,56 @@ from demandflow.operators.matrix import period_case_sums_single_pass
 from demandflow.operators.networks import match_labels
 from demandflow.operators.pricing import priced_totals
 from demandflow.operators.rollup import monthly_case_sums
-from demandflow.session import new_run_dir, path_exists
+from demandflow.session import complete_folders, new_run_dir, path_exists
 from demandflow.sources.tables import read_table, single_file_glob, stream_table
 from demandflow.streaming.runner import run_to_end, start_batches
 
 QTY_COLS = [f"q_{n}" for n in range(1, P.REPORT_MONTHS + 1)]
 
-
 PERIOD_KEYS = ["sku"]
 MONTH_KEYS = ["sku", "cal_month", "cal_year"]
+# Every so many batches the folder holds all current sums, not only the changed ones.
+WHOLE_EVERY = 10
+
 
+def _newest(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's sums from its latest ``batch``, without that column."""
+    values = [c for c in sums.columns if c not in (*keys, "batch")]
+    newest = sums.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
-def _changes_writer(path: str):
+
+def _changes_writer(path: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{path}/batch={batch_id}"
-        if not path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
-            batch.write.mode("overwrite").parquet(folder)
+        spark, folder = batch.sparkSession, f"{path}/batch={batch_id}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+            earlier = _recent_sums(spark, path, batch)
+            batch = _newest(earlier.union(batch.withColumn("batch", F.lit(batch_id).cast("long"))), keys).select(*batch.columns)
+        batch.write.mode("overwrite").parquet(folder)
 
     return write
 
 
+def _recent_sums(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Sums with their ``batch`` since the last folder that holds all of them."""
+    schema = T.StructType([*like.schema.fields, T.StructField("batch", T.LongType())])
+    batches = sorted(int(name.removeprefix("batch=")) for name in complete_folders(spark, path, "batch="))
+    whole = max((b for b in batches if b % WHOLE_EVERY == WHOLE_EVERY - 1), default=0)
+    folders = [f"{path}/batch={b}" for b in batches if b >= whole]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def current_sums(spark: SparkSession, work_dir: str, keys: list[str], like: DataFrame) -> DataFrame:
     """Each key's newest sums, with the columns of ``like``; no rows before the first batch."""
-    path = f"{work_dir}/sums"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], like.schema)
-    schema = T.StructType([*like.schema.fields, T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(schema).parquet(path)
-    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *[c for c in like.columns if c not in keys])).alias("newest"))
-    return newest.select(*keys, "newest.*").select(*like.columns)
+    return _newest(_recent_sums(spark, f"{work_dir}/sums", like), keys).select(*like.columns)
 
 
 def stream_period_sums(forecast_stream: DataFrame, work_dir: str, available_now: bool = True):
     """Keep per-code period case sums of a forecast stream in ``work_dir/sums``."""
     sums = period_case_sums_single_pass(forecast_stream)
-    return start_batches(sums, _changes_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
+    return start_batches(sums, _changes_writer(f"{work_dir}/sums", PERIOD_KEYS), f"{work_dir}/checkpoint",
                          output_mode="update", available_now=available_now)
 
 
@@ -80,7 +96,7 @@ def demand_matrix_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 def stream_month_sums(forecast_stream: DataFrame, work_dir: str, available_now: bool = True):
     """Keep per-code monthly case sums of a forecast stream in ``work_dir/sums``."""
     sums = monthly_case_sums(forecast_stream)
-    return start_batches(sums, _changes_writer(f"{work_dir}/sums"), f"{work_dir}/checkpoint",
+    return start_batches(sums, _changes_writer(f"{work_dir}/sums", MONTH_KEYS), f"{work_dir}/checkpoint",
                          output_mode="update", available_now=available_now)
 
 

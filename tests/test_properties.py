@@ -1,6 +1,7 @@
 """Laws between jobs, and term matching against a brute-force matcher."""
 
 import os
+import random
 import re
 from decimal import Decimal
 
@@ -147,3 +148,13 @@ def test_numbers_are_one_to_n_in_key_order_for_any_bucketing(spark, keys, bucket
     assert [r["rn"] for r in rows] == list(range(1, len(keys) + 1))
     order = [(r["k"] is None, r["k"] or "") for r in rows]
     assert order == sorted(order)
+
+
+def test_binary_search_counts_like_bisect(spark):
+    from bisect import bisect_right
+
+    rng = random.Random(5)
+    for size in (1, 2, 7, 8, 100):
+        values = sorted(rng.randrange(200) for _ in range(size))
+        rows = spark.range(-1, 201).select("id", P.count_up_to(F.array(*map(F.lit, values)), size, F.col("id")).alias("n")).collect()
+        assert all(r["n"] == bisect_right(values, r["id"]) for r in rows)

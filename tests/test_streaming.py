@@ -140,3 +140,16 @@ def test_small_batch_writes_only_its_own_keys(spark, data_root, scratch):
     run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export"), work))
     newest = spark.read.parquet(f"{work}/sums").groupBy("batch").agg(F.collect_set("sku").alias("skus")).orderBy(F.desc("batch"))
     assert newest.first()["skus"] == [one]
+
+
+def test_reading_sums_needs_few_folders_after_many_batches(spark, data_root, scratch):
+    fc = read_table(spark, os.path.join(data_root, "odd"), "fcst_export").where("sku is not null")
+    landing, work, batches = f"{scratch}/landing", f"{scratch}/work", 13
+    for part in range(batches):
+        _drop(fc.where(F.pmod(F.xxhash64("sku", "start_ts"), F.lit(batches)) == part).coalesce(1), landing, part)
+    run_to_end(stream_period_sums(stream_table(spark, f"{landing}/*", "fcst_export", max_files_per_trigger=1), work))
+    like = period_case_sums_single_pass(fc)
+    sums = current_sums(spark, work, PERIOD_KEYS, like)
+    read = {f.rsplit("/", 2)[1] for f in sums.inputFiles()}
+    assert read == {f"batch={b}" for b in range(9, batches)}
+    assert rows_of_spark(sums) == rows_of_spark(like)
