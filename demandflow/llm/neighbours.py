@@ -4,9 +4,10 @@ Vectors are grouped into lists around centroids.  A query probes the lists
 whose centroids are nearest.  Inside a list, vectors and query are rotated at
 random and kept in blocks of columns; the distance is summed up block by
 block.  After each block a hypothesis test asks whether a candidate whose
-partial distance is already this large could still be among the nearest, and
-drops it if not, so most candidates are left after a fraction of the
-dimensions.  What remains is scored exactly on the original vectors.
+partial distance is already this large could still be nearer than the nearest
+ones known so far, and drops it if not.  Vectors are taken in slices, so the
+known distances, and with them the test, become tighter as a list is read.
+What remains is scored exactly on the original vectors.
 
 Largest inner product becomes smallest distance by one more dimension that
 fills every vector up to the largest norm.  Centroids and the number of lists
@@ -31,9 +32,9 @@ LIST_SIZE = 2000
 MOST_LISTS = 4096
 # Share of a sample's true neighbours that the probed lists must hold.
 COVERAGE = 0.98
-# Rows of a list, and queries on it, that one task group takes at a time.
-ROWS, QUERIES = 4000, 1000
-COLUMNS = 16
+# Rows of a list, and queries on it, that one task group takes at a time, and rows that are compared at once.
+ROWS, QUERIES, SLICE = 16_000, 2000, 64
+COLUMNS = 8
 # How far above the expected share a partial distance must be to give a candidate up.
 CAUTION = 2.1
 
@@ -94,38 +95,50 @@ def fit_lists(sample: np.ndarray, largest: float, rows: int, nearest: int = NEAR
 
 
 def scan(queries: np.ndarray, points: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, point) that may be among each query's ``nearest``, by partial distances."""
+    """Pairs (query, point) of each query's ``nearest`` points, found by partial distances."""
+    known = np.full((len(queries), nearest), np.inf)
+    found = np.full((len(queries), nearest), -1)
+    for start in range(0, len(points), SLICE):
+        away = slice_distances(queries, points[start : start + SLICE], known.max(1))
+        place = np.broadcast_to(np.arange(start, start + away.shape[1]), away.shape)
+        known, found = np.hstack((known, away)), np.hstack((found, place))
+        best = np.argpartition(known, nearest - 1, axis=1)[:, :nearest]
+        known, found = np.take_along_axis(known, best, 1), np.take_along_axis(found, best, 1)
+    query, at = np.nonzero(known < np.inf)
+    return query, found[query, at]
+
+
+def slice_distances(queries: np.ndarray, points: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """Squared distances; infinite for points given up because they are unlikely to lie within a query's ``bound``."""
     width = points.shape[1]
     partial = squared_distances(queries[:, :COLUMNS], points[:, :COLUMNS])
-    if len(points) <= nearest:
-        return np.nonzero(np.ones_like(partial, bool))
-    # Full distances of the first block's best points bound the distance of the nearest ones.
-    first = np.argpartition(partial, nearest - 1, axis=1)[:, :nearest]
-    bound = np.array([((points[f] - q) ** 2).sum(1).max() for q, f in zip(queries, first)]) * (1 + 1e-9)
     seen = min(COLUMNS, width)
     q, p = np.nonzero(partial <= (bound * share_at(seen, width))[:, None])
     partial = partial[q, p]
     while seen < width:
         block = slice(seen, seen + COLUMNS)
-        partial += ((queries[q, block] - points[p, block]) ** 2).sum(1)
+        gap = queries[q, block] - points[p, block]
+        partial += np.einsum("ij,ij->i", gap, gap)
         seen = min(seen + COLUMNS, width)
         stays = partial <= bound[q] * share_at(seen, width)
         q, p, partial = q[stays], p[stays], partial[stays]
-    return q, p
+    away = np.full((len(queries), len(points)), np.inf)
+    away[q, p] = partial
+    return away
 
 
 def share_at(seen: int, width: int) -> float:
-    """Largest share of the bound that ``seen`` of ``width`` columns reach by chance."""
-    return 1.0 if seen == width else seen / width * (1 + CAUTION / np.sqrt(seen)) ** 2
+    """Largest share of a distance that ``seen`` of ``width`` columns reach by chance; a little over 1 for all of them."""
+    return seen / width * (1 + CAUTION * np.sqrt((1 - seen / width) / seen)) ** 2 + 1e-9
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """For each query the ``nearest`` vectors found by inner product, largest first.
 
-    Both tables have a long id and an array of numbers, all of one length.
-    Null, zero and non-finite vectors take no part; equal rows count once; a
-    vector is no candidate for a query with its own id.  With too few
+    Both tables have a long id and an array of numbers.  Vectors that are null,
+    zero, not finite or of another length than most take no part; equal rows
+    count once; a vector is no candidate for a query with its own id.  With too few
     candidates a query gets all.  Columns: ``query_id``, ``rank`` (from 1;
     ties to the smaller id), the id column, ``score``.
     """
@@ -134,13 +147,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         return rows.where(F.col("id").isNotNull() & usable("vector")).distinct()
 
     stored, asked = stage(clean(vectors), "vectors"), stage(clean(queries), "query_vectors")
-    result = "query_id long, id long, score double"
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    rows, largest = stored.agg(F.count("*"), F.max(norm)).first()
-    sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    if not rows:
+    lengths = stored.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows"), F.max(norm).alias("largest"))
+    usual = lengths.orderBy(F.desc("rows"), "length").first()
+    if usual is None:
         return stored.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    lists = fit_lists(np.stack(sample), largest, rows, nearest)
+    stored, asked = (df.where(F.size("vector") == usual["length"]) for df in (stored, asked))
+    sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
+    lists = fit_lists(np.stack(sample), usual["largest"], usual["rows"], nearest)
 
     @pandas_udf("int")
     def nearest_list(batch: pd.Series) -> pd.Series:
@@ -159,18 +173,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         enough = (held[order].cumsum(1) <= nearest).sum(1) + 1  # short lists: go on until there are candidates enough
         return pd.Series([row[: max(lists.probes, n)] for row, n in zip(order, enough)])
 
-    # A list of any size is scanned in parts of some ROWS vectors by some QUERIES queries.
-    parts = placed.sparkSession.createDataFrame(
-        [(k, -(-int(n) // ROWS)) for k, n in enumerate(held) if n], "list int, parts int"
-    )
-    turns = max(1, -(-asked.count() // QUERIES))
-    points = placed.join(F.broadcast(parts), "list").select(
-        "list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"), "id", "vector"
-    )
-    probes = asked.select("id", "vector", F.explode(probed_lists("vector")).alias("list")).join(F.broadcast(parts), "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int").alias("turn"), "id", "vector"
+    probes = stage(asked.select("id", "vector", F.explode(probed_lists("vector")).alias("list")), "list_probes")
+    asks = {r["list"]: r["count"] for r in probes.groupBy("list").count().collect()}
+    # A list of any size is scanned in parts of some ROWS vectors by turns of some QUERIES queries.
+    cells = placed.sparkSession.createDataFrame(
+        [(k, -(-int(n) // ROWS), -(-asks.get(k, 0) // QUERIES)) for k, n in enumerate(held) if n and k in asks],
+        "list int, parts int, turns int",
     )
 
+    def spread(over: str) -> Column:
+        return F.pmod(F.xxhash64("id"), over).cast("int")
+
+    def each(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    points = placed.join(F.broadcast(cells), "list").select("list", spread("parts").alias("part"), each("turns").alias("turn"), "id", "vector")
+    probes = probes.join(F.broadcast(cells), "list").select("list", each("parts").alias("part"), spread("turns").alias("turn"), "id", "vector")
+
     def search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if points.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
@@ -182,7 +201,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         return found.groupby("query_id").head(nearest)
 
     unit = ["list", "part", "turn"]
-    found = points.groupBy(*unit).cogroup(probes.groupBy(*unit)).applyInPandas(search, result)
+    found = points.groupBy(*unit).cogroup(probes.groupBy(*unit)).applyInPandas(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= nearest)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

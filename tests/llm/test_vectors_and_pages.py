@@ -50,6 +50,29 @@ def test_neighbours_in_many_lists_match_brute_force(spark, monkeypatch):
     assert len(got & want) >= 0.9 * 1000
 
 
+def test_most_candidates_are_given_up_before_the_last_column(monkeypatch):
+    random = np.random.default_rng(6)
+    centres = random.standard_normal((10, 64))
+    points = centres[np.arange(2000) % 10] + random.standard_normal((2000, 64))
+    finished, measure = [], neighbours.slice_distances
+
+    def counted(*args):
+        away = measure(*args)
+        finished.append(np.isfinite(away).mean())
+        return away
+
+    monkeypatch.setattr(neighbours, "slice_distances", counted)
+    query, found = neighbours.scan(points[::20], points, 10)
+    away = neighbours.squared_distances(points[::20], points)
+    want = {(q, p) for q, row in enumerate(away) for p in np.argsort(row)[:10]}
+    assert np.mean(finished) < 0.1 and len(want & set(zip(query, found))) >= 0.98 * len(want)
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    table = _table(spark, [(1, [1, 0], 1), (2, [0, 1], 1), (3, [1, 1, 1], 1), (4, [1], 1)])
+    assert [(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, table.where("vec_id in (1, 3)")).collect()] == [(1, 2)]
+
+
 def test_few_or_no_candidates(spark):
     table = _table(spark, [(1, [1, 0], 1), (2, [0, 1], 1), (3, [1, 1], 1)])
     got = [(r["query_id"], r["rank"], r["vec_id"]) for r in nearest_neighbours(table, table.where("vec_id = 1")).orderBy("rank").collect()]
