@@ -5,9 +5,9 @@ whose centroids are nearest.  Inside a list, vectors and query are rotated at
 random and kept in blocks of columns; the distance is summed up block by
 block.  After each block a hypothesis test asks whether a candidate whose
 partial distance is already this large could still be nearer than the nearest
-ones known so far, and drops it if not.  Vectors are taken in slices, so the
-known distances, and with them the test, become tighter as a list is read.
-What remains is scored exactly on the original vectors.
+ones known so far, and drops it if not.  A sample of all vectors gives each query a first bound on
+these distances; vectors are taken in slices, so the test becomes tighter as a
+list is read.  What remains is scored exactly on the original vectors.
 
 Largest inner product becomes smallest distance by one more dimension that
 fills every vector up to the largest norm.  Centroids and the number of lists
@@ -16,6 +16,7 @@ to probe come from a bounded sample; every vector is indexed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,12 +95,21 @@ def fit_lists(sample: np.ndarray, largest: float, rows: int, nearest: int = NEAR
     return lists
 
 
-def scan(queries: np.ndarray, points: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, point) of each query's ``nearest`` points, found by partial distances."""
+def distance_bounds(queries: np.ndarray, sample: np.ndarray, nearest: int) -> np.ndarray:
+    """Squared distance from each query to the ``nearest``-th of some vectors: the nearest of all are no further."""
+    if len(sample) < nearest:
+        return np.full(len(queries), np.inf)
+    slices = [queries[at : at + SLICE] for at in range(0, len(queries), SLICE)]
+    found = [np.partition(squared_distances(part, sample), nearest - 1, axis=1)[:, nearest - 1] for part in slices]
+    return np.concatenate(found) * (1 + 1e-9) + 1e-9
+
+
+def scan(queries: np.ndarray, points: np.ndarray, nearest: int, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, point) of each query's ``nearest`` points within its ``bound``, found by partial distances."""
     known = np.full((len(queries), nearest), np.inf)
     found = np.full((len(queries), nearest), -1)
     for start in range(0, len(points), SLICE):
-        away = slice_distances(queries, points[start : start + SLICE], known.max(1))
+        away = slice_distances(queries, points[start : start + SLICE], np.minimum(known.max(1), bound))
         place = np.broadcast_to(np.arange(start, start + away.shape[1]), away.shape)
         known, found = np.hstack((known, away)), np.hstack((found, place))
         best = np.argpartition(known, nearest - 1, axis=1)[:, :nearest]
@@ -165,15 +175,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     held = np.zeros(len(lists.centroids), np.int64)
     held[sizes["list"]] = sizes["size"]
 
-    @pandas_udf("array<int>")
-    def probed_lists(batch: pd.Series) -> pd.Series:
-        if not len(batch):
-            return pd.Series([], dtype=object)
-        order = squared_distances(lists.lift_query(np.stack(batch)), lists.centroids).argsort(1)
-        enough = (held[order].cumsum(1) <= nearest).sum(1) + 1  # short lists: go on until there are candidates enough
-        return pd.Series([row[: max(lists.probes, n)] for row, n in zip(order, enough)])
-
-    probes = stage(asked.select("id", "vector", F.explode(probed_lists("vector")).alias("list")), "list_probes")
+    reference = lists.lift(np.stack(sample))
+
+    @pandas_udf("lists array<int>, bound double")
+    def probed_lists(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                yield pd.DataFrame({"lists": [], "bound": []})
+                continue
+            lifted = lists.lift_query(np.stack(batch))
+            order = squared_distances(lifted, lists.centroids).argsort(1)
+            enough = (held[order].cumsum(1) <= nearest).sum(1) + 1  # short lists: go on until there are candidates enough
+            probed = [row[: max(lists.probes, n)] for row, n in zip(order, enough)]
+            # One more than asked for: a query may find itself.
+            yield pd.DataFrame({"lists": probed, "bound": distance_bounds(lifted, reference, nearest + 1)})
+
+    found = asked.select("id", "vector", probed_lists("vector").alias("probed"))
+    probes = stage(found.select("id", "vector", "probed.bound", F.explode("probed.lists").alias("list")), "list_probes")
     asks = {r["list"]: r["count"] for r in probes.groupBy("list").count().collect()}
     # A list of any size is scanned in parts of some ROWS vectors by turns of some QUERIES queries.
     cells = placed.sparkSession.createDataFrame(
@@ -188,14 +206,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
     points = placed.join(F.broadcast(cells), "list").select("list", spread("parts").alias("part"), each("turns").alias("turn"), "id", "vector")
-    probes = probes.join(F.broadcast(cells), "list").select("list", each("parts").alias("part"), spread("turns").alias("turn"), "id", "vector")
+    probes = probes.join(F.broadcast(cells), "list").select("list", each("parts").alias("part"), spread("turns").alias("turn"), "id", "vector", "bound")
 
     def search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if points.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         x, y = np.stack(points["vector"]), np.stack(queries["vector"])
-        # One more than asked for: a query may find itself.
-        q, p = scan(lists.lift_query(y), lists.lift(x), nearest + 1)
+        q, p = scan(lists.lift_query(y), lists.lift(x), nearest + 1, queries["bound"].to_numpy())
         found = pd.DataFrame({"query_id": queries["id"].to_numpy()[q], "id": points["id"].to_numpy()[p], "score": (x[p] * y[q]).sum(1)})
         found = found[found["query_id"] != found["id"]].sort_values(["query_id", "score", "id"], ascending=[True, False, True])
         return found.groupby("query_id").head(nearest)

@@ -62,7 +62,7 @@ def test_most_candidates_are_given_up_before_the_last_column(monkeypatch):
         return away
 
     monkeypatch.setattr(neighbours, "slice_distances", counted)
-    query, found = neighbours.scan(points[::20], points, 10)
+    query, found = neighbours.scan(points[::20], points, 10, neighbours.distance_bounds(points[::20], points[1::4], 10))
     away = neighbours.squared_distances(points[::20], points)
     want = {(q, p) for q, row in enumerate(away) for p in np.argsort(row)[:10]}
     assert np.mean(finished) < 0.1 and len(want & set(zip(query, found))) >= 0.98 * len(want)
