@@ -34,6 +34,8 @@ HOLD_OUT_FOLDS, HELD_OUT = 5, 1
 ORDER = 3
 END = b"\n"  # no word holds white space
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Tokens whose sequences one task can hold: some 24 bytes each, three times over.
+RANGE_TOKENS = 4_000_000
 # Texts that are counted or looked up together.
 TEXTS_AT_ONCE = 2000
 _HASHES = WordHashes()
@@ -57,13 +59,18 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def sequence_keys(words: np.ndarray) -> np.ndarray:
-    """A key for each column of word numbers; a single word is its own."""
+    """A key for each column of word numbers; a single word is its own.
+
+    From three words on, the upper half of a key comes from the words before
+    the last, so all that follows a history lies in one key range.
+    """
     if len(words) == 1:
         return words[0].astype(np.int64)
-    keys = pair_keys(words[-2], words[-1])
-    for earlier in words[-3::-1]:
-        keys = ((mix64(keys.view(np.uint64)) + earlier.astype(np.uint64)) * SPREAD).view(np.int64)
-    return keys
+    if len(words) == 2:
+        return pair_keys(*words)
+    before = sequence_keys(words[:-1]).view(np.uint64)
+    last = mix64(mix64(before) + words[-1].astype(np.uint64) * SPREAD)
+    return (before >> np.uint64(32) << np.uint64(32) | last >> np.uint64(32)).view(np.int64)
 
 
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -135,13 +142,15 @@ def discounts(seen: list[int]) -> np.ndarray:
     if min(seen) == 0:  # too little text to estimate them
         return np.array([0, 0.5, 1.0, 1.5])
     rate = seen[0] / (seen[0] + 2 * seen[1])
-    return np.clip([0] + [k - (k + 1) * rate * seen[k] / seen[k - 1] for k in (1, 2, 3)], 0, [0, 1, 2, 3])
+    # Where many texts are copies an estimate can be 0 or less, which would leave nothing for unseen words.
+    return np.clip([0] + [k - (k + 1) * rate * seen[k] / seen[k - 1] for k in (1, 2, 3)], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
 def _after_longer(words: np.ndarray, chance: np.ndarray, counted: SortedArrays, histories: SortedArrays, taken: np.ndarray) -> np.ndarray:
     """Probability of the last words given all before them, from the ``chance`` given one word less."""
     keys, at = np.unique(sequence_keys(words[:-1]), return_inverse=True)
-    kept, total = (x[at] for x in histories.find(keys)[1])
+    total, *seen = (x[at].astype(float) for x in histories.find(keys)[1])
+    kept = taken[1:] @ np.stack(seen) / np.maximum(total, 1)
     total = np.where((words[:-1] < 0).any(0), 0, total)
     keys, at = np.unique(sequence_keys(words), return_inverse=True)
     n = np.where((words < 0).any(0), 0, counted.find(keys)[1][0][at]).astype(float)
@@ -151,32 +160,35 @@ def _after_longer(words: np.ndarray, chance: np.ndarray, counted: SortedArrays,
 
 def _count_longer(packed: DataFrame, length: int, folder: str, ranges: int) -> tuple[tuple[SortedArrays, SortedArrays, np.ndarray], DataFrame]:
     """Store the counts of sequences of ``length`` words; also returns the sequences one word shorter."""
-    def store_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, words, (n,) = _unpacked(batches, length, 1)
         if not len(keys):
             return
-        seen = [[int((n == k).sum())] for k in (1, 2, 3, 4)]
-        file = write_part(folder, keys, [n.astype(np.uint32)])
-        yield pd.DataFrame({"kind": "file", "range": 0, "data": None, "file": [file], "first": keys[:1], "size": [len(keys)]} | dict(zip(["n1", "n2", "n3", "n4"], seen)))
-        yield _packed("shorter", *_summed(words[1:], np.ones((1, len(keys)), np.int64)), ranges).assign(**no_file)
-        yield _packed("history", *_summed(words[:-1], np.stack([n, n == 1, n == 2, n > 2])), ranges).assign(**no_file)
+        seen = [int((n == k).sum()) for k in (1, 2, 3, 4)]
+        files = [(write_part(folder, keys, [n.astype(np.uint32)]), keys[0], len(keys), *seen)]
+        # All sequences with one history are here: its total, and how many of them occur once, twice and more.
+        before = sequence_keys(words[:-1])
+        order = np.argsort(before, kind="stable")
+        before, n = before[order], n[order]
+        starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+        sums = [np.add.reduceat(x, starts).astype(np.uint32) for x in (n, n == 1, n == 2, n > 2)]
+        files.append((write_part(folder, before[starts], sums), before[0], len(starts), 0, 0, 0, 0))
+        for kind, file in zip(("counts", "histories"), files):
+            yield pd.DataFrame([(kind, 0, None, *file)], columns=columns)
+        shorter = _packed("shorter", *_summed(words[1:], np.ones((1, len(keys)), np.int64)), ranges)
+        yield shorter.assign(file=None, first=0, size=0, n1=0, n2=0, n3=0, n4=0)[columns]
 
-    no_file = {"file": None} | dict.fromkeys(["first", "size", "n1", "n2", "n3", "n4"], 0)
     schema = "kind string, range int, data binary, file string, first long, size long, n1 long, n2 long, n3 long, n4 long"
-    stored = stage(_dealt(packed, "counts", ranges).mapInPandas(store_counts, schema), "word_sequences")
-    parts = stored.where("kind = 'file'").drop("data").toPandas()
-    counted = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["u4"])
-    taken = discounts([int(x) for x in parts[["n1", "n2", "n3", "n4"]].sum()])
+    columns = [c.split()[0] for c in schema.split(", ")]
+    stored = stage(_dealt(packed, "counts", ranges).mapInPandas(store, schema), "word_sequences")
+    parts = stored.where("file is not null").drop("data").toPandas()
 
-    def store_histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, _, sums = _unpacked(batches, length - 1, 4)
-        if len(keys):
-            kept = taken[1:] @ sums[1:] / sums[0]
-            yield pd.DataFrame({"file": [write_part(folder, keys, [kept, sums[0].astype(np.uint32)])], "first": keys[:1], "size": [len(keys)]})
+    def arrays(kind: str, types: list[str]) -> SortedArrays:
+        return SortedArrays(folder, list(parts[parts["kind"] == kind][["file", "first", "size"]].itertuples(index=False, name=None)), types)
 
-    parts = _dealt(stored, "history", ranges).mapInPandas(store_histories, "file string, first long, size long").toPandas()
-    histories = SortedArrays(folder, list(parts.itertuples(index=False, name=None)), ["f8", "u4"])
-    return (counted, histories, taken), stored.where("kind = 'shorter'").withColumn("kind", F.lit("counts"))
+    taken = discounts([int(x) for x in parts[["n1", "n2", "n3", "n4"]].sum()])
+    level = arrays("counts", ["u4"]), arrays("histories", ["u4"] * 4), taken
+    return level, stored.where("kind = 'shorter'").withColumn("kind", F.lit("counts"))
 
 
 @dataclass
@@ -184,8 +196,8 @@ class LanguageModel:
     """Arrays by word hash (count), pair key (count) and word number (total, kept mass, own share).
 
     ``longer`` has, for each length from 3 words on, the counts by sequence
-    key, kept mass and total by the key of the words before the last, and the
-    discounts.
+    key, the total and numbers of counts of 1, 2 and more by the key of the words
+    before the last, and the discounts.
     """
 
     words: SortedArrays
@@ -247,6 +259,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = ORD
     parts = counted.mapInPandas(store_words, "file string, first long, size long, tokens long").toPandas()
     words = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["i8"])
     tokens, vocabulary = int(parts["tokens"].sum()), len(words)
+    ranges = max(ranges, tokens // RANGE_TOKENS)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

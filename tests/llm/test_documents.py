@@ -14,8 +14,8 @@ from demandflow.llm.common import read_corpus
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
-from demandflow.llm.ngrams import _HASHES, END, discounts, fit_language_model, language_score, pair_keys
-from demandflow.llm.pieces import PieceTransducer, decode_pieces, encode_pieces, read_model
+from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys
+from demandflow.llm.pieces import PieceTransducer, decode_pieces, encode_and_decode, encode_pieces, read_model
 from demandflow.llm.quality import fit_quality, quality_score
 from demandflow.llm.sharding import shard_by_bytes
 
@@ -161,6 +161,14 @@ def test_language_model_matches_direct_counts(documents, order):
         assert model.score([text])["score"][0] == pytest.approx(want)
 
 
+def test_fourfold_copies_leave_chances_for_unseen_words(documents):
+    random.seed(7)
+    texts = [" ".join(random.choices([f"w{k}" for k in range(300)], k=12)) for _ in range(150)]
+    docs = documents([(k, t) for k, t in enumerate(texts * 4 + [" ".join(random.choices("abcdefgh", k=9)) for _ in range(40)])])
+    scores = fit_language_model(docs).score(["w1 w2 never w3", "w5 w5 w5", *texts[:5]])["score"]
+    assert np.isfinite(scores).all()
+
+
 def test_language_model_uses_two_words_before(documents):
     docs = documents([(k, t) for k, t in enumerate(["x a one", "y a two"] * 5)])
     likely, unlikely = fit_language_model(docs).score(["x a one", "x a two"])["score"]
@@ -192,7 +200,13 @@ def _direct_model(texts, order):
     levels = {order: counts}
     for k in range(order - 1, 0, -1):
         levels[k] = Counter(gram[1:] for gram in levels[k + 1])
-    off = {k: discounts([sum(n == c for n in level.values()) for c in (1, 2, 3, 4)]) for k, level in levels.items()}
+    off = {}
+    for k, level in levels.items():
+        n1, n2, n3, n4 = (sum(n == c for n in level.values()) for c in (1, 2, 3, 4))
+        off[k] = [0, 0.5, 1.0, 1.5]
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            off[k] = [0] + [min(max(d, 0.1), c) for c, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
 
     def chance(gram):
         if not gram:
@@ -230,8 +244,10 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents, odd_texts):
     assert all(transducer.encode(t).tolist() == transducer.model.encode(t) for t in texts)
     docs = documents(odd_texts + list(enumerate(texts, 100)))
     ids = encode_pieces(F.col("text"), model)
-    for r in docs.select("text", ids.alias("ids"), decode_pieces(ids, model).alias("back")).collect():
+    both = encode_and_decode(F.col("text"), model)
+    for r in docs.select("text", ids.alias("ids"), decode_pieces(ids, model).alias("back"), both.alias("both")).collect():
         assert r["back"] == r["text"] and (r["ids"] is None) == (r["text"] is None)
+        assert r["both"]["pieces"] == r["ids"] and r["both"]["decoded"] == r["text"]
     assert documents([]).select(ids).count() == 0
 
 
