@@ -52,8 +52,10 @@ ASIDE_NAMES = re.compile(
     r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|form|menu|modal|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?!\S)", re.I)
 MAIN = {"article", "main"}
-MAIN_NAMES = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story|(?:article|entry|main|post|story)[_-](?:body|content|text))(?!\S)", re.I)
+ARTICLE_NAMES = re.compile(r"(?<!\S)(?:article|entry|post|story|(?:article|entry|main|post|story)[_-](?:body|content|text))(?!\S)", re.I)
+MAIN_NAMES = re.compile(r"(?<!\S)(?:content|main)(?!\S)", re.I)  # may hold more than the article
 NEVER_ASIDE = MAIN | {"body", "html"}
+HEADING = re.compile("h[1-6]$")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TEXT = "#"
 # Elements that end an open paragraph, and those that end an open element of their kind; neither looks beyond the third set.
@@ -75,8 +77,9 @@ def text_key(text: str) -> int:
 def tokens_of(html: str | None, fixed: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
     """Tags and texts of a page as (token, text).
 
-    A tag's token is its name; ``:aside`` or ``:main`` is added when its
-    class, id or role says that it holds page furniture or the article.
+    A tag's token is its name; ``:aside``, ``:article`` or ``:main`` is added when
+    its class, id or role says that it holds page furniture, the article, or the
+    article among other things.
     Comments, scripts and the like leave no token.  Texts whose key is among
     ``fixed`` have it in their token; all others have the same one.
     """
@@ -95,8 +98,8 @@ def tokens_of(html: str | None, fixed: frozenset[int] = frozenset()) -> list[tup
             name, role = m[3].lower(), ""
             if m[4] and not m[2]:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
-                if name not in ASIDE and MAIN_NAMES.search(names):
-                    role = ":main"
+                if name not in ASIDE and (by_name := ARTICLE_NAMES.search(names) or MAIN_NAMES.search(names)):
+                    role = ":article" if by_name.re is ARTICLE_NAMES else ":main"
                 elif name not in NEVER_ASIDE and ASIDE_NAMES.search(names):
                     role = ":aside"
             found.append((f"<{m[2]}{name}{role}>", ""))
@@ -233,7 +236,7 @@ def _flat(item: str | list) -> Iterator[str]:
 
 
 def article_span(items: list) -> tuple[int, int, bool] | None:
-    """First item of the article, the one after its last, and whether an article element says so; None without slots.
+    """First item of the article, the one after its last, and whether one element is the article; None without slots.
 
     The article reaches from the first to the last slot outside links and
     furniture.  Elements named as the article narrow it down if they hold such
@@ -255,8 +258,9 @@ def article_span(items: list) -> tuple[int, int, bool] | None:
                             inside[named[opened][1]].append(opened)
             elif token.startswith("<"):
                 around.read(token, number)
-                if not token.startswith("</") and (token[1:-1].partition(":")[0] in MAIN or token.endswith(":main>")):
-                    named[number] = k, token[1:-1].partition(":")[0] in MAIN
+                name, _, role = token[1:-1].partition(":")
+                if name in MAIN or role in ("article", "main"):
+                    named[number] = k, name in MAIN or role == "article"
             for _, opened, _ in around:
                 if opened in named:
                     ends[opened] = k
@@ -304,29 +308,36 @@ def _main_span(tokens: list[tuple[str, str]], wrapper: str | None) -> tuple[int,
 def extract_text(html: str | None, wrapper: str | None) -> str:
     """The article's blocks, one per line, without page furniture inside it.
 
-    Outside article elements, blocks of only fixed text are furniture too.
-    White space in a block becomes one space.  Empty if there is no text.
+    Outside an element that is the article, blocks of only fixed text are
+    furniture too, but for headings right before a block that stays.  White
+    space in a block becomes one space.  Empty if there is no text.
     """
     tokens = tokens_of(html, fixed_texts(wrapper))
     if not any(t == TEXT for t, _ in tokens):  # nothing tells this page's own text from the template
         tokens, wrapper = tokens_of(html), None
     first, end, whole = _main_span(tokens, wrapper)
-    around, blocks, own = OpenElements(), [[]], [whole]
+    around, blocks, own, heads = OpenElements(), [[]], [whole], [False]
     for number, (token, text) in enumerate(tokens[first:end]):
         if not token.startswith("<"):
             if not around.aside() and not any(x[0] == "head" or x[0] == "header" and first == 0 for x in around):
                 blocks[-1].append(text)
                 own[-1] |= token == TEXT
+                heads[-1] |= any(HEADING.match(x[0]) for x in around)
             continue
         around.read(token, number)
         name = token.strip("</>").partition(":")[0]
         if name not in INLINE:
             blocks.append([])
             own.append(whole)
+            heads.append(False)
         elif name == BREAK:
             blocks[-1].append(" ")
-    lines = (" ".join(unescape("".join(b)).split()) for b, keep in zip(blocks, own) if keep)
-    return "\n".join(x for x in lines if x)
+    lines, stays = [], False
+    for block, keep, heading in zip(reversed(blocks), reversed(own), reversed(heads)):
+        if line := " ".join(unescape("".join(block)).split()):
+            stays = keep or heading and stays
+            lines += [line] * stays
+    return "\n".join(reversed(lines))
 
 
 def host_of(url: Column) -> Column:

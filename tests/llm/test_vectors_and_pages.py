@@ -149,3 +149,17 @@ def test_unclosed_furniture_ends_as_in_html():
     assert extract_text("<article><p class='notice'>Note<p>one</p><p>two</p></article>", None) == "one\ntwo"
     assert extract_text("<article><ul><li class='share'>Share<li>one</li></ul><p>two</p></article>", None) == "one\ntwo"
     assert extract_text("<article><div><span class='share'>Share</div><p>two</p></article>", None) == "two"
+
+
+def test_repeated_headings_stay_with_their_sections(spark):
+    # Made-up recipe pages; all text but the menu, the footer and the follow-up line belongs to the recipe.
+    def page(k, attributes):
+        return (f"<html><body><div><a href='/'>Home</a> <a href='/all'>All recipes</a></div><div{attributes}><h1>Dish {k}</h1>"
+                f"<h2>Ingredients</h2><ul><li>{k} eggs</li><li>flour {k}</li></ul><h2>Method</h2><p>Stir {k} times.</p></div>"
+                "<div><h2>Follow us</h2><p>Imprint and contact</p></div></body></html>")
+
+    for attributes in ("", " class='entry-content'"):
+        pages = [(k, f"https://cook.example/{k}", page(k, attributes)) for k in range(12)]
+        got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+        assert {r["page_id"]: r["main_text"] for r in got} == {
+            k: f"Dish {k}\nIngredients\n{k} eggs\nflour {k}\nMethod\nStir {k} times." for k in range(12)}
