@@ -6,6 +6,11 @@ to change from line to line.  Forward-backward gives each line's probability
 of being good; their mean, weighted by line length, is the document's quality,
 mapped to a probability by a logistic curve fitted on the training documents.
 
+Only documents are labelled, so the labels of their lines are hidden.  A plain
+classifier of lines, fitted to their documents' labels, first tells which lines
+look unlike their document; the field then learns from lines that carry the
+more likely label, and so how often good and bad text alternate.
+
 The field is fitted on a bounded sample of labelled documents
 (``TRAINING_DOCS``); every document is scored on its whole text.
 """
@@ -25,6 +30,8 @@ from demandflow.llm.common import id_bucket, read_corpus
 
 TRAINING_DOCS = 4000
 STEPS = 200
+# Log odds that a document's label lends to each of its lines.
+DOCUMENT_SAYS = 1.0
 GOOD = 0.7
 HOLD_OUT_FOLDS, HELD_OUT = 4, 2
 UPPER = bytes(range(65, 91))
@@ -107,10 +114,14 @@ class QualityModel:
     def evidence(self, lines: Lines) -> np.ndarray:
         return np.exp(np.clip(lines.features @ self.weights, -30, 30))
 
+    def good_lines(self, lines: Lines) -> np.ndarray:
+        """Each line's probability of being good."""
+        forward, backward = forward_backward(lines, self.evidence(lines), np.exp(self.log_moves))
+        return forward * backward / (1 + forward * backward)
+
     def line_odds(self, lines: Lines) -> np.ndarray:
         """Log odds per document of the length-weighted share of good lines."""
-        forward, backward = forward_backward(lines, self.evidence(lines), np.exp(self.log_moves))
-        good = forward * backward / (1 + forward * backward)
+        good = self.good_lines(lines)
         share = np.add.reduceat(good * lines.sizes, lines.starts) / np.add.reduceat(lines.sizes, lines.starts)
         share = np.clip(share, 1e-6, 1 - 1e-6)
         return np.log(share / (1 - share))
@@ -124,6 +135,10 @@ class QualityModel:
         return out
 
 
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 def _ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
     """Maximum of a function by its gradient, with Adam's step sizes."""
     x, mean, square = start.astype(float), 0.0, 0.0
@@ -135,11 +150,18 @@ def _ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
 
 
 def fit_field(lines: Lines, labels: np.ndarray, steps: int = STEPS, penalty: float = 1e-3) -> QualityModel:
-    """Maximum-likelihood field for documents whose lines all carry the document's 0/1 label."""
+    """Maximum-likelihood field for documents with 0/1 labels, whose lines' own labels are hidden."""
     width, n = lines.features.shape[1], len(lines.sizes)
-    truth = np.repeat(labels, lines.counts)
+    given = np.repeat(labels, lines.counts)
+
+    def fit_lines(x: np.ndarray) -> np.ndarray:
+        return lines.features.T @ (given - logistic(lines.features @ x)) / n - penalty * x
+
+    looks = lines.features @ _ascend(fit_lines, np.zeros(width), steps, 0.1)
+    truth = logistic(looks + DOCUMENT_SAYS * (2 * given - 1))
     later = np.setdiff1d(np.arange(n), lines.starts)
-    seen = np.array([[np.sum(truth[later] == 0), 0], [0, np.sum(truth[later] == 1)]], float)
+    before, after = (np.stack((1 - t, t)) for t in (truth[later - 1], truth[later]))
+    seen = before @ after.T
 
     def gradient(x: np.ndarray) -> np.ndarray:
         model = QualityModel(x[:width], x[width:].reshape(2, 2))

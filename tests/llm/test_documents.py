@@ -16,7 +16,7 @@ from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
 from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys
 from demandflow.llm.pieces import PieceTransducer, decode_pieces, encode_and_decode, encode_pieces, read_model
-from demandflow.llm.quality import fit_quality, quality_score
+from demandflow.llm.quality import Lines, fit_quality, quality_score
 from demandflow.llm.sharding import shard_by_bytes
 
 
@@ -83,6 +83,8 @@ def test_quality_separates_shouting_from_prose(spark, documents, odd_texts):
     model = fit_quality(docs, labels)
     scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", quality_score(F.col("text"), model).alias("s")).collect()}
     assert all((scores[k] >= 0.7) == (k % 2 == 1) for k in range(150, 200))
+    half = Lines.of([text(True).strip(".") + "\n" + text(False)])
+    assert (model.good_lines(half) > 0.5).tolist() == [True] * 4 + [False] * 4
     odd = documents(odd_texts).select(quality_score(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r["s"] <= 1 for r in odd)
     blank = fit_quality(docs, labels.where("false"))
