@@ -33,7 +33,7 @@ def id_bucket(column: str, buckets: int) -> Column:
 class WordHashes(dict):
     """64-bit hash of each word, remembered between calls up to ``limit`` words."""
 
-    def __init__(self, limit: int = 250_000):
+    def __init__(self, limit: int = 50_000):
         super().__init__()
         self.limit = limit
 

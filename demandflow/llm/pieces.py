@@ -36,7 +36,8 @@ from demandflow.llm.common import read_corpus
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000
+# Words and pairs of pieces that a worker remembers: some 30 MB each.  Words are forgotten when a task ends.
+CACHED_WORDS = 200_000
 CACHED_PAIRS = 250_000
 
 
@@ -146,6 +147,15 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(pieces: PieceTransducer, texts: pa.Array) -> tuple[pa.ListArray, list[np.ndarray | None]]:
+    """Piece ids of each text, as Arrow lists and as arrays."""
+    rows = [pieces.encode(x.as_py()) if x.is_valid else None for x in texts]
+    ends = np.cumsum([0] + [0 if x is None else len(x) for x in rows])
+    flat = np.concatenate([np.empty(0, np.int32)] + [x for x in rows if x is not None])
+    mask = pa.array([x is None for x in rows], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=mask), rows
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of a text column, as ``array<int>``; null for null, empty for an empty text."""
 
@@ -153,15 +163,27 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _transducer(model)
         for batch in batches:
-            rows = [None if x is None else pieces.encode(x) for x in batch.to_pylist()]
-            ends = np.cumsum([0] + [0 if x is None else len(x) for x in rows])
-            flat = np.concatenate([np.empty(0, np.int32)] + [x for x in rows if x is not None])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat),
-                                           mask=pa.array([x is None for x in rows], pa.bool_()))
+            yield _encoded(pieces, batch)[0]
+        pieces.clear()
 
     return encoded(text)
 
 
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``pieces`` (ids) of a text column and the text they decode to (``decoded``), in one pass; nulls for null."""
+
+    @arrow_udf("pieces array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _transducer(model)
+        for batch in batches:
+            lists, rows = _encoded(pieces, batch)
+            texts = pa.array([None if x is None else pieces.decode(x.tolist()) for x in rows], pa.string())
+            yield pa.StructArray.from_arrays([lists, texts], ["pieces", "decoded"])
+        pieces.clear()
+
+    return both(text)
+
+
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text that a column of piece ids spells; null for null."""
 
@@ -178,6 +200,5 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece ids and the text they decode to."""
-    model = read_model()
-    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("pieces"))
-    return docs.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", decode_pieces(F.col("pieces"), model).alias("decoded"))
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), read_model()).alias("p"))
+    return docs.select("doc_id", F.size("p.pieces").alias("n_pieces"), "p.pieces", "p.decoded")
