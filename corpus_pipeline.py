@@ -18,7 +18,7 @@ from demandflow.llm.common import read_corpus, rows_with_ids, stage
 from demandflow.llm.language import UNKNOWN, identify, language_profiles
 from demandflow.llm.mixing import mix_sources
 from demandflow.llm.neardup import near_duplicates
-from demandflow.llm.pieces import decode_pieces, encode_pieces, read_model
+from demandflow.llm.pieces import encode_and_decode, read_model
 from demandflow.llm.quality import fit_quality, quality_score
 from demandflow.session import build_session
 
@@ -62,9 +62,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their piece ids; the text becomes what the ids decode to."""
-    model = read_model()
-    encoded = docs.withColumn("pieces", encode_pieces(F.col("text"), model))
-    return encoded.withColumn("text", decode_pieces(F.col("pieces"), model))
+    both = encode_and_decode(F.col("text"), read_model())
+    return docs.withColumn("_both", both).withColumns({"pieces": F.col("_both.pieces"), "text": F.col("_both.decoded")}).drop("_both")
 
 
 STAGES = [
