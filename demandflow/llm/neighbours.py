@@ -5,9 +5,9 @@ whose centroids are nearest.  Inside a list, vectors and query are rotated at
 random and kept in blocks of columns; the distance is summed up block by
 block.  After each block a hypothesis test asks whether a candidate whose
 partial distance is already this large could still be nearer than the nearest
-ones known so far, and drops it if not.  A sample of all vectors gives each query a first bound on
-these distances; vectors are taken in slices, so the test becomes tighter as a
-list is read.  What remains is scored exactly on the original vectors.
+ones known so far, and drops it if not.  The first ones known are the nearest of a sample of all
+vectors; vectors are taken in slices, so the test becomes tighter as a list is
+read.  What remains is scored exactly on the original vectors.
 
 Largest inner product becomes smallest distance by one more dimension that
 fills every vector up to the largest norm.  Centroids and the number of lists
@@ -95,13 +95,15 @@ def fit_lists(sample: np.ndarray, largest: float, rows: int, nearest: int = NEAR
     return lists
 
 
-def distance_bounds(queries: np.ndarray, sample: np.ndarray, nearest: int) -> np.ndarray:
-    """Squared distance from each query to the ``nearest``-th of some vectors: the nearest of all are no further."""
-    if len(sample) < nearest:
-        return np.full(len(queries), np.inf)
-    slices = [queries[at : at + SLICE] for at in range(0, len(queries), SLICE)]
-    found = [np.partition(squared_distances(part, sample), nearest - 1, axis=1)[:, nearest - 1] for part in slices]
-    return np.concatenate(found) * (1 + 1e-9) + 1e-9
+def nearest_of(queries: np.ndarray, sample: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``nearest`` rows of a sample, and a bound within which the nearest of all vectors lie."""
+    nearest = min(nearest, len(sample))
+    places, bounds = [], []
+    for at in range(0, len(queries), SLICE):
+        away = squared_distances(queries[at : at + SLICE], sample)
+        places.append(np.argpartition(away, nearest - 1, axis=1)[:, :nearest])
+        bounds.append(np.take_along_axis(away, places[-1], 1).max(1))
+    return np.concatenate(places), np.concatenate(bounds) * (1 + 1e-9) + 1e-9
 
 
 def scan(queries: np.ndarray, points: np.ndarray, nearest: int, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,8 +165,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     if usual is None:
         return stored.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     stored, asked = (df.where(F.size("vector") == usual["length"]) for df in (stored, asked))
-    sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    lists = fit_lists(np.stack(sample), usual["largest"], usual["rows"], nearest)
+    picked = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    sample, sample_ids = np.stack(picked["vector"]), picked["id"].to_numpy()
+    lists = fit_lists(sample, usual["largest"], usual["rows"], nearest)
 
     @pandas_udf("int")
     def nearest_list(batch: pd.Series) -> pd.Series:
@@ -175,23 +178,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     held = np.zeros(len(lists.centroids), np.int64)
     held[sizes["list"]] = sizes["size"]
 
-    reference = lists.lift(np.stack(sample))
+    reference = lists.lift(sample)
 
-    @pandas_udf("lists array<int>, bound double")
+    @pandas_udf("lists array<int>, bound double, known array<struct<id: long, score: double>>")
     def probed_lists(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
-                yield pd.DataFrame({"lists": [], "bound": []})
+                yield pd.DataFrame({"lists": [], "bound": [], "known": []})
                 continue
-            lifted = lists.lift_query(np.stack(batch))
+            vectors = np.stack(batch)
+            lifted = lists.lift_query(vectors)
             order = squared_distances(lifted, lists.centroids).argsort(1)
             enough = (held[order].cumsum(1) <= nearest).sum(1) + 1  # short lists: go on until there are candidates enough
             probed = [row[: max(lists.probes, n)] for row, n in zip(order, enough)]
             # One more than asked for: a query may find itself.
-            yield pd.DataFrame({"lists": probed, "bound": distance_bounds(lifted, reference, nearest + 1)})
-
-    found = asked.select("id", "vector", probed_lists("vector").alias("probed"))
-    probes = stage(found.select("id", "vector", "probed.bound", F.explode("probed.lists").alias("list")), "list_probes")
+            places, bounds = nearest_of(lifted, reference, nearest + 1)
+            known = [
+                [{"id": k, "score": x} for k, x in zip(sample_ids[p].tolist(), (sample[p] * v).sum(1).tolist())]
+                for p, v in zip(places, vectors)
+            ]
+            # Where the sample has too few vectors they bound nothing.
+            yield pd.DataFrame({"lists": probed, "bound": bounds if len(sample) > nearest else np.inf, "known": known})
+
+    probed = stage(asked.select("id", "vector", probed_lists("vector").alias("probed")).select("id", "vector", "probed.*"), "list_probes")
+    known = probed.select(F.col("id").alias("query_id"), F.explode("known").alias("k")).select("query_id", "k.*").where("query_id != id")
+    probes = probed.select("id", "vector", "bound", F.explode("lists").alias("list"))
     asks = {r["list"]: r["count"] for r in probes.groupBy("list").count().collect()}
     # A list of any size is scanned in parts of some ROWS vectors by turns of some QUERIES queries.
     cells = placed.sparkSession.createDataFrame(
@@ -220,6 +231,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     unit = ["list", "part", "turn"]
     found = points.groupBy(*unit).cogroup(probes.groupBy(*unit)).applyInPandas(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = found.union(known).dropDuplicates(["query_id", "id"])
     best = found.withColumn("rank", rank).where(F.col("rank") <= nearest)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 

@@ -37,13 +37,16 @@ def test_neighbours_match_brute_force(spark):
 
 def test_neighbours_in_many_lists_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_SIZE", 100)
+    monkeypatch.setattr(neighbours, "SAMPLE", 600)
     random = np.random.default_rng(4)
     centres = random.standard_normal((40, 16))
     vectors = (centres[np.arange(3000) % 40] + 0.5 * random.standard_normal((3000, 16))).astype(np.float32)
     lists = neighbours.fit_lists(vectors.astype(float), float(np.linalg.norm(vectors.astype(float), axis=1).max()), 3000, 10)
     assert lists.probes < len(lists.centroids) == 30  # some lists are left out
     table = _table(spark, [(k, v, 1) for k, v in enumerate(vectors)])
-    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, table.where("vec_id % 30 = 0"), nearest=10).collect()}
+    found = nearest_neighbours(table, table.where("vec_id % 30 = 0"), nearest=10).collect()
+    got = {(r["query_id"], r["vec_id"]) for r in found}
+    assert len(found) == len(got) == 1000  # each query gets as many as it asks for
     scores = vectors[::30].astype(float) @ vectors.T.astype(float)
     scores[np.arange(100), np.arange(0, 3000, 30)] = -np.inf
     want = {(30 * q, int(k)) for q, row in enumerate(scores) for k in np.argsort(-row)[:10]}
@@ -62,7 +65,7 @@ def test_most_candidates_are_given_up_before_the_last_column(monkeypatch):
         return away
 
     monkeypatch.setattr(neighbours, "slice_distances", counted)
-    query, found = neighbours.scan(points[::20], points, 10, neighbours.distance_bounds(points[::20], points[1::4], 10))
+    query, found = neighbours.scan(points[::20], points, 10, neighbours.nearest_of(points[::20], points[1::4], 10)[1])
     away = neighbours.squared_distances(points[::20], points)
     want = {(q, p) for q, row in enumerate(away) for p in np.argsort(row)[:10]}
     assert np.mean(finished) < 0.1 and len(want & set(zip(query, found))) >= 0.98 * len(want)
