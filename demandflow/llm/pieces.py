@@ -42,26 +42,55 @@ CACHED_PAIRS = 250_000
 
 
 class Neighbours(dict):
-    """Whether one piece may follow another in a vocabulary that joins pieces by rank."""
+    """Whether one piece may follow another in a vocabulary that joins pieces by rank.
+
+    The key of a pair is the first piece's id times the number of pieces, plus the second's.
+    """
 
     def __init__(self, names: list[str], ranks: dict[str, float]):
         super().__init__()
         self.names, self.ranks = names, ranks
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self.halves: dict[str, tuple[str, str] | None] = {}
+
+    def parts(self, piece: str) -> tuple[str, str] | None:
+        """The two texts whose joining completes ``piece``; empty for a character, None if its characters never join to it."""
+        if piece not in self.halves:
+            parts, last = list(piece), ("", "")
+            while len(parts) > 1:
+                known = [(self.ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+                if not known:
+                    break
+                at = min(known)[1]
+                last = parts[at], parts[at + 1]
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.halves[piece] = last if len(parts) == 1 else None
+        return self.halves[piece]
+
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= CACHED_PAIRS:
             self.clear()
-        left, right = (self.names[k] for k in pair)
-        parts = list(left + right)
-        while len(parts) > 1:
-            known = [(self.ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not known:
-                break
-            at = min(known)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        found = self[pair] = parts == [left, right]
+        left, right = (self.names[k] for k in divmod(pair, len(self.names)))
+        found = self[pair] = self.parts(left) is not None and self.parts(right) is not None and self.stay_apart(left, right)
         return found
 
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether no join across the border comes before those that complete the two pieces.
+
+        Takes the joins back one by one, the latest first.  Of equal ones the left comes first.
+        """
+        ranks, before, or_same = self.ranks, inf, False
+        while True:
+            across = ranks.get(left + right, inf)
+            if across < before or or_same and across == before:
+                return False
+            made_left, made_right = (ranks[x] if len(x) > 1 else -inf for x in (left, right))
+            if made_left == made_right == -inf:
+                return True
+            if made_left > made_right:
+                before, or_same, left = made_left, False, self.parts(left)[1]
+            else:
+                before, or_same, right = made_right, True, self.parts(right)[0]
+
 
 class PieceTransducer(dict):
     """Piece ids of each word (a run of spaces and the characters after it), worked out once.
@@ -91,7 +120,12 @@ class PieceTransducer(dict):
         self.arcs.make_automaton()
         self.characters = {x for x in weights if len(x) == 1}
         inner = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in weights)
-        self.words = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        # Characters that no longer piece holds stand alone, so they end a word.
+        joined = re.escape("".join(sorted({c for piece in weights if len(piece) > 1 for c in piece} - {SPACE})))
+        self.words = re.compile("(?s).+" if inner or not joined else f"(?s){SPACE}+[{joined}]*|[{joined}]+|.")
+        rules = proto.normalizer_spec
+        self.prefix = SPACE * rules.add_dummy_prefix
+        self.rewrites = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces or not rules.escape_whitespaces
         codes = {k: bytes([b]) for b, k in self.bytes.items()}
         self.text = [codes.get(k, b"" if k in special else n.replace(SPACE, " ").encode()) for k, n in enumerate(names)]
 
@@ -113,12 +147,12 @@ class PieceTransducer(dict):
     def shortest_path(self, word: str) -> list[int]:
         """Piece ids of least total weight that spell ``word``."""
         best, last, size = [0.0] + [inf] * len(word), [0] * (len(word) + 1), [0] * (len(word) + 1)
-        neighbours = self.neighbours
+        neighbours, pieces = self.neighbours, len(self.text)
         for end, (length, piece, weight) in self.arcs.iter(word):
             end += 1
             start = end - length
             total = best[start] + weight
-            if total < best[end] and (neighbours is None or not start or neighbours[last[start], piece]):
+            if total < best[end] and (neighbours is None or not start or neighbours[last[start] * pieces + piece]):
                 best[end], last[end], size[end] = total, piece, length
         path, at = [], len(word)
         while at:
@@ -127,7 +161,9 @@ class PieceTransducer(dict):
         return path[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        words = self.words.findall(self.model.normalize(text))
+        # Without rewriting rules a space reads as the mark in the pieces, and one stands before the text.
+        text = self.model.normalize(text) if self.rewrites else text and (self.prefix + text).replace(" ", SPACE)
+        words = self.words.findall(text)
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:

@@ -253,6 +253,20 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents, odd_texts):
     assert documents([]).select(ids).count() == 0
 
 
+def test_pieces_stay_apart_as_joining_by_rank_leaves_them():
+    """Random pairs of pieces against joining their characters again, the best rank first."""
+    neighbours = PieceTransducer(read_model()).neighbours
+    names, ranks = neighbours.names, neighbours.ranks
+    known = [k for k, name in enumerate(names) if name in ranks]
+    random.seed(5)
+    for left, right in zip(random.choices(known, k=5000), random.choices(known, k=5000)):
+        parts = list(names[left] + names[right])
+        while joins := [(ranks[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            at = min(joins)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        assert neighbours[left * len(names) + right] == (parts == [names[left], names[right]])
+
+
 def test_blocks_find_every_link_between_components(spark, monkeypatch):
     """Many sets near the threshold in one bucket, dealt over several small blocks, against brute force."""
     monkeypatch.setattr(neardup, "BLOCK", 2000)
