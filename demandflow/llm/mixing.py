@@ -76,11 +76,12 @@ def poisson_steps(rate: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, epochs: float = 1.0,
                 seed: int = 11, id_col: str = "doc_id", source_col: str = "source",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", copy_col: str | None = "copy") -> DataFrame:
     """``docs`` with each row repeated to reach the target weights, in random order.
 
     Returns the input columns, whatever their names, and an integer column
-    ``copy`` from 1 (it replaces an input column of that name).  Rows equal in
+    ``copy_col`` from 1 (it replaces an input column of that name; None leaves
+    it out).  Rows equal in
     id and text get equal counts.  A source without weight disappears; an
     empty table stays empty.
     """
@@ -96,8 +97,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     copies = counted.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
     place = F.xxhash64(F.lit(seed + 1), *key, F.col("copy_no"))
     shuffled = copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "copy"]
-    return shuffled.select(*kept, F.col("copy_no").alias("copy"))
+    if copy_col is None:
+        return shuffled.select("doc.*")
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != copy_col.lower()]
+    return shuffled.select(*kept, F.col("copy_no").alias(copy_col))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
