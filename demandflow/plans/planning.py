@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.functions.periods import count_up_to
+from demandflow.operators.dealing import deal_by_keys
 from demandflow.operators.pricing import CASES_FOR_PRODUCT
 from demandflow.operators.rollup import monthly_rollup
 from demandflow.sources.tables import read_table
@@ -60,7 +61,8 @@ def forecast_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cases per SKU and location as forecast two, one and no months before the month, latest, and as shipped."""
     bucket = ["sku", "dmd_group", "loc", "start_ts"]
     # One shuffle by bucket serves the three groupings that follow.
-    rows = read_table(spark, tables_dir, "fcst_export").repartition(*bucket).distinct()
+    export = read_table(spark, tables_dir, "fcst_export")
+    rows = deal_by_keys(export, bucket, export).distinct()
     versions = rows.groupBy(*bucket, "published_at").agg(F.sum("qty").alias("qty"))
     month = F.trunc("start_ts", "month")
 
