@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.plans.quality import tag_forecast_rows
-from demandflow.session import new_run_dir, work_root
+from demandflow.session import new_run_dir, session_setting, work_root
 from demandflow.sinks.landing import land_forecast
 from demandflow.sinks.loads import read_target, replace_table
 from demandflow.sources.tables import read_table
@@ -19,9 +19,12 @@ def write_validation(tagged: DataFrame, out_dir: str) -> DataFrame:
     """Write tagged rows once, split into the folders ``status=usable`` and ``status=quarantine``.
 
     Rows with a reason are quarantined with it.  Returns all rows read back.
+    Each task keeps a file open in both folders; else Spark would sort its
+    rows by status in memory first.
     """
     status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    with session_setting(tagged.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
     return tagged.sparkSession.read.schema(tagged.schema).parquet(out_dir).select(*tagged.columns)
 
 
