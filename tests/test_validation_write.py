@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from demandflow.plans.outputs import forecast_validation
+from demandflow.streaming.validation import forecast_validation_stream
 from tests.builders import GOLDEN_FORECAST, GOLDEN_ITEMS, export_df, items_df
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-@pytest.mark.parametrize("job", [forecast_validation], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [forecast_validation, forecast_validation_stream], ids=lambda job: job.__name__)
 def test_both_folders_are_open_at_once(spark, scratch, monkeypatch, job):
     export_df(spark, GOLDEN_FORECAST).coalesce(1).write.parquet(f"{scratch}/fcst_export.parquet")
     items_df(spark, GOLDEN_ITEMS).write.parquet(f"{scratch}/item_master.parquet")
