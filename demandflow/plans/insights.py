@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from demandflow import schemas
 from demandflow.functions import periods as P
 from demandflow.operators import matrix as M
+from demandflow.operators.dealing import deal_by_keys
 from demandflow.operators.networks import match_labels
 from demandflow.operators.pricing import priced_totals
 from demandflow.sources.tables import read_table
@@ -35,7 +36,8 @@ def _period_sums_by(forecast: DataFrame, extra: list[str], aggs: dict) -> DataFr
         *[expr.alias(name) for name, expr in aggs.items()]
     )
     periods = M.periods_of_month(F.col("p"), F.col("b"))
-    spread = base.select("sku", *extra, *aggs, F.explode(periods).alias("period"))
+    # One shuffle by code serves the sums per period, the item join and the totals after it.
+    spread = deal_by_keys(base, ["sku"], forecast).select("sku", *extra, *aggs, F.explode(periods).alias("period"))
     return spread.groupBy("sku", *extra, "period").agg(*[F.sum(c).alias(c) for c in aggs])
 
 

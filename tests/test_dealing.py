@@ -3,10 +3,10 @@
 import pytest
 
 from demandflow.operators import dealing
-from demandflow.plans import planning
+from demandflow.plans import insights, planning
 from tests.builders import export_df, items_df, networks_df
 
-JOBS = [planning.forecast_waterfall]
+JOBS = [planning.forecast_waterfall, insights.demand_by_location]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
