@@ -33,6 +33,7 @@ def covered_spans(forecast: DataFrame) -> DataFrame:
     """
     key = ["sku", "dmd_group", "loc"]
     buckets = forecast.where(F.col("start_ts").isNotNull() & (F.col("dur_min") > 0)).select(*key, "start_ts", "dur_min").distinct()
+    buckets = deal_by_keys(buckets, key, forecast)  # serves all groupings and windows that follow
     end = F.col("start_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("dur_min"))
     turns = F.array(F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
                     F.struct(end.alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))

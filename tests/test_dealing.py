@@ -6,7 +6,7 @@ from demandflow.operators import dealing
 from demandflow.plans import insights, planning
 from tests.builders import export_df, items_df, networks_df
 
-JOBS = [planning.forecast_waterfall, insights.demand_by_location]
+JOBS = [planning.forecast_waterfall, insights.demand_by_location, planning.forecast_coverage]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
