@@ -21,11 +21,12 @@ def tag_forecast_rows(forecast: DataFrame, items: DataFrame) -> DataFrame:
     """Every forecast row with ``reason``: why the demand joins would drop it, or null.
 
     ``null_sku`` when the code is null, else ``unknown_sku`` when no item has
-    exactly that code, else ``null_start`` when the date is null.
+    exactly that code, else ``null_start`` when the date is null.  A task holds
+    its share of the item codes and passes the forecast rows by them unsorted.
     """
     known = key_set(items, "sku").where(F.col("sku").isNotNull()).select("sku", F.lit(True).alias("_known"))
     cols = forecast.columns
-    joined = forecast.join(known, "sku", "left")
+    joined = forecast.join(known.hint("shuffle_hash"), "sku", "left")
     reason = (
         F.when(F.col("sku").isNull(), F.lit(NULL_SKU))
         .when(F.col("_known").isNull(), F.lit(UNKNOWN_SKU))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from demandflow.plans.outputs import forecast_validation
+from demandflow.plans.quality import tag_forecast_rows
+from demandflow.session import session_setting
 from demandflow.streaming.validation import forecast_validation_stream
 from tests.builders import GOLDEN_FORECAST, GOLDEN_ITEMS, export_df, items_df
 
@@ -25,3 +27,11 @@ def test_both_folders_are_open_at_once(spark, scratch, monkeypatch, job):
     assert job(spark, scratch).count() == len(GOLDEN_FORECAST)
     assert seen == ["2"]
     assert spark.conf.get(OPEN_FILES) == before
+
+
+def test_rows_are_tagged_without_a_sort(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        tagged = tag_forecast_rows(export_df(spark, GOLDEN_FORECAST), items_df(spark, GOLDEN_ITEMS))
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        assert tagged.count() == len(GOLDEN_FORECAST)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
