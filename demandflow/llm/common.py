@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,29 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, job))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; allocators would keep it for this process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
+def tidy(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function of a task's batches that returns memory once they are done.
+
+    Workers live on between tasks, beside those of other steps and the
+    executor's own heap.
+    """
+
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        return_memory()
+
+    return run
+
+
 def id_bucket(column: str, buckets: int) -> Column:
     """Stable fold of a row: CRC-32 of the id's text modulo ``buckets``; null for a null id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets

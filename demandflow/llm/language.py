@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from demandflow.llm.common import id_bucket, read_corpus
+from demandflow.llm.common import id_bucket, read_corpus, tidy
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
@@ -59,6 +59,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams, np.bincount(where, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
 
 
+@tidy
 def _count_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
@@ -114,6 +115,7 @@ def identify(text: Column, profiles: DataFrame) -> Column:
         return langs[best], 1.0 - float(apart[best]) / (size * len(top))
 
     @pandas_udf("lang_pred string, score double")
+    @tidy
     def identified(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             yield pd.DataFrame([nearest(x) for x in batch], columns=["lang_pred", "score"])

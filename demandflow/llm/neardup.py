@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from demandflow.llm.common import WordHashes, mix64, read_corpus, rows_with_ids, stage, words_of
+from demandflow.llm.common import WordHashes, mix64, read_corpus, rows_with_ids, stage, tidy, words_of
 from demandflow.llm.components import connected_components, with_components
 
 ROWS_PER_BAND = 7
@@ -98,8 +98,7 @@ def pack_low_bits(values: np.ndarray) -> np.ndarray:
 def signature(width: int, bands: int, rows: int = ROWS_PER_BAND):
     """A function of texts: set size, a 128-bit fingerprint of the set, packed low bits, band keys."""
 
-    @pandas_udf("n long, print_a long, print_b long, bits array<long>, bands array<long>")
-    def signed(texts: pd.Series) -> pd.DataFrame:
+    def sign(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             shingles = shingle_set(text, width)
@@ -114,6 +113,11 @@ def signature(width: int, bands: int, rows: int = ROWS_PER_BAND):
             out.append((len(shingles), int(prints[0]), int(prints[1]), pack_low_bits(low), keys.view(np.int64)))
         return pd.DataFrame(out, columns=["n", "print_a", "print_b", "bits", "bands"])
 
+    @pandas_udf("n long, print_a long, print_b long, bits array<long>, bands array<long>")
+    @tidy
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(sign, batches)
+
     return signed
 
 
@@ -156,8 +160,10 @@ def set_bytes(width: int):
     """A function of texts: the shingle set as 64-bit hashes in a row."""
 
     @pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text, width).tobytes() for text in texts], dtype=object)
+    @tidy
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingle_set(text, width).tobytes() for text in texts], dtype=object)
 
     return packed
 
@@ -195,6 +201,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
 def _grouped(compare):
     """Apply ``compare`` to each run of rows with one ``band``, ``i`` and ``j``, holding one run at a time."""
 
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:

@@ -32,13 +32,15 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
-from demandflow.llm.common import read_corpus
+from demandflow.llm.common import read_corpus, tidy
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Words and pairs of pieces that a worker remembers: some 30 MB each.  Words are forgotten when a task ends.
 CACHED_WORDS = 200_000
 CACHED_PAIRS = 250_000
+# Texts whose pieces a worker holds before it passes them on.
+TEXTS_AT_ONCE = 500
 
 
 class Neighbours(dict):
@@ -183,6 +185,12 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _encoded(pieces: PieceTransducer, texts: pa.Array) -> tuple[pa.ListArray, list[np.ndarray | None]]:
     """Piece ids of each text, as Arrow lists and as arrays."""
     rows = [pieces.encode(x.as_py()) if x.is_valid else None for x in texts]
@@ -196,9 +204,10 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of a text column, as ``array<int>``; null for null, empty for an empty text."""
 
     @arrow_udf(ArrayType(IntegerType()))
+    @tidy
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _transducer(model)
-        for batch in batches:
+        for batch in _portions(batches):
             yield _encoded(pieces, batch)[0]
         pieces.clear()
 
@@ -209,9 +218,10 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
     """``pieces`` (ids) of a text column and the text they decode to (``decoded``), in one pass; nulls for null."""
 
     @arrow_udf("pieces array<int>, decoded string")
+    @tidy
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _transducer(model)
-        for batch in batches:
+        for batch in _portions(batches):
             lists, rows = _encoded(pieces, batch)
             texts = pa.array([None if x is None else pieces.decode(x.tolist()) for x in rows], pa.string())
             yield pa.StructArray.from_arrays([lists, texts], ["pieces", "decoded"])
@@ -224,6 +234,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text that a column of piece ids spells; null for null."""
 
     @arrow_udf(StringType())
+    @tidy
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _transducer(model)
         for batch in batches:

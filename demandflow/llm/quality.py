@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from demandflow.llm.common import id_bucket, read_corpus
+from demandflow.llm.common import id_bucket, read_corpus, tidy
 
 TRAINING_DOCS = 4000
 STEPS = 200
@@ -224,6 +224,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability that a text is good; null and empty texts count as one empty line."""
 
     @pandas_udf("double")
+    @tidy
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(model.score(list(batch)))

@@ -5,17 +5,20 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from demandflow.llm import neardup
-from demandflow.llm.common import read_corpus
+from demandflow.llm.common import read_corpus, tidy
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
 from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys
-from demandflow.llm.pieces import PieceTransducer, decode_pieces, encode_and_decode, encode_pieces, read_model
+from demandflow.llm.pieces import (
+    TEXTS_AT_ONCE, PieceTransducer, _portions, decode_pieces, encode_and_decode, encode_pieces, read_model,
+)
 from demandflow.llm.quality import Lines, fit_quality, quality_score
 from demandflow.llm.sharding import shard_by_bytes
 
@@ -297,3 +300,18 @@ def test_blocks_find_every_link_between_components(spark, monkeypatch):
         low, high = sorted((found[a], found[b]))
         found = {k: low if v == high else v for k, v in found.items()}
     assert found == dict(enumerate(root)) and len(set(root)) > 1
+
+
+def test_pieces_are_passed_on_in_portions():
+    texts = pa.array([str(k) for k in range(2 * TEXTS_AT_ONCE + 1)])
+    portions = list(_portions(iter([texts, texts[:0]])))
+    assert [len(x) for x in portions] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert pa.concat_arrays(portions) == texts
+
+
+def test_memory_is_returned_once_the_batches_are_done(monkeypatch):
+    seen = []
+    monkeypatch.setattr("demandflow.llm.common.return_memory", lambda: seen.append("returned"))
+    for batch in tidy(lambda batches: (x + 1 for x in batches))(iter([1, 2])):
+        seen.append(batch)
+    assert seen == [2, 3, "returned"]
