@@ -29,6 +29,13 @@ def write_part(folder: str, keys: np.ndarray, values: Sequence[np.ndarray]) -> s
     return name
 
 
+def read_part(folder: str, name: str) -> bytes:
+    """All bytes of one part."""
+    store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    with store.open_input_stream(path) as source:
+        return source.read()
+
+
 @lru_cache(maxsize=4096)
 def _mapped(folder: str, name: str) -> mmap.mmap:
     """The part in memory: mapped in place on a mounted store, else from a copy that goes with this process."""

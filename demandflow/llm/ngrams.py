@@ -6,28 +6,39 @@ one word less.  Shorter sequences count by their number of different
 predecessors.  The shortest are interpolated with an equal share for every
 word, known or not.
 
-Counting runs in Spark over all training texts.  Words get numbers, a sequence
-of words one 64-bit key that spreads over the number range, and the counts go
-to sorted arrays in the shared work area (:mod:`demandflow.llm.arrays`).
-Between tasks, sequences travel as packed columns in word order, which
-compress well.  Workers map the arrays into memory and score texts against
-them; the driver holds only file names and a few totals.
+Counting runs in Spark over all training texts.  Words get numbers, and
+sequences are dealt by the word before their last.  All that a probability
+needs then lies in one range, whose counts are stored as one packed file.
+What follows a frequent word is spread over several ranges; only the totals of
+its histories are added up across them.
+
+A table is scored the same way (:func:`score_texts`): its sequences go to their
+ranges, each file is read once, and sums come back to the texts.  For single
+texts and columns (:func:`language_score`) the counts are also laid out, on first use,
+as sorted arrays that workers map into memory (:mod:`demandflow.llm.arrays`).
+The driver holds only file names and a few totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from demandflow.llm.arrays import SortedArrays, write_part
-from demandflow.llm.common import WordHashes, id_bucket, mix64, read_corpus, stage, words_of
-from demandflow.session import new_run_dir
+from demandflow.llm.arrays import SortedArrays, read_part, write_part
+from demandflow.llm.common import WordHashes, id_bucket, mix64, read_corpus, stage, tidy, words_of
+from demandflow.session import new_run_dir, session_setting
 
 HOLD_OUT_FOLDS, HELD_OUT = 5, 1
 # Words in the longest sequences that are counted.
@@ -36,16 +47,38 @@ END = b"\n"  # no word holds white space
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Tokens whose sequences one task can hold: some 24 bytes each, three times over.
 RANGE_TOKENS = 4_000_000
-# Texts that are counted or looked up together.
+# What follows a word that occurs more often is spread over several ranges.
+SPREAD_TOKENS = 1_000_000
+# Texts, and characters of texts, that are counted or looked up together.
 TEXTS_AT_ONCE = 2000
+CHARACTERS_AT_ONCE = 8_000_000
+# Shuffled sequences are as large as the texts, so they go once the job that needs them ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HASHES = WordHashes()
 
 
-def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' words, each text closed by an end, and the texts' token counts."""
-    end = np.array([_HASHES[END]], np.uint64)
-    words = [_HASHES.of(words_of(text)) for text in texts]
-    return np.concatenate([x for w in words for x in (w, end)]).view(np.int64), np.array([len(w) + 1 for w in words])
+def portions(texts: list[str | None]) -> Iterator[slice]:
+    """Runs of texts that are handled together."""
+    start = size = 0
+    for at, text in enumerate(texts, 1):
+        size += len(text or "")
+        if at == len(texts) or at - start == TEXTS_AT_ONCE or size >= CHARACTERS_AT_ONCE:
+            yield slice(start, at)
+            start, size = at, 0
+
+
+def token_places(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the different words, each token's place among them, and the texts' token counts.
+
+    An end closes each text.
+    """
+    words = [[*words_of(text), END] for text in texts]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    tokens = np.empty(lengths.sum(), object)
+    tokens[:] = list(chain.from_iterable(words))
+    places, distinct = pd.factorize(tokens)
+    hashes, rank = np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64), return_inverse=True)
+    return hashes, rank[places], lengths
 
 
 def sequences(ids: np.ndarray, lengths: np.ndarray, start: int, order: int) -> np.ndarray:
@@ -78,16 +111,16 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (((keys >> 32) + (1 << 31)) * ranges >> 32).astype(np.int32)
 
 
-def _tallies(texts: DataFrame, keys_of: Callable[[list[str | None]], np.ndarray], ranges: int) -> DataFrame:
-    """Counts of each key in every portion of the texts, with the key's range."""
+def _word_tallies(texts: DataFrame, ranges: int) -> DataFrame:
+    """Counts of each word's hash in every portion of the texts, with the hash's range."""
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = list(batch["text"])
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                keys, n = np.unique(keys_of(texts[at : at + TEXTS_AT_ONCE]), return_counts=True)
-                yield pd.DataFrame({"range": _range_of(keys, ranges), "key": keys, "n": n})
+            for part in portions(texts):
+                keys, places, _ = token_places(texts[part])
+                yield pd.DataFrame({"range": _range_of(keys, ranges), "key": keys, "n": np.bincount(places)})
 
-    return texts.mapInPandas(tally, "range int, key long, n long")
+    return texts.mapInPandas(tidy(tally), "range int, key long, n long")
 
 
 def _added_up(batches: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +163,7 @@ def _unpacked(batches: Iterator[pd.DataFrame], length: int, sums: int) -> tuple[
 
 
 def _dealt(packed: DataFrame, kind: str, ranges: int) -> DataFrame:
-    return packed.where(F.col("kind") == kind).select("range", "data").repartitionById(ranges, F.col("range")).select("data")
+    return packed.where(F.col("kind") == kind).select("range", "data").repartitionById(ranges, F.col("range"))
 
 
 def _in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
@@ -192,8 +225,8 @@ def _count_longer(packed: DataFrame, length: int, folder: str, ranges: int) -> t
 
 
 @dataclass
-class LanguageModel:
-    """Arrays by word hash (count), pair key (count) and word number (total, kept mass, own share).
+class LookupModel:
+    """Arrays for scoring texts one by one: by word hash (count), pair key (count) and word number (total, kept mass, own share).
 
     ``longer`` has, for each length from 3 words on, the counts by sequence
     key, the total and numbers of counts of 1, 2 and more by the key of the words
@@ -210,8 +243,7 @@ class LanguageModel:
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """Per text: tokens, known tokens, add-half unigram and model log10 probability."""
-        hashes, lengths = token_hashes(texts)
-        distinct, where = np.unique(hashes, return_inverse=True)
+        distinct, where, lengths = token_places(texts)
         places, (counts,) = self.words.find(distinct)
         ids, counts = places[where], counts[where]
         vocabulary = len(self.words)
@@ -238,40 +270,222 @@ class LanguageModel:
         })
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> LanguageModel:
-    """Count all texts' sequences of up to ``order`` words, at least 2, and store the model.
+def _squeezed(table: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, the first mostly in runs, compressed byte by byte of the numbers."""
+    table = np.array(table, np.uint32, order="C")
+    table[0, 1:] -= table[0, :-1].copy()
+    planes = np.ascontiguousarray(table.view(np.uint8).reshape(*table.shape, 4).transpose(0, 2, 1))
+    return np.array(table.shape, np.int64).tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
-    Null texts count as empty; an empty table gives every text score 0.
+
+def _unsqueezed(data: bytes) -> np.ndarray:
+    rows, columns = (int(x) for x in np.frombuffer(data, np.int64, 2))
+    planes = np.frombuffer(pa.decompress(memoryview(data)[16:], 4 * rows * columns, codec="zstd"), np.uint8)
+    table = np.ascontiguousarray(planes.reshape(rows, 4, columns).transpose(0, 2, 1)).view(np.uint32)[..., 0]
+    table[0] = np.cumsum(table[0], dtype=np.uint32)
+    return table
+
+
+def _keys(words: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each column of word numbers; those with the same leader lie together, which keeps lookups near."""
+    key = np.full(words.shape[1], len(words), np.uint64)
+    for row in words:
+        key = mix64(key * SPREAD + row.astype(np.uint64))
+    return (mix64(leader.astype(np.uint64) * SPREAD) >> np.uint64(48) << np.uint64(48) | key >> np.uint64(16)).view(np.int64)
+
+
+def _added(keys: np.ndarray, *sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, the place of one of each, and the totals of their sums."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
+    return keys[starts], order[starts], [np.add.reduceat(x[order], starts, dtype=np.int64) if len(keys) else x for x in sums]
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted key among sorted ones, and whether it is there."""
+    if len(keys) > 1000:  # neighbours are found in the same memory
+        order = np.argsort(wanted)
+        at = np.empty(len(wanted), np.int64)
+        at[order] = np.searchsorted(keys, wanted[order])
+    else:
+        at = np.searchsorted(keys, wanted)
+    at = np.minimum(at, max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+@dataclass
+class Dealing:
+    """Which range a sequence belongs to: that of the word before its last, or one of several after a frequent word."""
+
+    ranges: int
+    frequent: np.ndarray
+    spread: np.ndarray
+
+    def spreads(self, before: np.ndarray) -> np.ndarray:
+        at, hit = _found(self.frequent, before)
+        return np.where(hit, self.spread[at] if len(self.spread) else 1, 1)
+
+    def portions(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """Each range with its different columns of ``words`` and ``text``, and how often they occur, packed.
+
+        The last two words come first.
+        """
+        before, last = (x.astype(np.uint64) for x in words[-2:])
+        spread = self.spreads(words[-2]).astype(np.uint64)
+        part = ((mix64(before * SPREAD) >> np.uint64(8)) + mix64(last * SPREAD) % spread) % np.uint64(self.ranges)
+        # In order of range, word before the last, the other words' hash and text, as far as 64 bits hold them.
+        high = self.ranges.bit_length()
+        free = 64 - high - int(self.frequent[-1]).bit_length()
+        others = mix64(words[0].astype(np.uint64) * SPREAD + last) >> np.uint64(64 - free)
+        texts = np.uint64((1 << free // 2) - 1)
+        order = np.argsort(part << np.uint64(64 - high) | before << np.uint64(free) | others & ~texts | text.astype(np.uint64) & texts)
+        table = np.concatenate((np.roll(words, 2, 0), text[None])).astype(np.uint32).take(order, 1)
+        starts = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(0)))[: len(order)]
+        table = np.concatenate((table.take(starts, 1), np.diff(starts, append=len(order)).astype(np.uint32)[None]))
+        found, cuts = np.unique(part[order[starts]], return_index=True)
+        for k, columns in zip(found, np.split(table, cuts[1:], axis=1)):
+            yield int(k), _squeezed(columns)
+
+
+def _levels(keys: np.ndarray, words: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, words and counts of the longest sequences, then of shorter ones by different predecessors, down to pairs."""
+    yield keys, words, n
+    while len(words) > 2:
+        words = words[1:]
+        keys, at, (n,) = _added(_keys(words, words[-2]), np.ones(words.shape[1], np.uint32))
+        words = words.take(at, 1)
+        yield keys, words, n
+
+
+def _history_sums(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """By the key of all words but the last: the total, and how many sequences occur once, twice and more."""
+    keys, _, sums = _added(_keys(words[:-1], words[-2]), n, n == 1, n == 2, n > 2)
+    return keys, sums
+
+
+def _key_sums(kind: str, keys: np.ndarray, sums: np.ndarray, part: np.ndarray) -> pd.DataFrame:
+    """One row per range with its sorted keys and their sums."""
+    found, starts = np.unique(part, return_index=True)
+    table = np.concatenate((keys.view(np.uint32).reshape(-1, 2).T[::-1], sums)).astype(np.uint32)
+    return pd.DataFrame({"kind": kind, "range": found.astype(np.int32), "data": [_squeezed(x) for x in np.split(table, starts[1:], axis=1)]})
+
+
+def _store_sums(rows: DataFrame, kind: str, width: int, folder: str, ranges: int) -> tuple[SortedArrays, np.ndarray]:
+    """Add the sums of each key up and store them; also how many first sums are 1, 2, 3, 4 and more than 2."""
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = [_unsqueezed(x) for b in batches for x in b["data"]]
+        if tables:
+            table = np.concatenate(tables, axis=1)
+            keys, at = np.unique(np.ascontiguousarray(table[1::-1].T).view(np.int64)[:, 0], return_inverse=True)
+            sums = [np.bincount(at, x, len(keys)).astype(np.uint32) for x in table[2:]]
+            seen = [int((sums[0] == k).sum()) for k in (1, 2, 3, 4)] + [int((sums[0] > 2).sum())]
+            yield pd.DataFrame({"file": [write_part(folder, keys, sums)], "first": keys[:1], "size": [len(keys)], "seen": [seen]})
+
+    parts = _dealt(rows, kind, ranges).mapInPandas(tidy(store), "file string, first long, size long, seen array<long>").toPandas()
+    arrays = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["u4"] * width)
+    return arrays, np.sum([list(x) for x in parts["seen"]] or [[0] * 5], axis=0)
+
+
+@dataclass
+class LanguageModel:
+    """Word counts by hash, one file of sequences for each range, and what spans ranges.
+
+    That is the number of different words before each word, the sums of frequent
+    words' histories, and the discounts for single words, pairs and longer sequences.
     """
-    if order < 2:
-        raise ValueError(f"order must be at least 2, not {order}")
-    spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = new_run_dir(spark, "language_model")
-    texts = docs.select(F.col(text_col).alias("text"))
 
-    def store_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, n = _added_up(batches)
-        if len(keys):
-            yield pd.DataFrame({"file": [write_part(folder, keys, [n])], "first": keys[:1], "size": [len(keys)], "tokens": [n.sum()]})
+    order: int
+    folder: str
+    words: SortedArrays
+    tokens: int
+    dealing: Dealing
+    files: dict[int, str]
+    predecessors: SortedArrays
+    histories: SortedArrays
+    discounts: list[np.ndarray]
+    different: int
+    unknown: float
 
-    counted = _in_ranges(_tallies(texts, lambda t: token_hashes(t)[0], ranges), ranges)
-    parts = counted.mapInPandas(store_words, "file string, first long, size long, tokens long").toPandas()
-    words = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["i8"])
-    tokens, vocabulary = int(parts["tokens"].sum()), len(words)
-    ranges = max(ranges, tokens // RANGE_TOKENS)
+    @property
+    def ranges(self) -> int:
+        return self.dealing.ranges
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @cached_property
+    def lookup(self) -> LookupModel:
+        return _lookup_model(self)
+
+    @property
+    def pairs(self) -> SortedArrays:
+        return self.lookup.pairs
+
+    @property
+    def numbers(self) -> SortedArrays:
+        return self.lookup.numbers
+
+    @property
+    def taken(self) -> np.ndarray:
+        return self.discounts[1]
+
+    def score(self, texts: list[str | None]) -> pd.DataFrame:
+        """Per text: tokens, known tokens, add-half unigram and model log10 probability."""
+        return self.lookup.score(texts)
+
+
+class RangeCounts:
+    """One range's sequences in memory, for the probabilities of sequences that belong there."""
+
+    def __init__(self, model: LanguageModel, number: int):
+        self.model, self.number = model, number
+        file = model.files.get(number)
+        table = _unsqueezed(read_part(model.folder, file)) if file else np.zeros((model.order + 1, 0), np.uint32)
+        words = np.roll(table[:-1], -2, 0)
+        self.levels = []
+        for keys, words, n in _levels(_keys(words, words[-2]), words, table[-1]):
+            histories, sums = _history_sums(words, n)
+            self.levels.insert(0, (keys, n, histories, self._masses(sums, len(words))))
+
+    def _masses(self, sums: list[np.ndarray], length: int) -> np.ndarray:
+        """For each history its total and what the discounts take off it; a last row stands for unseen ones."""
+        return np.append(np.stack((sums[0], self.model.discounts[length - 1][1:] @ np.stack(sums[1:])), 1), [[0, 0]], 0)
+
+    def chances(self, words: np.ndarray) -> np.ndarray:
+        """Probability of each column's last word after those before it."""
+        model, before = self.model, words[-2]
+        ids, at = np.unique(words[-1].astype(np.int64), return_inverse=True)
+        seen = model.predecessors.find(ids)[1][0].astype(float)
+        off = model.discounts[0]
+        chance = (np.maximum(seen - off[np.minimum(seen, 3).astype(int)], 0) / model.different + model.unknown)[at]
+        frequent = np.flatnonzero(model.dealing.spreads(before) > 1)
+        for length, (keys, counts, histories, masses) in enumerate(self.levels, 2):
+            wanted = _keys(words[-length:-1], before)
+            at, hit = _found(histories, wanted)
+            found = masses[np.where(hit, at, -1)]
+            if len(frequent):
+                spread, at = np.unique(wanted[frequent], return_inverse=True)
+                found[frequent] = self._masses(model.histories.find(spread)[1], length)[at]
+            at, hit = _found(keys, _keys(words[-length:], before))
+            n = np.where(hit, counts[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
+            total = np.maximum(found[:, 0], 1)
+            above = np.maximum(n - model.discounts[length - 1][np.minimum(n, 3)], 0)
+            chance = np.where(found[:, 0] > 0, (above + found[:, 1] * chance) / total, chance)
+        return chance
+
+
+def _lookup_model(model: LanguageModel) -> LookupModel:
+    """Lay the model's counts out for lookups in any order."""
+    spark = SparkSession.active()
+    words, tokens, vocabulary, ranges, folder = model.words, model.tokens, len(model.words), model.ranges, model.folder
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = list(batch["text"])
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                hashes, lengths = token_hashes(texts[at : at + TEXTS_AT_ONCE])
-                distinct, where = np.unique(hashes, return_inverse=True)
-                ids = words.find(distinct)[0][where]
-                yield _packed("counts", *_summed(sequences(ids, lengths, vocabulary, order), np.ones((1, len(ids)), np.int64)), ranges)
-
-    packed, longer = texts.mapInPandas(tally, "kind string, range int, data binary"), []
-    for length in range(order, 2, -1):
+            for file in batch["file"]:
+                table = _unsqueezed(read_part(folder, file))
+                yield _packed("counts", *_summed(np.roll(table[:-1], -2, 0).astype(np.int64), table[-1:].astype(np.int64)), ranges)
+
+    files = spark.createDataFrame([(x,) for x in model.files.values()], "file string").repartition(ranges)
+    packed, longer = files.mapInPandas(read, "kind string, range int, data binary"), []
+    for length in range(model.order, 2, -1):
         level, packed = _count_longer(packed, length, folder, ranges)
         longer.insert(0, level)
 
@@ -318,17 +532,168 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = ORD
     in_order = by_word.withColumnRenamed("id", "key").withColumn("range", F.floor(F.col("key") * ranges / (vocabulary + 1)).cast("int"))
     parts = _in_ranges(in_order, ranges).mapInPandas(store_numbers, "file string, first long, size long").toPandas()
     numbers = SortedArrays(folder, list(parts.itertuples(index=False, name=None)), ["i8", "f8", "f8"])
-    return LanguageModel(words, pairs, numbers, tokens, taken, unknown, longer)
+    return LookupModel(words, pairs, numbers, tokens, taken, unknown, longer)
+
+
+def _numbered(texts: list[str | None], words: SortedArrays, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences of word numbers, the training count of each token, and the texts' token counts.
+
+    The number after all words stands before a text's first word, the next one for unknown words.
+    """
+    hashes, places, lengths = token_places(texts)
+    ids, (counts,) = words.find(hashes)
+    ids = np.where(ids < 0, len(words) + 1, ids)
+    return sequences(ids[places], lengths, len(words), order), counts[places], lengths
+
+
+def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = ORDER, spread_tokens: int = SPREAD_TOKENS) -> LanguageModel:
+    """Count all texts' sequences of up to ``order`` words, at least 2, and store the model.
+
+    Null texts count as empty; an empty table gives every text score 0.
+    """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
+    spark = docs.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_run_dir(spark, "language_model")
+    texts = docs.select(F.col(text_col).alias("text"))
+
+    def store_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, n = _added_up(batches)
+        if len(keys):
+            often = np.flatnonzero(n > spread_tokens)
+            yield pd.DataFrame({"file": [write_part(folder, keys, [n])], "first": keys[:1], "size": [len(keys)], "tokens": [n.sum()],
+                                "often": [often], "times": [n[often]]})
+
+    with session_setting(spark, FREE_SHUFFLES, "true"):
+        counted = _in_ranges(_word_tallies(texts, ranges), ranges)
+        parts = counted.mapInPandas(store_words, "file string, first long, size long, tokens long, often array<long>, times array<long>").toPandas()
+    parts = parts.sort_values("first")
+    words = SortedArrays(folder, list(parts[["file", "first", "size"]].itertuples(index=False, name=None)), ["i8"])
+    tokens, vocabulary = int(parts["tokens"].sum()), len(words)
+    ranges = max(ranges, tokens // RANGE_TOKENS)
+
+    ends = int(words.find(np.array([_HASHES[END]], np.uint64).view(np.int64))[1][0][0])
+    frequent = [(int(k + first), int(n)) for first, ks, ns in zip(words.before, parts["often"], parts["times"]) for k, n in zip(ks, ns)]
+    frequent += [(vocabulary, ends)] * (ends > spread_tokens) + [(vocabulary + 1, spread_tokens * ranges)]
+    spread = [min(ranges, 1 + n // spread_tokens) for _, n in frequent]
+    dealing = Dealing(ranges, np.array([k for k, _ in frequent], np.int64), np.array(spread, np.int64))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = list(batch["text"])
+            for part in portions(texts):
+                found = _numbered(texts[part], words, order)[0]
+                yield pd.DataFrame(dealing.portions(found, np.zeros(found.shape[1], np.int64)), columns=["range", "data"]).assign(kind="counts")[["kind", "range", "data"]]
+
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dealt = [x for b in batches for x in b.itertuples(index=False)]
+        if not dealt:
+            return
+        table, seen = np.concatenate([_unsqueezed(x.data) for x in dealt], axis=1), []
+        found = np.roll(table[:-2], -2, 0)
+        keys, at, (n,) = _added(_keys(found, found[-2]), table[-1])
+        for _, found, n in _levels(keys, found.take(at, 1), n):
+            if not seen:
+                data = _squeezed(np.concatenate((np.roll(found, 2, 0), n[None])))
+                file = write_part(folder, np.frombuffer(data, np.uint8), [])
+            seen.insert(0, [int((n == k).sum()) for k in (1, 2, 3, 4)] + [len(n)])
+            often = dealing.spreads(found[-2]) > 1
+            if often.any():
+                keys, sums = _history_sums(found[:, often], n[often])
+                yield _key_sums("histories", keys, sums, _range_of(keys, ranges))
+        ids, n = np.unique(found[1].astype(np.int64), return_counts=True)
+        yield _key_sums("predecessors", ids, n[None], ids * ranges // (vocabulary + 1))
+        yield pd.DataFrame({"kind": "file", "range": [dealt[0].range], "data": [json.dumps([file, seen]).encode()]})
+
+    schema = "kind string, range int, data binary"
+    with session_setting(spark, FREE_SHUFFLES, "true"):
+        stored = stage(_dealt(texts.mapInPandas(tidy(deal), schema), "counts", ranges).mapInPandas(tidy(store), schema), "word_sequences")
+        parts = {r["range"]: json.loads(bytes(r["data"])) for r in stored.where("kind = 'file'").collect()}
+        predecessors, seen = _store_sums(stored, "predecessors", 1, folder, ranges)
+        histories, _ = _store_sums(stored, "histories", 4, folder, ranges)
+    levels = np.sum([x for _, x in parts.values()] or [[[0] * 5] * (order - 1)], axis=0)
+    off = discounts([int(x) for x in seen[:4]])
+    different = max(int(levels[0][4]), 1)
+    unknown = float(off[1:] @ seen[[0, 1, 4]]) / different / (vocabulary + 1) if vocabulary else 1.0
+    taken = [off] + [discounts([int(x) for x in level[:4]]) for level in levels]
+    return LanguageModel(order, folder, words, tokens, dealing, {k: x for k, (x, _) in parts.items()}, predecessors, histories, taken, different, unknown)
+
+
+def _as_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """All columns but the text, with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each row's text.
+
+    Sequences travel to the range that holds their counts, and each text's sums travel back.
+    """
+    kept = [c for c in docs.columns if c != text_col]
+    results = ["n_tokens", "n_known", "base_score", "score"]
+    vocabulary = len(model.words)
+    names, types = ["range", "portion", "data", "rows"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            for part in portions(texts):
+                words, counts, lengths = _numbered(texts[part], model.words, model.order)
+                starts = np.cumsum(lengths) - lengths
+                base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (vocabulary + 1)))
+                sums = lengths, np.add.reduceat((counts > 0).astype(np.int64), starts), np.add.reduceat(base, starts)
+                rows = pa.table([*batch.select(kept).slice(part.start, len(lengths)).columns, *map(pa.array, sums)], kept + results[:3])
+                for number, data in model.dealing.portions(words, np.repeat(np.arange(len(lengths)), lengths)):
+                    yield pa.record_batch([pa.array([x], t) for x, t in zip((number, portion, data, None), types)], names)
+                yield pa.record_batch([pa.array([x], t) for x, t in zip((portion % model.ranges, portion, None, _as_bytes(rows)), types)], names)
+                portion += 1
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = None
+        for batch in batches:
+            for number, portion, data, rows in batch.itertuples(index=False):
+                if data is not None:
+                    if counts is None or counts.number != number:
+                        counts = RangeCounts(model, number)
+                    table = _unsqueezed(data)
+                    chance = counts.chances(np.roll(table[:-2], -2, 0))
+                    data = np.bincount(table[-2], np.log10(chance) * table[-1]).tobytes()
+                yield pd.DataFrame({"portion": [portion], "data": [data], "rows": [rows]})
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, texts = {}, {}
+        for batch in batches:
+            for portion, data, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows is not None:
+                    texts[portion] = rows
+                    continue
+                short, long = sorted((np.frombuffer(data), sums.get(portion, np.zeros(0))), key=len)
+                sums[portion] = long + np.pad(short, (0, len(long) - len(short)))
+        for portion, rows in texts.items():
+            yield from pa.ipc.open_stream(rows).read_all().append_column("score", pa.array(sums[portion])).to_batches()
+
+    asked = docs.mapInArrow(ask, "range int, portion long, data binary, rows binary")
+    answered = asked.repartitionById(model.ranges, F.col("range")).mapInPandas(tidy(answer), "portion long, data binary, rows binary")
+    schema = docs.select(*kept, *[F.lit(0).cast("long").alias(c) for c in results[:2]], *[F.lit(0.0).alias(c) for c in results[2:]]).schema
+    return answered.repartition("portion").mapInArrow(collect, schema)
 
 
 def language_score(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for a text column."""
+    """A struct of ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for a text column.
+
+    It looks sequences up at random in all counts; whole corpora are scored by :func:`score_texts`.
+    """
+    lookup = model.lookup
 
     @pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = list(batch)
-            parts = [model.score(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+            parts = [lookup.score(texts[part]) for part in portions(texts)]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score"])
 
     return scored(text)
@@ -339,5 +704,6 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir, "documents")
     fold = id_bucket("doc_id", HOLD_OUT_FOLDS)
     model = fit_language_model(docs.where(fold != HELD_OUT))
-    scored = docs.select("doc_id", F.coalesce(fold == HELD_OUT, F.lit(False)).alias("held_out"), language_score(F.col("text"), model).alias("s"))
-    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+    held_out = F.coalesce(fold == HELD_OUT, F.lit(False)).alias("held_out")
+    scored = score_texts(docs.select("doc_id", held_out, "text"), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

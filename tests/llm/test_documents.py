@@ -15,7 +15,7 @@ from demandflow.llm.common import read_corpus, tidy
 from demandflow.llm.language import identify, language_profiles
 from demandflow.llm.mixing import mix_sources, repetition_rates
 from demandflow.llm.neardup import near_duplicates
-from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys
+from demandflow.llm.ngrams import _HASHES, END, fit_language_model, language_score, pair_keys, score_texts
 from demandflow.llm.pieces import (
     TEXTS_AT_ONCE, PieceTransducer, _portions, decode_pieces, encode_and_decode, encode_pieces, read_model,
 )
@@ -166,6 +166,25 @@ def test_language_model_matches_direct_counts(documents, order):
         assert model.score([text])["score"][0] == pytest.approx(want)
 
 
+@pytest.mark.parametrize("order, spread_tokens", [(2, 1_000_000), (3, 1_000_000), (3, 20), (4, 20)])
+def test_tables_are_scored_in_key_ranges_like_single_texts(documents, order, spread_tokens):
+    random.seed(5)
+    texts = [" ".join(random.choices("abcdefgh", [30, 9, 5, 3, 2, 1, 1, 1], k=random.randrange(15))) for _ in range(90)]
+    model = fit_language_model(documents(list(enumerate(texts))), order=order, spread_tokens=spread_tokens)
+    asked = [*texts[:20], None, "", "a never b a", "never", "never ever a a a a"]
+    rows = [(2**60 + k, t) for k, t in enumerate(asked)] + [(None, "a b"), (2**60, "a b")]
+    got = score_texts(documents(rows).select("doc_id", "text"), model)
+    assert got.columns == ["doc_id", "n_tokens", "n_known", "base_score", "score"] and "lookup" not in vars(model)
+    chance = _direct_model(texts, order)
+    want = []
+    for doc_id, text in rows:
+        tokens = ["<"] * (order - 1) + (text or "").split() + [">"]
+        want.append((doc_id or 0, len(tokens) - order + 1, sum(math.log10(chance(tuple(tokens[k - order + 1 : k + 1]))) for k in range(order - 1, len(tokens)))))
+    found = sorted((r["doc_id"] or 0, r["n_tokens"], r["score"]) for r in got.collect())
+    assert [x[:2] for x in found] == [x[:2] for x in sorted(want)]
+    assert [x[2] for x in found] == pytest.approx([x[2] for x in sorted(want)])
+
+
 def test_fourfold_copies_leave_chances_for_unseen_words(documents):
     random.seed(7)
     texts = [" ".join(random.choices([f"w{k}" for k in range(300)], k=12)) for _ in range(150)]
